@@ -54,6 +54,17 @@ def work_root(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
+def checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for expensive results (parsed pages, new ids) that several later
+    steps read; a lost executor then re-reads the files instead of
+    re-running the parse.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
