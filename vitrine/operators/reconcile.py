@@ -20,13 +20,14 @@ FAMILY_BROADCAST_LIMIT = 256
 UNKNOWN_SUBCATEGORY = -1
 
 
-def dedupe_offers(lines: DataFrame) -> DataFrame:
+def dedupe_offers(lines: DataFrame, carry=()) -> DataFrame:
     """One offer per cleaned SKU: the latest with a cost, else the latest.
 
     Offer order is (sent_at nulls first, message_id, table_no, side,
     row_no). One ``max`` over a struct whose leading fields encode that
     order picks the winner; it aggregates partially in every task, so even
     a SKU repeated in a third of all lines crosses the shuffle once per task.
+    ``carry`` names further line columns to keep from the chosen line.
     """
     has_cost = ~is_blank(F.col("cost"))
     key = F.struct(
@@ -35,6 +36,7 @@ def dedupe_offers(lines: DataFrame) -> DataFrame:
         F.col("sent_at"),
         F.col("message_id"), F.col("table_no"), F.col("side"), F.col("row_no"),
         F.col("family"), F.col("cost"), F.col("supplier_stock"),
+        *[F.col(c) for c in carry],
     )
     return (
         lines.withColumn("_ref", reference_key(F.col("ref")))
@@ -45,6 +47,7 @@ def dedupe_offers(lines: DataFrame) -> DataFrame:
             F.col("_ref").alias("ref"),
             "o.message_id", "o.sent_at", "o.table_no", "o.side", "o.row_no",
             "o.family", "o.cost", "o.supplier_stock",
+            *[f"o.{c}" for c in carry],
         )
     )
 

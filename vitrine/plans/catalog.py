@@ -22,6 +22,8 @@ from vitrine.functions import (
     supplier_price,
 )
 from vitrine.functions import duck as D
+from vitrine.operators import graph as G
+from vitrine.operators import insights as I
 from vitrine.operators import margins as M
 from vitrine.operators import shape
 from vitrine.plans.tables import catalog as load_catalog
@@ -273,3 +275,66 @@ TOP_MARGIN_PRODUCTS_SQL = _MARGINS_CTE + (
 def approx_margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of shop A margins per subcategory."""
     return M.approx_margin_quantiles(load_catalog(spark, root))
+
+
+# ------------------------------------------------------- SKU sharing, offers
+
+def shared_references(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned SKUs held by more than one catalog product."""
+    return G.shared_references(load_catalog(spark, root))
+
+
+_SKU_PAIRS_CTE = (
+    "pairs AS (SELECT DISTINCT id, ref FROM (" + " UNION ALL ".join(
+        f"SELECT id, {D.reference_key(c)} AS ref FROM catalog" for c in G.SKU_COLUMNS) + ") WHERE ref IS NOT NULL)"
+)
+SHARED_REFERENCES_SQL = (
+    f"WITH {_SKU_PAIRS_CTE} SELECT ref, count(*) AS products, list_sort(list(id)) AS ids "
+    "FROM pairs GROUP BY ref HAVING count(*) >= 2"
+)
+
+
+def product_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows grouped into clusters of rows linked by shared SKUs."""
+    return G.product_clusters(load_catalog(spark, root))
+
+
+PRODUCT_CLUSTERS_SQL = (
+    f"WITH RECURSIVE {_SKU_PAIRS_CTE}, edges AS (SELECT a.id AS src, b.id AS dst FROM pairs a "
+    "JOIN pairs b USING (ref)), reach(src, dst) AS (SELECT id, id FROM catalog UNION "
+    "SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src) "
+    "SELECT src AS id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src"
+)
+
+
+def approx_distinct_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and distinct supplier SKUs per month of the staged price lines."""
+    from vitrine.plans.tables import load
+
+    return I.approx_distinct_refs(load(spark, root, "price_lines"))
+
+
+APPROX_DISTINCT_REFS_SQL = (
+    f"SELECT CAST(date_trunc('month', {D.utc_date('sent_at')}) AS DATE) AS month, count(*) AS lines, "
+    f"count(DISTINCT {D.reference_key('ref')}) AS distinct_refs FROM price_lines GROUP BY ALL"
+)
+
+
+def labelled_names(catalog: DataFrame) -> DataFrame:
+    """Catalog rows usable to learn subcategories, with a held-out flag (ids divisible by 5)."""
+    return catalog.where(F.col("name").isNotNull() & F.col("subcategory_id").isNotNull()).select(
+        "id", "name", "subcategory_id", I.name_text(F.col("name")).alias("text"),
+        ((F.col("id") % 5) == 0).alias("held_out"))
+
+
+def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
+    """Subcategory predicted for each new supplier offer from its family and description."""
+    from vitrine.operators import reconcile as R
+    from vitrine.plans.tables import load
+
+    catalog = load_catalog(spark, root)
+    train = labelled_names(catalog).where(~F.col("held_out"))
+    model = I.subcategory_model(train)
+    new = R.select_new_offers(R.dedupe_offers(load(spark, root, "price_lines"), carry=("description",)), catalog)
+    rows = new.select("ref", I.name_text(F.concat_ws("", F.col("family"), F.col("description"))).alias("text"))
+    return I.predict_subcategory(model, rows).select("ref", F.col("subcategory_pred").alias("subcategory_id"))
