@@ -164,6 +164,33 @@ def _current_path(spark: SparkSession, root: str, name: str) -> str | None:
     return f"{folder}/v={versions[-1]}/data"
 
 
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as stored: its newest committed version, else ``<root>/<name>.parquet``.
+
+    No column is cast; use ``scan_table`` for declared types.
+    """
+    path = _current_path(spark, root, name) or table_path(root, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if _is_missing(err):
+            raise MissingTableError(f"table '{name}' not found under {root}") from err
+        raise
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path a file stream can watch for table ``name``.
+
+    A table stored as a folder of files is watched as that folder; a
+    table stored as one file is watched through a glob that matches it.
+    """
+    path = table_path(root, name)
+    fs, p, _ = _hadoop_fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> str:
     """Create or replace one table, even the job's own input.
 
