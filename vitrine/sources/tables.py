@@ -139,6 +139,16 @@ def _touch(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    return _exists(spark, path)
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or replace) a small marker file."""
+    _touch(spark, path, text)
+
+
 def _list_versions(spark: SparkSession, folder: str) -> list[int]:
     fs, p, jvm = _hadoop_fs(spark, folder)
     if not fs.exists(p):
