@@ -137,7 +137,11 @@ def read_product_pages(targets: DataFrame, current: DataFrame) -> DataFrame:
     specifications), so pages are never parsed twice.
     """
     t = targets.select("shop", "url").where(F.col("url").isNotNull()).distinct()
-    pages = t.join(current.select("url", "captured_at", "status", "html"), "url")
+    return read_pages(t.join(current.select("url", "captured_at", "status", "html"), "url"))
+
+
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Parse captured product pages given as (shop, url, captured_at, status, html) rows."""
     return map_rows(pages, _read_details, ["shop", "url", "captured_at", "status", "html"], DETAILS)
 
 
