@@ -52,54 +52,65 @@ def name_text(c) -> F.Column:
     return F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"\s+", "")
 
 
-def subcategory_model(train: DataFrame, n: int = 3, features: int = 1 << 18, smoothing: float = 0.1):
-    """Fit a multinomial naive Bayes model of subcategory from ``text``.
+def first_word(c) -> F.Column:
+    """The first white-space separated word of a text, lower-cased ('' for null)."""
+    return F.get(F.split(F.trim(F.lower(F.coalesce(c, F.lit("")))), r"\s+"), 0)
 
-    ``train`` has ``text`` and ``subcategory_id``. Features are hashed
-    character n-grams of the text. Returns a fitted pipeline; use
-    ``predict_subcategory`` to apply it.
+
+def _word_votes(train: DataFrame) -> DataFrame:
+    """Per first word: its most frequent subcategory, ties to the smaller id."""
+    votes = train.groupBy("first_word", "subcategory_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        votes.groupBy("first_word")
+        .agg(F.max(F.struct("_n", (-F.col("subcategory_id")).alias("_neg"))).alias("b"))
+        .select("first_word", (-F.col("b._neg")).alias("_word_pred"))
+    )
+
+
+def subcategory_model(train: DataFrame, n: int = 3, features: int = 1 << 18, smoothing: float = 0.1) -> dict:
+    """Fit the subcategory model on ``text``, ``first_word`` and ``subcategory_id``.
+
+    Two parts: the most frequent subcategory of each known first word,
+    and, for texts whose first word is unknown (supplier families arrive
+    with spaces removed), a multinomial naive Bayes over hashed character
+    n-grams of the space-free text.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer
 
-    labels = StringIndexer(inputCol="_label_text", outputCol="_label", handleInvalid="keep")
+    labelled = train.withColumn("_label_text", F.col("subcategory_id").cast("string"))
+    labels = StringIndexer(inputCol="_label_text", outputCol="_label", handleInvalid="keep").fit(labelled)
     chars = RegexTokenizer(inputCol="text", outputCol="_chars", pattern="", gaps=True, toLowercase=False,
                            minTokenLength=1)
     grams = NGram(n=n, inputCol="_chars", outputCol="_grams")
     tf = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=features)
     nb = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                     smoothing=smoothing, modelType="multinomial")
-    fitted_labels = labels.fit(train.withColumn("_label_text", F.col("subcategory_id").cast("string")))
-    back = IndexToString(inputCol="_pred", outputCol="_pred_text", labels=fitted_labels.labels)
-    pipeline = Pipeline(stages=[fitted_labels, chars, grams, tf, nb, back])
-    return pipeline.fit(train.withColumn("_label_text", F.col("subcategory_id").cast("string")))
+    back = IndexToString(inputCol="_pred", outputCol="_pred_text", labels=labels.labels)
+    pipeline = Pipeline(stages=[labels, chars, grams, tf, nb, back]).fit(labelled)
+    return {"ngrams": pipeline, "words": _word_votes(train)}
 
 
-def predict_subcategory(model, rows: DataFrame) -> DataFrame:
-    """Adds ``subcategory_pred`` (BIGINT) predicted from ``text``."""
-    scored = model.transform(rows.withColumn("_label_text", F.lit(None).cast("string")))
-    keep = [c for c in rows.columns]
-    return scored.select(*keep, F.col("_pred_text").cast("bigint").alias("subcategory_pred"))
+def predict_subcategory(model: dict, rows: DataFrame) -> DataFrame:
+    """Adds ``subcategory_pred`` (BIGINT) from ``first_word`` and ``text``; never null."""
+    scored = model["ngrams"].transform(rows.withColumn("_label_text", F.lit(None).cast("string")))
+    scored = scored.join(model["words"], "first_word", "left")
+    pred = F.coalesce(F.col("_word_pred"), F.col("_pred_text").cast("bigint"))
+    return scored.select(*rows.columns, pred.alias("subcategory_pred"))
 
 
 def first_word_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The comparison rule: the most frequent training subcategory among names with the same first word.
+    """The comparison rule: the most frequent training subcategory of the same first word.
 
-    Ties go to the smaller subcategory; names whose first word is unseen
-    get the overall most frequent subcategory. Adds ``subcategory_pred``.
+    Ties go to the smaller subcategory; unknown first words get the
+    overall most frequent subcategory. Adds ``subcategory_pred``.
     """
-    def first_word(df):
-        return df.withColumn("_w", F.get(F.split(F.trim(F.lower(F.col("name"))), r"\s+"), 0))
-
-    votes = first_word(train).groupBy("_w", "subcategory_id").agg(F.count(F.lit(1)).alias("_n"))
-    best = votes.groupBy("_w").agg(F.max(F.struct("_n", (-F.col("subcategory_id")).alias("_neg"))).alias("b")) \
-        .select("_w", (-F.col("b._neg")).alias("_best"))
     overall = train.groupBy("subcategory_id").agg(F.count(F.lit(1)).alias("_n")) \
         .agg(F.max(F.struct("_n", (-F.col("subcategory_id")).alias("_neg"))).alias("b")) \
         .select((-F.col("b._neg")).alias("_overall")).first()["_overall"]
     return (
-        first_word(test).join(best, "_w", "left")
-        .withColumn("subcategory_pred", F.coalesce(F.col("_best"), F.lit(overall).cast("bigint")))
-        .drop("_w", "_best")
+        test.join(_word_votes(train), "first_word", "left")
+        .withColumn("subcategory_pred", F.coalesce(F.col("_word_pred"), F.lit(overall).cast("bigint")))
+        .drop("_word_pred")
     )

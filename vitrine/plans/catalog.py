@@ -324,7 +324,7 @@ def labelled_names(catalog: DataFrame) -> DataFrame:
     """Catalog rows usable to learn subcategories, with a held-out flag (ids divisible by 5)."""
     return catalog.where(F.col("name").isNotNull() & F.col("subcategory_id").isNotNull()).select(
         "id", "name", "subcategory_id", I.name_text(F.col("name")).alias("text"),
-        ((F.col("id") % 5) == 0).alias("held_out"))
+        I.first_word(F.col("name")).alias("first_word"), ((F.col("id") % 5) == 0).alias("held_out"))
 
 
 def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
@@ -336,5 +336,9 @@ def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
     train = labelled_names(catalog).where(~F.col("held_out"))
     model = I.subcategory_model(train)
     new = R.select_new_offers(R.dedupe_offers(load(spark, root, "price_lines"), carry=("description",)), catalog)
-    rows = new.select("ref", I.name_text(F.concat_ws("", F.col("family"), F.col("description"))).alias("text"))
+    rows = new.select(
+        "ref",
+        I.name_text(F.concat_ws("", F.col("family"), F.col("description"))).alias("text"),
+        I.first_word(F.col("family")).alias("first_word"),
+    )
     return I.predict_subcategory(model, rows).select("ref", F.col("subcategory_pred").alias("subcategory_id"))
