@@ -65,6 +65,8 @@ CASES = [
     (storage.write_table, storage.SCAN_TABLE_SQL),
     (storage.replace_table, storage.REPLACE_TABLE_SQL),
     (storage.publish_tables, storage.PUBLISH_TABLES_SQL),
+    (shops.header_keys, shops.HEADER_KEYS_SQL),
+    (shops.slugs, shops.SLUGS_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import duck as D
+from vitrine.functions import header_key, slug
 from vitrine.operators import attributes as A
 from vitrine.operators import discover as X
 from vitrine.operators import ids
@@ -378,3 +379,19 @@ ATTRIBUTE_COVERAGE_SQL = (
     "LEFT JOIN s ON s.subcategory_id = a.subcategory_id WHERE a.subcategory_id IS NOT NULL"
 )
 
+
+
+def header_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Compact matching key of every attribute name."""
+    return load(spark, root, "attributes").select("id", header_key(F.col("name")).alias("header_key"))
+
+
+HEADER_KEYS_SQL = f"SELECT id, {D.header_key('name')} AS header_key FROM attributes"
+
+
+def slugs(spark: SparkSession, root: str) -> DataFrame:
+    """Slug of every attribute name."""
+    return load(spark, root, "attributes").select("id", slug(F.col("name")).alias("slug"))
+
+
+SLUGS_SQL = f"SELECT id, {D.slug('name')} AS slug FROM attributes"
