@@ -131,12 +131,12 @@ def first_matching_spec(spark: SparkSession, root: str) -> DataFrame:
 def refresh_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
     """The catalog with both shops' prices, stock and SKU refreshed from current captures."""
     catalog = conform_catalog(ensure_columns(load(spark, root, "catalog")))
-    return _refresh(catalog, _snapshots(spark, root))
+    return _refresh(catalog, P.current_captures(_snapshots(spark, root)))
 
 
-def _refresh(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
     targets = P.shop_urls(catalog).where(P.is_http(F.col("url"))).select("shop", "url")
-    details = P.read_product_pages(targets, P.current_captures(snapshots))
+    details = P.read_product_pages(targets, current)
     return P.refresh_prices(catalog, details)
 
 
@@ -223,13 +223,13 @@ def first_seen_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discovery(catalog: DataFrame, attributes: DataFrame, seeds: DataFrame,
-              snapshots: DataFrame) -> dict:
+              current: DataFrame) -> dict:
     """New products, attributes and values found in the stored listings.
 
-    Listing and detail pages are parsed once each; the parsed pages are
-    checkpointed because several outputs read them.
+    ``current`` is ``current_captures`` of the page log. Listing and
+    detail pages are parsed once each; the parsed pages are checkpointed
+    because several outputs read them.
     """
-    current = P.current_captures(snapshots)
     pages = X.expand_page_urls(X.route_seeds(seeds))
     listing = checkpoint(X.listing_pages(pages, current))
     cards = X.listing_cards(X.cut_pagination(listing))
@@ -251,7 +251,8 @@ def discovery(catalog: DataFrame, attributes: DataFrame, seeds: DataFrame,
 
 def _discovery(spark, root) -> dict:
     return discovery(conform_catalog(ensure_columns(load(spark, root, "catalog"))),
-                     load(spark, root, "attributes"), load(spark, root, "seeds"), _snapshots(spark, root))
+                     load(spark, root, "attributes"), load(spark, root, "seeds"),
+                     P.current_captures(_snapshots(spark, root)))
 
 
 def build_discovered_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -282,8 +283,11 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     values = load_optional(spark, root, "attribute_values")
     seeds = load(spark, root, "seeds")
     snapshots = _snapshots(spark, root)
-    found = discovery(catalog, attributes, seeds, snapshots)
-    base = _refresh(catalog, snapshots) if refresh else catalog
+    # The newest capture of every URL, read by three parse passes: listing
+    # pages, new product pages and known product pages.
+    current = checkpoint(P.current_captures(snapshots))
+    found = discovery(catalog, attributes, seeds, current)
+    base = _refresh(catalog, current) if refresh else catalog
     new_catalog = base.unionByName(found["new_rows"])
     new_attributes = attributes.unionByName(found["registered"].select("id", "name", "subcategory_id"))
     new_values = values.unionByName(found["values"].select("product_id", "attribute_id", "value"))

@@ -19,6 +19,7 @@ from vitrine.operators import ids
 from vitrine.operators import reconcile as R
 from vitrine.operators.shape import conform_catalog, drop_priceless_rows
 from vitrine.plans.tables import load
+from vitrine.session import checkpoint
 from vitrine.sources import tables as store
 
 NEW_OFFER_BUCKETS = ["sent_at", "message_id"]
@@ -33,10 +34,11 @@ def sync_catalog(catalog: DataFrame, lines: DataFrame) -> dict:
     frames the run counts are made from.
     """
     store.require_columns(catalog, ["name"], "catalog")
-    offers = R.dedupe_offers(lines)
+    # One row per SKU, read by the matching, the new-product and the count steps.
+    offers = checkpoint(R.dedupe_offers(lines))
     merged = R.join_offers_fallback(catalog, offers)
     existing = R.cleaned_shop_references(R.keep_previous_values(catalog, merged))
-    new = R.select_new_offers(offers, catalog)
+    new = checkpoint(R.select_new_offers(offers, catalog))
     categories = R.infer_category(new, catalog)
     start = ids.next_id(catalog)
     numbered = ids.assign_ids(new, start, NEW_OFFER_BUCKETS, NEW_OFFER_ORDER)
