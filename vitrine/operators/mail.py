@@ -51,9 +51,9 @@ def _header_text(raw: bytes) -> str:
 def read_headers(raw: bytes | None) -> dict:
     """Message-ID, sender, subject and date of one raw message.
 
-    Header bytes are read as UTF-8 (Latin-1 when that fails); the date
-    becomes a UTC instant, null when absent or unparsable (a date without
-    a zone is taken as UTC).
+    Header bytes are read as UTF-8 (Latin-1 when that fails); a missing
+    or blank subject is null; the date becomes a UTC instant, null when
+    absent or unparsable (a date without a zone is taken as UTC).
     """
     out = {"message_id": None, "sender": None, "subject": None, "sent_at": None}
     if raw is None:
@@ -63,7 +63,9 @@ def read_headers(raw: bytes | None) -> dict:
     mid = msg.get("Message-ID")
     out["message_id"] = _decode_words(mid).strip() if mid is not None else None
     out["sender"] = _decode_words(msg.get("From"))
-    out["subject"] = _decode_words(msg.get("Subject"))
+    subject = _decode_words(msg.get("Subject"))
+    # a blank Subject header means the message has no subject
+    out["subject"] = subject if subject and subject.strip() else None
     date = msg.get("Date")
     if date is not None:
         try:
