@@ -2,17 +2,20 @@
 
 ``monotonically_increasing_id`` leaves gaps and a global ``row_number``
 runs in one task. Instead rows are grouped into buckets by a prefix of the
-order key (a message, a listing page, a product), each bucket is counted,
-a running sum over the small per-bucket count table gives each bucket its
-offset, and a ``row_number`` inside the bucket finishes the numbering.
-Buckets are bounded by the size of one document, so no task ever holds a
-large share of the rows, and the ids only depend on the order key.
+order key (a message, a listing page, a product) and each bucket is
+counted. The count table is range-partitioned in bucket order; each task
+sums its own buckets, the per-task totals (one value per partition) give
+each partition its starting offset, and a ``row_number`` inside each
+bucket finishes the numbering. Buckets are bounded by the size of one
+document, so no task holds a large share of the rows, and the ids depend
+only on the order key, not on partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def next_id(df: DataFrame, id_col: str = "id") -> int:
@@ -44,10 +47,8 @@ def assign_ids(df: DataFrame, start: int, bucket_cols: list[str], order_cols: li
     their own order, nulls first) and ``order_cols`` the rest of the key.
     Together they must be unique.
     """
-    bucket_order = _order_exprs(bucket_cols)
     counts = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    offsets = bucket_offsets(counts, bucket_cols)
     inner = Window.partitionBy(*bucket_cols).orderBy(*_order_exprs(order_cols))
     numbered = df.withColumn("_rn", F.row_number().over(inner))
     joined = numbered.join(offsets, on=[numbered[c].eqNullSafe(offsets[c]) for c in bucket_cols], how="inner")
@@ -56,3 +57,47 @@ def assign_ids(df: DataFrame, start: int, bucket_cols: list[str], order_cols: li
     return joined.withColumn(
         id_col, (F.lit(int(start)) + F.col("_offset") + F.col("_rn") - F.lit(1)).cast("bigint")
     ).drop("_rn", "_offset")
+
+
+def _local_prefix(batches):
+    """Exclusive running sum of ``_n`` inside one range partition, in its order."""
+    import numpy as np
+    import pyarrow as pa
+    from pyspark import TaskContext
+
+    pid = TaskContext.get().partitionId()
+    running = 0
+    for batch in batches:
+        n = batch.column(batch.schema.get_field_index("_n")).to_numpy(zero_copy_only=False).astype("int64")
+        local = np.cumsum(n) - n + running
+        running += int(n.sum())
+        yield batch.append_column("_local", pa.array(local, pa.int64())).append_column(
+            "_pid", pa.array(np.full(len(n), pid, dtype="int32"), pa.int32()))
+
+
+def bucket_offsets(counts: DataFrame, bucket_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Number of rows before each bucket in bucket order (nulls first).
+
+    ``counts`` has the bucket columns and ``_n``. The table is range
+    partitioned and sorted by bucket; each task computes running sums of
+    its own buckets, and only the per-partition totals (bounded by the
+    partition count) are combined on the driver.
+    """
+    from vitrine.session import checkpoint
+
+    spark = counts.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _order_exprs(bucket_cols)
+    ranged = counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType()),
+                                                  T.StructField("_pid", T.IntegerType())])
+    local = checkpoint(ranged.mapInArrow(_local_prefix, schema))
+    totals = sorted((r["_pid"], r["t"]) for r in local.groupBy("_pid").agg(F.sum("_n").alias("t")).collect())
+    starts, acc = {}, 0
+    for pid, total in totals:
+        starts[pid] = acc
+        acc += int(total)
+    start_of = F.create_map(*[x for pid, off in starts.items() for x in (F.lit(pid), F.lit(off))]) \
+        if starts else F.create_map().cast("map<int,bigint>")
+    return local.select(*bucket_cols, (F.col("_local") + F.coalesce(start_of[F.col("_pid")], F.lit(0)))
+                        .cast("bigint").alias("_offset"))
