@@ -67,6 +67,8 @@ CASES = [
     (storage.publish_tables, storage.PUBLISH_TABLES_SQL),
     (shops.header_keys, shops.HEADER_KEYS_SQL),
     (shops.slugs, shops.SLUGS_SQL),
+    (shops.stale_captures, shops.STALE_CAPTURES_SQL),
+    (supplier.supplier_cost_history, supplier.SUPPLIER_COST_HISTORY_SQL),
 ]
 
 

@@ -193,21 +193,24 @@ PRICE_CAPTURE = T.StructType([
 ])
 
 
-def value_changes(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
+def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=()) -> DataFrame:
     """Rows whose ``value`` differs (null-safe) from the previous row of the same key.
 
+    Rows of a key are ordered by ``ts`` (nulls first), then ``then_by``.
     The previous row is found in two levels so that no task holds all the
     rows of a hot key: within (key, UTC day) by a window, and for the first
-    row of a day from the last row of the key's previous captured day,
-    taken from a per-day summary (at most one row per key and day).
+    row of a day from the last row of the key's previous day, taken from a
+    per-day summary (at most one row per key and day).
     Adds ``previous_value``; the first row of a key gives nothing.
     """
     day = utc_date(ts)
     rows = df.withColumn("_day", day)
-    w = Window.partitionBy(*keys, "_day").orderBy(ts)
+    order = [F.col(ts).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in then_by]]
+    w = Window.partitionBy(*keys, "_day").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    days = rows.groupBy(*keys, "_day").agg(F.max_by(value, ts).alias("_last"))
-    wd = Window.partitionBy(*keys).orderBy("_day")
+    position = F.struct(F.col(ts).isNotNull(), ts, *then_by)
+    days = rows.groupBy(*keys, "_day").agg(F.max_by(value, position).alias("_last"))
+    wd = Window.partitionBy(*keys).orderBy(F.col("_day").asc_nulls_first())
     days = days.select(
         *keys, "_day",
         F.lag("_last").over(wd).alias("_prev_day_last"),
@@ -236,3 +239,21 @@ def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 __all__ = ["PROFILES"]
+
+
+def stale_captures(catalog: DataFrame, snapshots: DataFrame, days: int = 30) -> DataFrame:
+    """Captured product URLs whose current capture is more than ``days`` older than the log's newest.
+
+    The reference instant is the newest ``captured_at`` of the whole log,
+    so the report does not depend on the clock. Only narrow columns are read.
+    """
+    stats = capture_stats(snapshots)
+    newest = stats.agg(F.max("captured_at").alias("m")).first()["m"]
+    if newest is None:
+        return shop_urls(catalog).select("id", "shop", "url").where(F.lit(False)).withColumns({
+            "captured_at": F.lit(None).cast("timestamp"), "age_days": F.lit(None).cast("int")})
+    urls = shop_urls(catalog).where(is_http(F.col("url")))
+    age = F.datediff(F.lit(newest).cast("timestamp"), F.col("captured_at"))
+    cutoff = F.lit(newest).cast("timestamp") - F.make_dt_interval(F.lit(days))
+    return urls.join(stats.select("url", "captured_at"), "url").where(F.col("captured_at") < cutoff).select(
+        "id", "shop", "url", "captured_at", age.alias("age_days"))

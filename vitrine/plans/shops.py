@@ -399,3 +399,17 @@ def slugs(spark: SparkSession, root: str) -> DataFrame:
 
 
 SLUGS_SQL = f"SELECT id, {D.slug('name')} AS slug FROM attributes"
+
+
+def stale_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Product URLs whose current capture is more than 30 days older than the newest capture."""
+    return P.stale_captures(load(spark, root, "catalog"), _snapshots(spark, root), 30)
+
+
+STALE_CAPTURES_SQL = (
+    f"WITH {_URLS_CTE}, cur AS (SELECT url, max(captured_at) AS captured_at FROM page_snapshots GROUP BY url), "
+    "newest AS (SELECT max(captured_at) AS m FROM page_snapshots) "
+    "SELECT u.id, u.shop, u.url, cur.captured_at, CAST(date_diff('day', CAST(cur.captured_at AS DATE), "
+    "CAST(newest.m AS DATE)) AS INTEGER) AS age_days FROM urls u JOIN cur USING (url), newest "
+    "WHERE cur.captured_at < newest.m - INTERVAL 30 DAY"
+)

@@ -331,3 +331,24 @@ NORMALIZE_STOCK_SQL = (
     f"SELECT message_id, table_no, side, row_no, {D.normalize_stock('supplier_stock')} AS supplier_stock "
     f"FROM price_lines"
 )
+
+
+def supplier_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a SKU's supplier cost between successive price lines, in offer order."""
+    from vitrine.functions import reference_key
+    from vitrine.operators.pages import value_changes
+
+    lines = load(spark, root, "price_lines").withColumn("ref", reference_key(F.col("ref"))).where(
+        F.col("ref").isNotNull())
+    changes = value_changes(lines, ["ref"], "sent_at", "cost", ("message_id", "table_no", "side", "row_no"))
+    return changes.select("ref", "message_id", "sent_at", "table_no", "side", "row_no",
+                          F.col("previous_value").alias("previous_cost"), "cost")
+
+
+SUPPLIER_COST_HISTORY_SQL = (
+    f"WITH l AS (SELECT {_REF} AS ref, message_id, sent_at, table_no, side, row_no, cost, "
+    f"lag(cost) OVER w AS previous_cost, row_number() OVER w AS rn FROM price_lines WHERE {_REF} IS NOT NULL "
+    "WINDOW w AS (PARTITION BY " + _REF + " ORDER BY sent_at NULLS FIRST, message_id, table_no, side, row_no)) "
+    "SELECT ref, message_id, sent_at, table_no, side, row_no, previous_cost, cost FROM l "
+    "WHERE rn > 1 AND previous_cost IS DISTINCT FROM cost"
+)
