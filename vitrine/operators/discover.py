@@ -88,6 +88,9 @@ def listing_pages(pages: DataFrame, current: DataFrame) -> DataFrame:
     ``current`` is ``current_captures``; an uncaptured page has no cards.
     """
     caps = current.select(F.col("url").alias("page_url"), "status", "html", F.lit(True).alias("captured"))
+    # Keep only captures of listing pages first: the page list is the small
+    # side, so the planner can broadcast it and page bodies are not shuffled.
+    caps = caps.join(pages.select("page_url").distinct(), "page_url", "left_semi")
     joined = pages.join(caps, "page_url", "left").withColumn(
         "captured", F.coalesce(F.col("captured"), F.lit(False)))
     return map_rows(joined, _read_cards,
