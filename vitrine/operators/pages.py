@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.rowmap import map_rows
-from vitrine.operators.shops import PROFILES, read_price, read_product
+from vitrine.operators.shops import read_price, read_product
 from vitrine.sources.tables import utc_date
 
 SHOP_COLUMNS = {"a": "url_a", "b": "url_b"}
@@ -238,8 +238,6 @@ def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
         "shop", "url", "captured_at", F.col("previous_value").alias("previous_price"), "price")
 
 
-__all__ = ["PROFILES"]
-
 
 def stale_captures(catalog: DataFrame, snapshots: DataFrame, days: int = 30) -> DataFrame:
     """Captured product URLs whose current capture is more than ``days`` older than the log's newest.

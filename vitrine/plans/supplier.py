@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import duck as D
-from vitrine.functions import normalize_stock
+from vitrine.functions import normalize_stock, reference_key
 from vitrine.operators import ids
 from vitrine.operators import reconcile as R
+from vitrine.operators.pages import value_changes
 from vitrine.operators.shape import conform_catalog, drop_priceless_rows
 from vitrine.plans.tables import load
 from vitrine.session import checkpoint
@@ -335,9 +336,6 @@ NORMALIZE_STOCK_SQL = (
 
 def supplier_cost_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a SKU's supplier cost between successive price lines, in offer order."""
-    from vitrine.functions import reference_key
-    from vitrine.operators.pages import value_changes
-
     lines = load(spark, root, "price_lines").withColumn("ref", reference_key(F.col("ref"))).where(
         F.col("ref").isNotNull())
     changes = value_changes(lines, ["ref"], "sent_at", "cost", ("message_id", "table_no", "side", "row_no"))
