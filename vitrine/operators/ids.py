@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.session import checkpoint, ship_package
+
 
 def next_id(df: DataFrame, id_col: str = "id") -> int:
     """Largest id plus one; 1 for an empty table (one aggregated value)."""
@@ -83,9 +85,8 @@ def bucket_offsets(counts: DataFrame, bucket_cols: list[str], partitions: int |
     its own buckets, and only the per-partition totals (bounded by the
     partition count) are combined on the driver.
     """
-    from vitrine.session import checkpoint
-
     spark = counts.sparkSession
+    ship_package(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_exprs(bucket_cols)
     ranged = counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)

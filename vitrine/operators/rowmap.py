@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from vitrine.session import ship_package
+
 
 def map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], columns: list[str],
              schema: T.StructType) -> DataFrame:
@@ -22,6 +24,7 @@ def map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], columns: list[str]
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
+    ship_package(df.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):

@@ -73,8 +73,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable on executors started elsewhere.
 
-    Python workers of a local session share the driver's path; on a
-    cluster the zipped package is added once per session.
+    Python workers of a local session share the driver's path. On a
+    cluster the package is zipped in memory, written once per session to
+    the shared work folder, and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.master.startswith("local"):
@@ -82,11 +83,21 @@ def ship_package(spark: SparkSession) -> None:
     flag = "spark.vitrine.shipped"
     if spark.conf.get(flag, "false") == "true":
         return
-    import shutil
-    import tempfile
-
-    staging = tempfile.mkdtemp(prefix="vitrine-zip-")
-    archive = shutil.make_archive(os.path.join(staging, "vitrine"), "zip",
-                                  os.path.dirname(PACKAGE_DIR), "vitrine")
-    sc.addPyFile(archive)
+    import io
+    import zipfile
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(PACKAGE_DIR):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(PACKAGE_DIR)))
+    target = f"{fresh_dir(spark, 'package')}/vitrine.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     spark.conf.set(flag, "true")
