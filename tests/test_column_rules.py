@@ -72,3 +72,13 @@ def test_references_brackets_and_stock(spark):
     assert apply(spark, V.strip_brackets, ["[AB12-345.X]", "a[b]c", None]) == ["AB12-345.X", "abc", None]
     assert apply(spark, V.normalize_stock, [" en stock ", "\tsur commande ", None]) == [
         "EN STOCK", "SUR COMMANDE", None]
+
+
+def test_ensure_columns_adds_missing_shop_columns_in_place(spark):
+    from vitrine.operators.shape import ensure_columns
+
+    df = spark.createDataFrame([(1, "n", "p", "extra")], "id bigint, name string, price_a string, note string")
+    out = ensure_columns(df)
+    assert out.columns == ["id", "name", "price_a", "stock_a", "note", "ref_a", "list_price_a", "url_a",
+                           "ref_b", "list_price_b", "price_b", "stock_b", "url_b"]
+    assert out.first()["price_a"] == "p" and out.first()["stock_a"] is None

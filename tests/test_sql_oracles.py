@@ -23,6 +23,8 @@ CASES = [
     (catalog.mean_margins, catalog.MEAN_MARGIN_SQL),
     (catalog.kept_margins, catalog.DROP_HIGH_MARGINS_SQL),
     (catalog.margin_report, catalog.MARGIN_REPORT_SQL),
+    (catalog.margin_report_archive, catalog.MARGIN_REPORT_ARCHIVE_SQL),
+    (catalog.completed_catalog, catalog.ENSURE_COLUMNS_SQL),
     (catalog.cheaper_shop, catalog.CHEAPER_SHOP_SQL),
     (catalog.margin_by_subcategory, catalog.MARGIN_BY_SUBCATEGORY_SQL),
     (catalog.top_margin_products, catalog.TOP_MARGIN_PRODUCTS_SQL),

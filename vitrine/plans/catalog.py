@@ -137,6 +137,9 @@ def completed_catalog(spark: SparkSession, root: str) -> DataFrame:
     return shape.ensure_columns(load_catalog(spark, root))
 
 
+ENSURE_COLUMNS_SQL = "SELECT " + ", ".join(f.name for f in schemas.CATALOG.fields) + " FROM catalog"
+
+
 def priced_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows that carry at least one non-blank price."""
     return shape.drop_priceless_rows(load_catalog(spark, root))
@@ -228,6 +231,11 @@ MARGIN_REPORT_SQL = _MARGINS_CTE + (
 )
 
 
+MARGIN_REPORT_ARCHIVE_SQL = (
+    "SELECT *, DATE '2026-12-31' AS run_date, '31-12-2026' AS run_label FROM (" + MARGIN_REPORT_SQL + ")"
+)
+
+
 def margin_report_archive(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The dated copy of the margin report for ``run_date``, read back."""
     out = fresh_dir(spark, "margin-archive")
