@@ -35,7 +35,7 @@ _AUTO_CLOSE = {
 class Node:
     """An element: tag, attributes, parent and children (nodes or text)."""
 
-    __slots__ = ("tag", "attrs", "parent", "children", "classes")
+    __slots__ = ("tag", "attrs", "parent", "children", "classes", "_flat")
 
     def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
         self.tag = tag
@@ -43,14 +43,19 @@ class Node:
         self.parent = parent
         self.children: list = []
         self.classes = frozenset((attrs.get("class") or "").split())
-
-    def elements(self):
-        """Descendant elements in document order."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
+        self._flat = None
+
+    def elements(self) -> list["Node"]:
+        """Descendant elements in document order (computed once per node)."""
+        if self._flat is None:
+            flat = []
+            stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+            while stack:
+                node = stack.pop()
+                flat.append(node)
+                stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
+            self._flat = flat
+        return self._flat
 
     def strings(self, skip=None):
         """Descendant text nodes in document order, outside raw-text elements.
