@@ -246,7 +246,9 @@ def discovery(catalog: DataFrame, attributes: DataFrame, seeds: DataFrame,
     lookup = A.build_attribute_lookup(attributes)
     registered = checkpoint(A.register_attributes(specs, lookup, ids.next_id(attributes)))
     values = A.resolve_attribute_values(specs, lookup, registered)
-    return {"new_rows": new_rows, "registered": registered, "values": values, "cards": cards}
+    deferred = first.join(details.select("shop", "url"), ["shop", "url"], "left_anti")
+    return {"new_rows": new_rows, "registered": registered, "values": values, "cards": cards,
+            "deferred": deferred}
 
 
 def _discovery(spark, root) -> dict:
@@ -276,7 +278,8 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     Completes the catalog schema, refreshes known products from their
     current captures (when ``refresh``), discovers new ones against the
     stored catalog, and publishes catalog, attributes and values as one
-    version. Also writes the report of product URLs never captured.
+    version. Also writes the product URLs never captured: those of the
+    catalog, and listed new products deferred until their page is captured.
     """
     catalog = conform_catalog(ensure_columns(load(spark, root, "catalog")))
     attributes = load(spark, root, "attributes")
@@ -294,6 +297,8 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     version = store.publish_tables(
         {"catalog": new_catalog, "attributes": new_attributes, "attribute_values": new_values}, out_root)
     missing = store.write_table(P.missing_captures(catalog, snapshots), out_root, "missing_captures")
+    # listed products whose page was never captured wait for a later run
+    store.write_table(found["deferred"], out_root, "deferred_products")
     return {
         "catalog": store.read_published(spark, out_root, "catalog"),
         "attributes": store.read_published(spark, out_root, "attributes"),
