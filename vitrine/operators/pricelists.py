@@ -237,6 +237,12 @@ def project_offers(rows: DataFrame) -> DataFrame:
     )
 
 
+def preview_offers(offers: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` offers in offer order (a top-n: each task keeps only its first ``n``)."""
+    order = [F.col("sent_at").asc_nulls_first(), "message_id", "table_no", "side", "row_no"]
+    return offers.orderBy(*order).limit(n)
+
+
 def offers_from_rows(rows: DataFrame) -> dict:
     """All layout steps from extracted table rows: offers, rejects and the readable row count."""
     headed = drop_header_row(rows)

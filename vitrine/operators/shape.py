@@ -69,6 +69,11 @@ def drop_priceless_rows(df: DataFrame, price_cols=PRICE_COLUMNS) -> DataFrame:
     return df.where(keep)
 
 
+def append_rows(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Bag union by column name, no deduplication; a column one side lacks is null."""
+    return table.unionByName(new_rows, allowMissingColumns=True)
+
+
 def drop_columns(df: DataFrame, cols) -> DataFrame:
     """Drop the listed columns that exist."""
     return df.drop(*[c for c in cols if c in df.columns])

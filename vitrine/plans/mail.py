@@ -137,8 +137,7 @@ def supplier_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_offers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first offers in offer order, for a quick look."""
-    offers = supplier_offers(spark, root)
-    return offers.orderBy(F.col("sent_at").asc_nulls_first(), "message_id", "table_no", "side", "row_no").limit(n)
+    return L.preview_offers(supplier_offers(spark, root), n)
 
 
 def supplier_mail_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from vitrine.operators import attributes as A
 from vitrine.operators import discover as X
 from vitrine.operators import ids
 from vitrine.operators import pages as P
-from vitrine.operators.shape import conform_catalog, ensure_columns
+from vitrine.operators.shape import append_rows, conform_catalog, ensure_columns
 from vitrine.operators.shops import STORE_STOCK_KEY
 from vitrine.plans.tables import load, load_optional
 from vitrine.session import checkpoint, fresh_dir
@@ -291,9 +291,9 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     current = checkpoint(P.current_captures(snapshots))
     found = discovery(catalog, attributes, seeds, current)
     base = _refresh(catalog, current) if refresh else catalog
-    new_catalog = base.unionByName(found["new_rows"])
-    new_attributes = attributes.unionByName(found["registered"].select("id", "name", "subcategory_id"))
-    new_values = values.unionByName(found["values"].select("product_id", "attribute_id", "value"))
+    new_catalog = append_rows(base, found["new_rows"])
+    new_attributes = append_rows(attributes, found["registered"].select("id", "name", "subcategory_id"))
+    new_values = append_rows(values, found["values"].select("product_id", "attribute_id", "value"))
     version = store.publish_tables(
         {"catalog": new_catalog, "attributes": new_attributes, "attribute_values": new_values}, out_root)
     missing = store.write_table(P.missing_captures(catalog, snapshots), out_root, "missing_captures")

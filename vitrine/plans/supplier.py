@@ -18,7 +18,7 @@ from vitrine.functions import normalize_stock, reference_key
 from vitrine.operators import ids
 from vitrine.operators import reconcile as R
 from vitrine.operators.pages import value_changes
-from vitrine.operators.shape import conform_catalog, drop_priceless_rows
+from vitrine.operators.shape import append_rows, conform_catalog, drop_priceless_rows
 from vitrine.plans.tables import load
 from vitrine.session import checkpoint
 from vitrine.sources import tables as store
@@ -44,7 +44,7 @@ def sync_catalog(catalog: DataFrame, lines: DataFrame) -> dict:
     start = ids.next_id(catalog)
     numbered = ids.assign_ids(new, start, NEW_OFFER_BUCKETS, NEW_OFFER_ORDER)
     new_rows = R.conform_new_offers(numbered, categories)
-    master = conform_catalog(existing).unionByName(new_rows)
+    master = append_rows(conform_catalog(existing), new_rows)
     return {
         "offers": offers,
         "merged": merged,
