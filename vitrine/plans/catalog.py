@@ -329,17 +329,24 @@ APPROX_DISTINCT_REFS_SQL = (
 
 
 def labelled_names(catalog: DataFrame) -> DataFrame:
-    """Catalog rows usable to learn subcategories, with a held-out flag (ids divisible by 5)."""
+    """Catalog rows usable to learn subcategories.
+
+    ``held_out`` marks the rows (ids divisible by 5) kept aside when the
+    model's accuracy is measured; predictions for new offers learn from
+    every labelled row.
+    """
     return catalog.where(F.col("name").isNotNull() & F.col("subcategory_id").isNotNull()).select(
         "id", "name", "subcategory_id", I.name_text(F.col("name")).alias("text"),
         I.first_word(F.col("name")).alias("first_word"), ((F.col("id") % 5) == 0).alias("held_out"))
 
 
 def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
-    """Subcategory predicted for each new supplier offer from its family and description."""
+    """Subcategory predicted for each new supplier offer from its family and description.
+
+    The model learns from every catalog row with a name and a subcategory.
+    """
     catalog = load_catalog(spark, root)
-    train = labelled_names(catalog).where(~F.col("held_out"))
-    model = I.subcategory_model(train)
+    model = I.subcategory_model(labelled_names(catalog))
     new = R.select_new_offers(R.dedupe_offers(load(spark, root, "price_lines"), carry=("description",)), catalog)
     rows = new.select(
         "ref",
