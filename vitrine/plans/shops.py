@@ -136,7 +136,8 @@ def refresh_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
     targets = P.shop_urls(catalog).where(P.is_http(F.col("url"))).select("shop", "url")
-    details = P.read_product_pages(targets, current)
+    # parsed once; the refresh reads it once per shop
+    details = checkpoint(P.read_product_pages(targets, current))
     return P.refresh_prices(catalog, details)
 
 
