@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.rowmap import map_rows
+from vitrine.session import checkpoint
 from vitrine.operators.shops import read_price, read_product
 from vitrine.sources.tables import utc_date
 
@@ -233,7 +234,8 @@ def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     ok = snapshots.where(F.col("status") == 200).select("url", "captured_at", "html")
     pages = ok.join(targets, "url")
     prices = map_rows(pages, _read_price, ["shop", "url", "captured_at", "html"], PRICE_CAPTURE)
-    prices = prices.dropDuplicates(["shop", "url", "captured_at"])
+    # the change detection reads the prices twice (per day and per key)
+    prices = checkpoint(prices.dropDuplicates(["shop", "url", "captured_at"]))
     return value_changes(prices, ["shop", "url"], "captured_at", "price").select(
         "shop", "url", "captured_at", F.col("previous_value").alias("previous_price"), "price")
 
