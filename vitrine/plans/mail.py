@@ -52,7 +52,8 @@ def extract_html_body(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark, root, clean=True) -> DataFrame:
-    return L.extract_html_tables(L.filter_messages(_messages(spark, root)), clean=clean)
+    # extracted once; the layout steps read the rows in several branches
+    return checkpoint(L.extract_html_tables(L.filter_messages(_messages(spark, root)), clean=clean))
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
