@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from vitrine.session import ship_package
 
 
+SLICE_ROWS = 256
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], columns: list[str],
              schema: T.StructType) -> DataFrame:
     """Apply ``fn`` to each row (a dict of ``columns``); it returns 0..n output rows.
@@ -31,9 +34,11 @@ def map_rows(df: DataFrame, fn: Callable[[dict], list[dict]], columns: list[str]
         import pyarrow as pa
 
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                out.extend(fn(row))
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+            # documents can be large: convert and answer in small slices
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                out = []
+                for row in batch.slice(start, SLICE_ROWS).to_pylist():
+                    out.extend(fn(row))
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
     return df.select(*columns).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from vitrine.sources import tables as store
 
 
 def _messages(spark, root):
-    return load(spark, root, "messages")
+    return store.spread_small(load(spark, root, "messages"), root, "messages")
 
 
 def scan_messages(spark: SparkSession, root: str) -> DataFrame:

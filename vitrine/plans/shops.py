@@ -143,7 +143,10 @@ def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Changes of the displayed price between successive successful captures."""
-    return P.price_change_events(load(spark, root, "catalog"), _snapshots(spark, root))
+    # every successful capture is parsed straight from the scan, so a small
+    # log is first spread over all cores
+    snapshots = store.spread_small(_snapshots(spark, root), root, "page_snapshots")
+    return P.price_change_events(load(spark, root, "catalog"), snapshots)
 
 
 # ------------------------------------------------------------- discovery

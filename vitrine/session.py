@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # pages and messages are large rows: keep Arrow batches to a few MB
+        # so the Python readers stream instead of waiting for huge batches
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
