@@ -114,9 +114,13 @@ def _nearest(node: Node, tags: set) -> Node | None:
     return anc
 
 
+# Largest spans a browser honours: colspan 1000, rowspan 65534.
+SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
+
+
 def _span(node: Node, name: str) -> int:
     try:
-        return max(int(node.attrs.get(name) or 1), 1)
+        return min(max(int(node.attrs.get(name) or 1), 1), SPAN_LIMITS[name])
     except ValueError:
         return 1
 
