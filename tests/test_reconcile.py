@@ -80,3 +80,20 @@ def test_ids_are_dense_ordered_and_independent_of_partitioning(spark):
     for parts in (1, 5):
         got = ids.assign_ids(df.repartition(parts), 101, ["sent_at", "message_id"], ["table_no", "side", "row_no"])
         assert dict(rows_of(got.select("ref", "id"))) == want
+
+
+def test_family_match_paths_agree(spark):
+    cat = catalog(spark, [
+        (1, "PC Portable Arkada", 1, None, None, None, None),
+        (2, "Onduleur 1500VA (pc)", 2, None, None, None, None),
+        (3, None, 3, None, None, None, None),
+        (4, "ab", 4, None, None, None, None),
+        (5, "Écran PC 24 pouces", 5, None, None, None, None),
+    ])
+    fams = spark.createDataFrame([("pc",), ("(PC)",), ("a",), ("écran",), ("zz",), ("ordinateur portable",)],
+                                 "family string")
+    small = rows_of(R.match_family_to_names(fams, cat))
+    # with no room for a broadcast the match runs as an equi-join on leading characters
+    large = rows_of(R.match_family_to_names(fams, cat, broadcast_limit=0))
+    assert small == large
+    assert ("pc", 5, 5) in small and ("(PC)", 2, 2) in small and ("a", 4, 4) in small
