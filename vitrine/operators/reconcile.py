@@ -18,6 +18,8 @@ from vitrine.functions import clean_reference, is_blank, normalize_stock, refere
 # broadcast nested-loop join to an equi-join on character trigrams.
 FAMILY_BROADCAST_LIMIT = 256
 UNKNOWN_SUBCATEGORY = -1
+# Length of the family prefix that keys the substring join of many families.
+FAMILY_KEY_CHARS = 6
 
 
 def dedupe_offers(lines: DataFrame, carry=()) -> DataFrame:
@@ -166,8 +168,9 @@ def match_family_to_names(families: DataFrame, catalog: DataFrame,
 
     The match is a literal substring test. With few distinct families they
     are broadcast to a nested-loop join; above ``broadcast_limit`` every
-    family is keyed by its first characters and joined to the same-length
-    character n-grams of the names, so the join stays an equi-join.
+    family is keyed by its first ``FAMILY_KEY_CHARS`` characters (all of
+    it when shorter) and joined to the same-length substrings of the names,
+    so the join stays an equi-join and a short family matches exactly.
     """
     fam = families.select("family").where(F.col("family").isNotNull()).distinct() \
         .withColumn("_lf", F.lower(F.col("family")))
@@ -177,7 +180,7 @@ def match_family_to_names(families: DataFrame, catalog: DataFrame,
     if n_fam <= broadcast_limit:
         pairs = names.join(F.broadcast(fam), F.col("_ln").contains(F.col("_lf")), "inner")
     else:
-        fam_k = fam.withColumn("_g", F.substring(F.col("_lf"), 1, 3)).where(F.length("_g") > 0)
+        fam_k = fam.withColumn("_g", F.substring(F.col("_lf"), 1, FAMILY_KEY_CHARS)).where(F.length("_g") > 0)
         lengths = [r["l"] for r in fam_k.select(F.length("_g").alias("l")).distinct().collect()]
         grams = None
         for g in lengths:
