@@ -67,13 +67,15 @@ def _word_votes(train: DataFrame) -> DataFrame:
     )
 
 
-def subcategory_model(train: DataFrame, n: int = 3, features: int = 1 << 18, smoothing: float = 0.1) -> dict:
+def subcategory_model(train: DataFrame, n: int = 3, features: int = 1 << 15, smoothing: float = 0.1) -> dict:
     """Fit the subcategory model on ``text``, ``first_word`` and ``subcategory_id``.
 
     Two parts: the most frequent subcategory of each known first word,
     and, for texts whose first word is unknown (supplier families arrive
     with spaces removed), a multinomial naive Bayes over hashed character
-    n-grams of the space-free text.
+    n-grams of the space-free text. The model holds one weight per class
+    and hashed feature (2^15 features by default), so its size is bounded
+    by the number of subcategories, not by the data.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
