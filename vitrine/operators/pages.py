@@ -232,10 +232,11 @@ def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Displayed price changes between successive successful captures of catalog URLs."""
     targets = shop_urls(catalog).select("shop", "url").distinct()
     ok = snapshots.where(F.col("status") == 200).select("url", "captured_at", "html")
-    pages = ok.join(targets, "url")
+    # copies of a capture are dropped before parsing (partially in every task)
+    pages = ok.join(targets, "url").dropDuplicates(["shop", "url", "captured_at"])
     prices = map_rows(pages, _read_price, ["shop", "url", "captured_at", "html"], PRICE_CAPTURE)
     # the change detection reads the prices twice (per day and per key)
-    prices = checkpoint(prices.dropDuplicates(["shop", "url", "captured_at"]))
+    prices = checkpoint(prices)
     return value_changes(prices, ["shop", "url"], "captured_at", "price").select(
         "shop", "url", "captured_at", F.col("previous_value").alias("previous_price"), "price")
 

@@ -85,16 +85,25 @@ def _headers(row: dict) -> list[dict]:
     return [read_headers(row["raw"])]
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per stored Message-ID (stored copies are identical).
+
+    The deduplication aggregates partially in every task, so a message
+    stored many times is parsed once instead of once per copy.
+    """
+    return messages.dropDuplicates(["message_id"])
+
+
 def scan_messages(messages: DataFrame) -> DataFrame:
     """Headers decoded from the raw messages, one row per Message-ID."""
-    return map_rows(messages, _headers, ["raw"], HEADERS).dropDuplicates(["message_id"])
+    return map_rows(distinct_messages(messages), _headers, ["raw"], HEADERS).dropDuplicates(["message_id"])
 
 
 def filter_messages(messages: DataFrame, senders=SENDER_TERMS, subjects=SUBJECT_TERMS) -> DataFrame:
     """Messages whose sender or subject contains a search term, ignoring case.
 
     All columns are kept (including ``raw``); repeated copies of a message
-    remain and are removed after parsing, where rows are small.
+    remain until ``distinct_messages``.
     """
     cond = F.lit(False)
     for term in senders:
@@ -113,7 +122,7 @@ def _body(row: dict) -> list[dict]:
 
 def extract_html_body(messages: DataFrame) -> DataFrame:
     """The first HTML part of each message, decoded; messages without one give nothing."""
-    return map_rows(messages, _body, ["message_id", "sent_at", "raw"], BODY).dropDuplicates(["message_id"])
+    return map_rows(distinct_messages(messages), _body, ["message_id", "sent_at", "raw"], BODY)
 
 
 def _tables(clean: bool):
@@ -131,12 +140,10 @@ def _tables(clean: bool):
 def extract_html_tables(messages: DataFrame, clean: bool = True) -> DataFrame:
     """Every data row of every table in the first HTML part of each message.
 
-    The body never leaves the Python worker: one pass reads the message
-    and emits only table rows. Copies of a message give identical rows,
-    which are dropped by key.
+    Copies of a message are dropped first, and the body never leaves the
+    Python worker: one pass reads the message and emits only table rows.
     """
-    rows = map_rows(messages, _tables(clean), ["message_id", "sent_at", "raw"], TABLE_ROW)
-    return rows.dropDuplicates(["message_id", "table_no", "row_no"])
+    return map_rows(distinct_messages(messages), _tables(clean), ["message_id", "sent_at", "raw"], TABLE_ROW)
 
 
 def _clean_cells(row: dict) -> list[dict]:
