@@ -152,7 +152,7 @@ def catalog_details(catalog: DataFrame, snapshots: DataFrame, shop: str) -> Data
     return read_product_pages(targets, current_captures(snapshots))
 
 
-def refresh_prices(catalog: DataFrame, details: DataFrame) -> DataFrame:
+def refresh_shop_prices(catalog: DataFrame, details: DataFrame) -> DataFrame:
     """Refresh price, list price, stock and SKU of both shops from page details.
 
     Only URLs starting with 'http' that have a capture are applied. Stock

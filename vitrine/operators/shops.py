@@ -113,7 +113,7 @@ def spec_rows_a(doc: Node, p: dict) -> list[tuple[str, str]]:
     return out
 
 
-def first_matching_stock(rows: list[tuple[str, str]]) -> str:
+def first_matching_spec(rows: list[tuple[str, str]]) -> str:
     """The first spec value whose lower-cased key names availability, else the default."""
     for key, value in rows:
         if STOCK_KEY_NEEDLE in key.lower():
@@ -150,7 +150,7 @@ def read_product(shop: str, status, html) -> dict:
         price = _price_a(doc, p)
         list_price = _text(doc.select_one(p["old_price"])) or price
         rows = spec_rows_a(doc, p)
-        stock = first_matching_stock(rows)
+        stock = first_matching_spec(rows)
         specs = [(k, v) for k, v in rows if v]
         store_stock = None
     else:

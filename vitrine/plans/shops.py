@@ -138,7 +138,7 @@ def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
     targets = P.shop_urls(catalog).where(P.is_http(F.col("url"))).select("shop", "url")
     # parsed once; the refresh reads it once per shop
     details = checkpoint(P.read_product_pages(targets, current))
-    return P.refresh_prices(catalog, details)
+    return P.refresh_shop_prices(catalog, details)
 
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
