@@ -108,3 +108,17 @@ def test_competitor_refresh_rerun_adds_no_product(spark, tmp_path):
     assert values.join(first["catalog"], values["product_id"] == first["catalog"]["id"], "left_anti") \
         .join(store.scan_table(spark, root, "attribute_values"), ["product_id", "attribute_id"], "left_anti") \
         .count() == 0
+
+
+def test_competitor_job_replaces_its_own_input(spark, tmp_path):
+    root = data_dir("sf0.001")
+    folder = str(tmp_path / "tables")
+    for name in ("catalog", "attributes", "attribute_values", "seeds", "page_snapshots"):
+        store.write_table(store.scan_table(spark, root, name), folder, name)
+    result = shops.run_competitor_refresh(spark, folder, folder)
+    # the folder's tables now read as the published version
+    assert rows_of(store.scan_table(spark, folder, "catalog")) == rows_of(result["catalog"])
+    assert store.scan_table(spark, folder, "attributes").count() == result["attributes"].count()
+    # a rerun over its own output adds no product
+    again = shops.run_competitor_refresh(spark, folder, folder)
+    assert again["catalog"].count() == result["catalog"].count()

@@ -195,16 +195,30 @@ def _list_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(versions)
 
 
-def _current_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest committed version of a versioned table, if any."""
-    folder = f"{root.rstrip('/')}/{name}"
+def _marker_time(spark: SparkSession, version_dir: str) -> int:
+    fs, p, _ = _hadoop_fs(spark, f"{version_dir}/{COMMIT_MARKER}")
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def _current_path(spark: SparkSession, root: str, name: str, group: str = "published") -> str | None:
+    """Path of the newest committed version of a table, if any.
+
+    A table is replaced on its own (``<root>/<name>/v=<n>``) or published
+    with others (``<root>/<group>/v=<n>/<name>.parquet``); whichever was
+    committed last is current.
+    """
+    base = root.rstrip("/")
+    candidates = []
     try:
-        versions = _list_versions(spark, folder)
+        for v in _list_versions(spark, f"{base}/{name}"):
+            candidates.append((_marker_time(spark, f"{base}/{name}/v={v}"), v, f"{base}/{name}/v={v}/data"))
+        for v in _list_versions(spark, f"{base}/{group}"):
+            path = f"{base}/{group}/v={v}/{name}.parquet"
+            if _exists(spark, path):
+                candidates.append((_marker_time(spark, f"{base}/{group}/v={v}"), v, path))
     except Exception:
         return None
-    if not versions:
-        return None
-    return f"{folder}/v={versions[-1]}/data"
+    return max(candidates)[2] if candidates else None
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
