@@ -144,6 +144,7 @@ def preview_offers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def supplier_mail_sync(spark: SparkSession, root: str) -> DataFrame:
     """The exported catalog after syncing the offers extracted from mail."""
     out = fresh_dir(spark, "supplier-mail-sync")
+    store.require_columns(store.read_current(spark, root, "catalog"), ["name"], "catalog")
     offers = run_supplier_offers(spark, _messages(spark, root), out)["offers"]
     result = supplier.run_supplier_sync(spark, load(spark, root, "catalog"), offers, out)
     return result["exported"]
@@ -152,11 +153,11 @@ def supplier_mail_sync(spark: SparkSession, root: str) -> DataFrame:
 def require_input(spark: SparkSession, root: str) -> DataFrame:
     """The three input checks of the supplier jobs and whether each passes."""
     messages = _messages(spark, root)
-    catalog = load(spark, root, "catalog")
     selected = L.filter_messages(messages)
     has_messages = not selected.isEmpty()
     has_tables = has_messages and not L.offers_from_rows(L.extract_html_tables(selected))["rows"].isEmpty()
-    has_name = "name" in catalog.columns
+    # the stored columns, before any missing column is filled in
+    has_name = "name" in store.read_current(spark, root, "catalog").columns
     return spark.createDataFrame(
         [("messages", has_messages), ("tables", has_tables), ("name_column", has_name)],
         "check string, passed boolean",

@@ -91,6 +91,9 @@ def run_supplier_sync(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
 # --------------------------------------------------------------- reports
 
 def _inputs(spark: SparkSession, root: str):
+    # the stored catalog must name its products; absent columns are only
+    # filled in after this check
+    store.require_columns(store.read_current(spark, root, "catalog"), ["name"], "catalog")
     return load(spark, root, "catalog"), load(spark, root, "price_lines")
 
 
