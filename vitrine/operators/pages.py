@@ -228,15 +228,21 @@ def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=(
     )
 
 
-def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Displayed price changes between successive successful captures of catalog URLs."""
+def captured_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The displayed price of every successful capture of a catalog product URL.
+
+    Copies of a capture are dropped before parsing (partially in every
+    task). The result is checkpointed: later steps read it more than once.
+    """
     targets = shop_urls(catalog).select("shop", "url").distinct()
     ok = snapshots.where(F.col("status") == 200).select("url", "captured_at", "html")
-    # copies of a capture are dropped before parsing (partially in every task)
     pages = ok.join(targets, "url").dropDuplicates(["shop", "url", "captured_at"])
-    prices = map_rows(pages, _read_price, ["shop", "url", "captured_at", "html"], PRICE_CAPTURE)
-    # the change detection reads the prices twice (per day and per key)
-    prices = checkpoint(prices)
+    return checkpoint(map_rows(pages, _read_price, ["shop", "url", "captured_at", "html"], PRICE_CAPTURE))
+
+
+def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Displayed price changes between successive successful captures of catalog URLs."""
+    prices = captured_prices(catalog, snapshots)
     return value_changes(prices, ["shop", "url"], "captured_at", "price").select(
         "shop", "url", "captured_at", F.col("previous_value").alias("previous_price"), "price")
 
@@ -258,3 +264,31 @@ def stale_captures(catalog: DataFrame, snapshots: DataFrame, days: int = 30) ->
     cutoff = F.lit(newest).cast("timestamp") - F.make_dt_interval(F.lit(days))
     return urls.join(stats.select("url", "captured_at"), "url").where(F.col("captured_at") < cutoff).select(
         "id", "shop", "url", "captured_at", age.alias("age_days"))
+
+
+def shop_price_index(catalog: DataFrame, prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per subcategory, UTC month and shop: median ratio of displayed price to supplier cost.
+
+    ``prices`` is ``captured_prices``. Each capture is matched to the
+    catalog products listing its URL; prices are read with the shop's
+    parser (shop A's whole units, shop B's plain numbers) and costs with
+    the supplier cost parser; captures without a positive cost or a price
+    are left out. The median is a mergeable sketch per group
+    (``percentile_approx``), so a large subcategory costs one partial
+    sketch per task.
+    """
+    from vitrine.functions import coerce_numeric, integer_price, rescale_cost
+
+    products = shop_urls(catalog).join(
+        catalog.select("id", "subcategory_id", rescale_cost(F.col("cost")).alias("_cost")), "id")
+    joined = prices.join(products, ["shop", "url"])
+    value = F.when(F.col("shop") == "a", integer_price(F.col("price")).cast("double")) \
+        .otherwise(coerce_numeric(F.col("price")))
+    rows = joined.select(
+        "subcategory_id", "shop", F.trunc(utc_date("captured_at"), "month").alias("month"),
+        (value / F.col("_cost")).alias("ratio"),
+    ).where(F.col("ratio").isNotNull() & (F.col("_cost") > 0))
+    return rows.groupBy("subcategory_id", "month", "shop").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.percentile_approx("ratio", 0.5, accuracy).alias("median_ratio"),
+    )

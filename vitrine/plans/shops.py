@@ -410,6 +410,13 @@ def slugs(spark: SparkSession, root: str) -> DataFrame:
 SLUGS_SQL = f"SELECT id, {D.slug('name')} AS slug FROM attributes"
 
 
+def shop_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Median displayed price over supplier cost per subcategory, month and shop."""
+    catalog = load(spark, root, "catalog")
+    snapshots = store.spread_small(_snapshots(spark, root), root, "page_snapshots")
+    return P.shop_price_index(catalog, P.captured_prices(catalog, snapshots))
+
+
 def stale_captures(spark: SparkSession, root: str) -> DataFrame:
     """Product URLs whose current capture is more than 30 days older than the newest capture."""
     return P.stale_captures(load(spark, root, "catalog"), _snapshots(spark, root), 30)
