@@ -55,18 +55,27 @@ def sync_catalog(catalog: DataFrame, lines: DataFrame) -> dict:
 
 
 def run_counts_of(lines: DataFrame, catalog: DataFrame, result: dict) -> DataFrame:
-    """One row of run metrics: lines, offers, unmatched products, new SKUs, removed rows."""
-    spark = lines.sparkSession
-    n_lines = lines.agg(F.count(F.lit(1)).alias("n"))
-    n_offers = result["offers"].agg(F.count(F.lit(1)).alias("n"))
-    unmatched = result["merged"].agg(F.count_if(F.col("matched_by").isNull()).alias("n"))
-    new_refs = R.new_references(lines, catalog).agg(F.count(F.lit(1)).alias("n"))
-    master_n = result["master"].agg(F.count(F.lit(1)).alias("n"))
-    export_n = result["exported"].agg(F.count(F.lit(1)).alias("n"))
-    values = [df.first()["n"] for df in (n_lines, n_offers, unmatched, new_refs, master_n, export_n)]
-    return spark.createDataFrame(
-        [(values[0], values[1], values[2], values[3], values[4] - values[5])],
-        "lines bigint, offers bigint, unmatched bigint, new_refs bigint, removed bigint",
+    """One row of run metrics: lines, offers, unmatched products, new SKUs, removed rows.
+
+    The six counts are one-row aggregates combined in a single plan, so
+    they run as one job and nothing passes through the driver.
+    """
+    parts = {
+        "lines": lines.agg(F.count(F.lit(1)).alias("n")),
+        "offers": result["offers"].agg(F.count(F.lit(1)).alias("n")),
+        "unmatched": result["merged"].agg(F.count_if(F.col("matched_by").isNull()).alias("n")),
+        "new_refs": R.new_references(lines, catalog).agg(F.count(F.lit(1)).alias("n")),
+        "master": result["master"].agg(F.count(F.lit(1)).alias("n")),
+        "exported": result["exported"].agg(F.count(F.lit(1)).alias("n")),
+    }
+    union = None
+    for label, df in parts.items():
+        part = df.select(F.lit(label).alias("k"), F.col("n").cast("bigint").alias("n"))
+        union = part if union is None else union.unionByName(part)
+    row = union.groupBy().pivot("k", list(parts)).agg(F.first("n"))
+    return row.select(
+        "lines", "offers", "unmatched", "new_refs",
+        (F.col("master") - F.col("exported")).alias("removed"),
     )
 
 
