@@ -15,7 +15,7 @@ from vitrine import schemas
 from vitrine.functions import clean_reference, is_blank, normalize_stock, reference_key
 
 # Above this many distinct families the substring match switches from a
-# broadcast nested-loop join to an equi-join on character trigrams.
+# broadcast nested-loop join to an equi-join on family prefixes.
 FAMILY_BROADCAST_LIMIT = 256
 UNKNOWN_SUBCATEGORY = -1
 # Length of the family prefix that keys the substring join of many families.
