@@ -115,3 +115,20 @@ def test_listing_cards_of_both_shops():
         '<span class="product-reference">[r3]</span></article>')
     assert read_listing("b", 200, b) == [{"name": "Three", "url": "/rel", "price": "7,000", "ref": "[r3]"}]
     assert read_listing("b", 500, b) == []
+
+
+def test_malformed_markup_is_tolerated():
+    # stray end tags, unclosed cells and rows, and an unclosed nested table
+    doc = parse("<div></span><table><tr><td>a<td>b<tr><td>c</div><p>after")
+    rows = doc.select("table tr")
+    assert [[c.text() for c in r.select("td")] for r in rows] == [["a", "b"], ["c"]]
+    assert doc.select_one("p").text() == "after"
+    assert parse(None).select("p") == [] and parse("").text() == ""
+
+
+def test_entities_and_raw_text():
+    doc = parse("<style>.x{}</style><p title='a&amp;b'>caf&eacute; &lt;3&nbsp;</p><script>if (a<b) {}</script>")
+    p = doc.select_one("p")
+    assert p.attrs["title"] == "a&b"
+    assert p.text() == "café <3"
+    assert doc.text() == "café <3"

@@ -15,8 +15,8 @@ from html.parser import HTMLParser
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style", "template"))
 
-# An open element that a new start tag closes implicitly, and the
-# elements that stop the search for it.
+# Open elements that a new start tag closes implicitly (the outermost one
+# found, with everything inside it), and the elements that stop the search.
 _AUTO_CLOSE = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -97,17 +97,20 @@ class _Builder(HTMLParser):
         self.stack = [self.root]
 
     def _close_implied(self, tag: str) -> None:
+        """Close the outermost open element the new tag ends, up to its container."""
         rule = _AUTO_CLOSE.get(tag)
         if rule is None:
             return
         closes, stops = rule
+        cut = None
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
-            if t in closes:
-                del self.stack[i:]
-                return
             if t in stops:
-                return
+                break
+            if t in closes:
+                cut = i
+        if cut is not None:
+            del self.stack[cut:]
 
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
