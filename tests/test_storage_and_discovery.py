@@ -122,3 +122,16 @@ def test_competitor_job_replaces_its_own_input(spark, tmp_path):
     # a rerun over its own output adds no product
     again = shops.run_competitor_refresh(spark, folder, folder)
     assert again["catalog"].count() == result["catalog"].count()
+
+
+def test_scan_run_date_default_day_and_missing_day(spark):
+    root = data_dir("sf0.001")
+    day = store.scan_run_date(spark, root, "page_snapshots")
+    newest = store.scan_table(spark, root, "page_snapshots").agg(F.max("captured_at")).first()[0]
+    assert day.select("run_date").distinct().first()[0] == newest.date()
+    try:
+        store.scan_run_date(spark, root, "page_snapshots", dt.date(1999, 1, 1))
+        raised = False
+    except store.EmptyInputError:
+        raised = True
+    assert raised
