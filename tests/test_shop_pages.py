@@ -1,4 +1,7 @@
-"""Reading shop pages: fallback chains, specification pairs, cards (hand-built pages)."""
+"""Reading shop pages: fallback chains, specification pairs, cards.
+
+Every page below is made up for the test.
+"""
 
 from __future__ import annotations
 
