@@ -4,7 +4,9 @@ Page captures are the largest table, and one listing URL may be polled so
 often that it holds a large share of all rows. Every reduction per URL is
 therefore an aggregate with a partial step in each task (the newest
 capture of a URL is a ``max_by``), so a hot URL sends at most one row per
-task across the shuffle, and raw HTML is parsed only after the reduction.
+task across the shuffle. Current pages are parsed only after that
+reduction; the price history parses each distinct successful capture of
+a catalog URL once.
 """
 
 from __future__ import annotations
