@@ -73,3 +73,24 @@ def test_value_changes_match_a_sequential_scan(spark):
             want.append((url, ts, by_url[url], price))
         by_url[url] = price
     assert got == sorted(want, key=repr)
+
+
+def test_value_changes_with_missing_times_and_tie_breakers(spark):
+    t = dt.datetime(2026, 4, 1, 12)
+    rows = [
+        ("k", None, 2, "b"),
+        ("k", None, 1, "a"),
+        ("k", t, 0, "a"),
+        ("k", t, 1, "a"),
+        ("k", t + dt.timedelta(days=3), 0, None),
+        ("k", t + dt.timedelta(days=3), 1, None),
+        ("j", None, 0, "x"),
+    ]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, n int, v string")
+    got = rows_of(value_changes(df, ["key"], "ts", "v", ("n",)).select("key", "ts", "n", "previous_value", "v"))
+    # order for k: (null,1,a) (null,2,b) (t,0,a) (t,1,a) (t+3,0,null) (t+3,1,null)
+    assert got == sorted([
+        ("k", None, 2, "a", "b"),
+        ("k", t, 0, "b", "a"),
+        ("k", t + dt.timedelta(days=3), 0, "a", None),
+    ], key=repr)

@@ -206,7 +206,9 @@ def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=(
     per-day summary (at most one row per key and day).
     Adds ``previous_value``; the first row of a key gives nothing.
     """
-    day = utc_date(ts)
+    # rows without a time form the first bucket (a date before any real one),
+    # so they join and order like the others
+    day = F.coalesce(utc_date(ts), F.lit("0001-01-01").cast("date"))
     rows = df.withColumn("_day", day)
     order = [F.col(ts).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in then_by]]
     w = Window.partitionBy(*keys, "_day").orderBy(*order)
