@@ -65,24 +65,29 @@ class WordEncoder:
         """Words followed by punctuation are encoded as two parts, as the tokenizer splits them there."""
         if len(self.parts) > self.max_words:
             self.parts.clear()
-        pieces = {}
+        cuts = {}
         for word in words:
             found = PUNCTUATED.fullmatch(word)
-            pieces[word] = found.groups() if found and found[1].decode().isalpha() else (word,)
-        new = {p for parts in pieces.values() for p in parts}.difference(self.parts)
+            cuts[word] = found.end(1) if found and found[1].decode().isalpha() else len(word)
+        new = {word[:cut] for word, cut in cuts.items()}
+        new.update(word[cut:] for word, cut in cuts.items() if cut < len(word))
+        new.difference_update(self.parts)
         plain = [p for p in new if p.decode().isalpha()]
-        for at in range(0, len(plain), GROUP):
-            group = plain[at:at + GROUP]
-            ids = np.array(self.tokenizer.encode(b" ".join(group).decode(), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
+        groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
+        lines = [b" ".join(group).decode() for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             if len(ends) == len(group):
+                data = ids.tobytes()
+                self.parts.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
                 new.difference_update(group)
-                self.parts.update(zip(group, (part.tobytes() for part in np.split(ids, ends[:-1]))))
         rest = list(new)
         for part, found in zip(rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)):
             self.parts[part] = self._ids(found.ids)
-        for word, parts in pieces.items():
-            self.known[word] = b"".join(map(self.parts.__getitem__, parts))
+        parts = self.parts
+        for word, cut in cuts.items():
+            self.known[word] = parts[word[:cut]] + parts[word[cut:]] if cut < len(word) else parts[word]
 
 
 @lru_cache(maxsize=1)
