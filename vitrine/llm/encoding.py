@@ -25,10 +25,11 @@ GROUP = 256
 class WordEncoder:
     """Texts to little-endian unsigned 32-bit ids.
 
-    ``max_words`` bounds the memory: a full cache is emptied and filled anew.
+    ``max_words`` bounds the memory: a full cache is emptied and filled anew. Words
+    with their punctuation have a smaller cache, as they are cheap to put together.
     """
 
-    def __init__(self, definition: str, max_words: int = 600_000):
+    def __init__(self, definition: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,7 +51,7 @@ class WordEncoder:
         data = [(t or "").encode().lower() for t in texts]
         whole = [not self.by_word or any(s in d for s in self.special) for d in data]
         split = [[] if w else d.split() for d, w in zip(data, whole)]
-        if len(self.known) > self.max_words:
+        if len(self.known) > self.max_words // 3:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
         get = self.known.__getitem__

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm.encoding import read_definition
+from vitrine.llm.language import identify_languages, train_languages
 from vitrine.llm.packing import pack_sequences
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
+from vitrine.llm.toxicity import score_toxicity, train_toxicity
 from vitrine.session import fresh_dir
 
 
@@ -24,3 +27,23 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 ids along the similarity curve."""
     return pack_sequences(table(spark, root, "documents"), read_definition(), end_id=1)
+
+
+def remainder(column: str, divisor: int) -> Column:
+    """The CRC-32 of a column's text modulo ``divisor``, which splits rows for training and testing; null reads as empty."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", remainder("doc_id", 4) == 2)
+    found = identify_languages(docs, train_languages(docs.where("not held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; a third of the documents is held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", remainder("doc_id", 3) == 1)
+    labels = table(spark, root, "labels").where(remainder("doc_id", 3) != 1)
+    return score_toxicity(docs, train_toxicity(docs, labels)).select("doc_id", "held_out", "score", "predicted")
