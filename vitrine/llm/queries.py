@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.encoding import read_definition
+from vitrine.llm.htmltext import extract_main_text
 from vitrine.llm.language import identify_languages, train_languages
 from vitrine.llm.packing import pack_sequences
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
 from vitrine.llm.toxicity import score_toxicity, train_toxicity
+from vitrine.llm.vectors import link_near_vectors
 from vitrine.session import fresh_dir
 
 
@@ -47,3 +49,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", remainder("doc_id", 3) == 1)
     labels = table(spark, root, "labels").where(remainder("doc_id", 3) != 1)
     return score_toxicity(docs, train_toxicity(docs, labels)).select("doc_id", "held_out", "score", "predicted")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return extract_main_text(table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The near duplicates among all stored embeddings, whatever their labels."""
+    return link_near_vectors(table(spark, root, "embeddings"))
