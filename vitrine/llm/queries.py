@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.decontaminate import mark_contamination
 from vitrine.llm.encoding import read_definition
 from vitrine.llm.htmltext import extract_main_text
 from vitrine.llm.language import identify_languages, train_languages
@@ -59,3 +60,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The near duplicates among all stored embeddings, whatever their labels."""
     return link_near_vectors(table(spark, root, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-word passages of benchmark items in every document."""
+    found = mark_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.drop("x", "y")
