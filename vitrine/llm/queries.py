@@ -10,6 +10,8 @@ from vitrine.llm.encoding import read_definition
 from vitrine.llm.htmltext import extract_main_text
 from vitrine.llm.language import identify_languages, train_languages
 from vitrine.llm.packing import pack_sequences
+from vitrine.llm.setjoin import link_similar_texts
+from vitrine.llm.tokencounts import count_tokens, read_pieces
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
 from vitrine.llm.toxicity import score_toxicity, train_toxicity
 from vitrine.llm.vectors import link_near_vectors
@@ -66,3 +68,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Ten-word passages of benchmark items in every document."""
     found = mark_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.drop("x", "y")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their four-word shingles."""
+    return link_similar_texts(table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The number of unigram tokens in every document."""
+    return count_tokens(table(spark, root, "documents").select("doc_id", "text"), read_pieces()).select("doc_id", "n_tokens")
