@@ -63,20 +63,21 @@ def frequencies(texts: list[str]) -> np.ndarray:
     for row, text in zip(out, texts):
         for slots, inside, _ in gram_slots(pa.array([text])):
             row += np.bincount(slots[inside], minlength=SLOTS)
-    return out / np.maximum(out.sum(1, keepdims=True), 1)
+    out /= np.maximum(out.sum(1, keepdims=True), 1)
+    return out
 
 
 def train_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, passes: int = 12) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss, by dual coordinate descent; the last one is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    weights, alpha = np.zeros(x.shape[1], np.float32), np.zeros(len(x))
-    norms = (x * x).sum(1) + 0.5 / cost
+    weights, alpha = np.zeros(x.shape[1] + 1, np.float32), np.zeros(len(x))
+    norms = np.einsum("ij,ij->i", x, x) + 1 + 0.5 / cost
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(x)):
-            change = max(-alpha[i], (1 - y[i] * (x[i] @ weights) - 0.5 * alpha[i] / cost) / norms[i])
+            change = max(-alpha[i], (1 - y[i] * (x[i] @ weights[:-1] + weights[-1]) - 0.5 * alpha[i] / cost) / norms[i])
             alpha[i] += change
-            weights += np.float32(change * y[i]) * x[i]
+            weights[:-1] += np.float32(change * y[i]) * x[i]
+            weights[-1] += change * y[i]
     return weights
 
 
@@ -86,7 +87,7 @@ class LanguageModel:
     def __init__(self, texts: list[str], languages: list[str]):
         x, languages = frequencies(texts), np.array(languages)
         scale = 1 / np.sqrt(x.mean(0) + 1e-5) if len(x) else np.ones(SLOTS, np.float32)
-        x = (x * scale).astype(np.float32)
+        x *= scale.astype(np.float32)
         families = np.array([family(name) for name in languages])
         self.families = sorted(set(families))
         self.members = {f: sorted(set(languages[families == f])) for f in self.families}
@@ -129,7 +130,7 @@ class LanguageModel:
         return out, score
 
 
-def train_languages(labelled: DataFrame, per_language: int = 1000, max_chars: int = 20_000) -> LanguageModel:
+def train_languages(labelled: DataFrame, per_language: int = 600, max_chars: int = 20_000) -> LanguageModel:
     """Learn from a bounded sample of ``doc_id, text, lang``.
 
     Takes about ``per_language`` texts of every language, none longer than
