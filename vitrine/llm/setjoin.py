@@ -18,14 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import Words, mix, row_slices, stored
 from vitrine.llm.components import component_labels
 from vitrine.session import ship_package
 
-FIRST = 6  # partners that each node is compared with before groups are known; the others follow after
+ROUNDS, PARTNERS = 2, 6  # comparisons of each node before all that is left is compared in full
 SKETCH_WORDS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -189,22 +189,22 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
 
     same = Window.partitionBy("signature")
     shared = stored(docs.select("text").mapInArrow(sign, "signature long, node long")
-                    .withColumns({"pivot": F.min("node").over(same), "last": F.max("node").over(same)})
-                    .where("pivot < last"), "shared-signatures")
+                    .withColumns({"first": F.min("node").over(same), "last": F.max("node").over(same)})
+                    .where("first < last").select("signature", "node").distinct(), "shared-signatures")
+    bounds = ["size", *SKETCH]
 
-    def similar_enough(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` that sizes and sketches do not rule out.
+    def with_bounds(rows: DataFrame, node: str) -> DataFrame:
+        return rows.join(nodes.select(F.col("node").alias(node), *[F.col(c).alias(f"{node}_{c}") for c in bounds]), node)
+
+    def not_ruled_out() -> Column:
+        """Whether sizes and sketches allow nodes ``a`` and ``b`` to be similar.
 
         An element that only one set has flips one bit of the sketch, so sets differ
         in at least as many elements as their sketches do in bits.
         """
-        for side in "ab":
-            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"),
-                                            *[F.col(c).alias(f"{side}_{c}") for c in SKETCH]), side)
         apart = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH)
-        total = F.col("a_size") + F.col("b_size")
-        return (pairs.where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-                .where((100 + percent) * apart <= (100 - percent) * total).select("a", "b"))
+        return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+                & ((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         """The shingles of the given nodes, from one text of each."""
@@ -233,20 +233,35 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
             pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
         return stored(pairs.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long"), "links")
 
-    # first every node with those that it shares most signatures with, among the ends of each signature's list
-    ends = shared.select("node", F.explode(F.array("pivot", "last")).alias("end")).where("node <> end")
-    order = Window.partitionBy("node").orderBy(F.desc("count"), "end")
-    closest = ends.groupBy("node", "end").count().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FIRST)
-    links = verified(similar_enough(closest.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()))
-    groups = component_labels(links)
-    # then what shares a signature but is not connected yet
-    labelled = shared.join(groups, "node", "left").select("signature", "node", "pivot", F.coalesce("component", "node").alias("group"))
-    pivots = groups.select(F.col("node").alias("pivot"), F.col("component").alias("main"))
-    labelled = stored(labelled.join(pivots, "pivot", "left").withColumn("main", F.coalesce("main", "pivot")), "labelled")
-    others = labelled.where("group <> main").select("signature", F.col("node").alias("a"), F.col("group").alias("a_group"))
-    rest = (others.join(labelled.select("signature", F.col("node").alias("b"), F.col("group").alias("b_group")), "signature")
-            .where("a_group <> b_group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = component_labels(links.union(verified(similar_enough(rest))))
+    def unsettled(groups: DataFrame | None) -> DataFrame:
+        """The rows of signatures whose nodes are not all connected yet, with each node's group."""
+        if groups is None:
+            return shared.withColumn("group", F.col("node"))
+        rows = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("group"))
+        return stored(rows.withColumns({"least": F.min("group").over(same), "most": F.max("group").over(same)})
+                      .where("least < most").drop("least", "most"), "unsettled")
+
+    links, groups = None, None
+    for turn in range(ROUNDS):
+        # every node meets two members of each of its signatures' lists, drawn at random, and is compared with
+        # those it meets most often
+        drawn, member = F.xxhash64("signature", "node", F.lit(turn)), F.struct("node", "group")
+        met = (unsettled(groups).withColumn("met", F.array(F.min_by(member, drawn).over(same), F.max_by(member, drawn).over(same)))
+               .select("node", "group", F.explode("met").alias("met")).where("group <> met.group")
+               .groupBy("node", F.col("met.node").alias("other")).count())
+        order = Window.partitionBy("node").orderBy(F.desc("count"), "other")
+        pairs = (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PARTNERS)
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+        found = verified(with_bounds(with_bounds(pairs, "a"), "b").where(not_ruled_out()).select("a", "b"))
+        links = found if links is None else links.union(found)
+        groups = component_labels(links)
+    # whatever still shares a signature without being connected is compared in full
+    left = unsettled(groups).withColumn("main", F.first("group").over(same))
+    left = stored(with_bounds(left.withColumnRenamed("node", "a"), "a"), "left-over")
+    right = left.select("signature", *[F.col(f"a{c}").alias(f"b{c}") for c in ["", *[f"_{c}" for c in bounds]]], F.col("group").alias("b_group"))
+    rest = left.where("group <> main").join(right, (left.signature == right.signature) & (F.col("group") != F.col("b_group")) & not_ruled_out())
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    groups = component_labels(links.union(verified(rest)))
 
     named = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
