@@ -46,7 +46,8 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
 
     Returns the matches (``x, y, item_id, start, length``) and one row per document
     (``x, y, doc_id, n_words``). With a ``slop`` a passage also matches if all its
-    words occur within that many words of their places. Null texts have no words;
+    words occur within that many words of their places, counted from its rarest
+    word. Null texts have no words;
     repeated documents match alike.
     """
     runs = stored(passages(items, length).withColumn("passage", F.xxhash64("words")), "passages")
