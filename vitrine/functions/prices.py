@@ -25,9 +25,9 @@ from vitrine.functions.text import strip_ws
 
 
 def _digit_table() -> tuple[str, str]:
-    """Every decimal digit of the Basic Multilingual Plane and its ASCII value."""
+    """Every decimal digit of any script outside ASCII, and its ASCII value."""
     src, dst = [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, 0x110000):
         ch = chr(cp)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)

@@ -37,7 +37,7 @@ def _latin_fold_table() -> tuple[str, str]:
 FOLD_FROM, FOLD_TO = _latin_fold_table()
 
 # Latin letters that fold to two letters.
-LIGATURES = (("œ", "oe"), ("Œ", "OE"), ("æ", "ae"), ("Æ", "AE"), ("ß", "ss"), ("ẞ", "SS"))
+LIGATURES = (("œ", "oe"), ("Œ", "OE"), ("æ", "ae"), ("Æ", "AE"), ("ǽ", "ae"), ("Ǽ", "AE"), ("ǣ", "ae"), ("Ǣ", "AE"), ("ß", "ss"), ("ẞ", "SS"))
 
 # Unicode white space as Python's str.strip() sees it, written for both
 # Java and RE2 regular expressions.

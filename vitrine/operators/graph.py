@@ -30,7 +30,7 @@ def shared_references(catalog: DataFrame) -> DataFrame:
     )
 
 
-def product_clusters(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
+def product_clusters(catalog: DataFrame) -> DataFrame:
     """Connected components of rows that share a cleaned SKU, labelled by their smallest id.
 
     Labels start as each row's id. Each round moves the smallest label
@@ -42,7 +42,7 @@ def product_clusters(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     pairs = checkpoint(sku_pairs(catalog))
     labels = catalog.select("id", F.col("id").alias("label")).distinct()
-    for _ in range(max_rounds):
+    while True:
         via_ref = (
             pairs.join(labels, "id").groupBy("ref").agg(F.min("label").alias("rl"))
             .join(pairs, "ref").groupBy("id").agg(F.min("rl").alias("cl"))
@@ -57,8 +57,6 @@ def product_clusters(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"SKU clusters did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("cluster_id"), "cluster_size")

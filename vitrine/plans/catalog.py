@@ -331,9 +331,8 @@ APPROX_DISTINCT_REFS_SQL = (
 def labelled_names(catalog: DataFrame) -> DataFrame:
     """Catalog rows usable to learn subcategories.
 
-    ``held_out`` marks the rows (ids divisible by 5) kept aside when the
-    model's accuracy is measured; predictions for new offers learn from
-    every labelled row.
+    ``held_out`` marks the rows (ids divisible by 5) that never train, so that
+    the accuracy of the model can be measured on them.
     """
     return catalog.where(F.col("name").isNotNull() & F.col("subcategory_id").isNotNull()).select(
         "id", "name", "subcategory_id", I.name_text(F.col("name")).alias("text"),
@@ -343,10 +342,10 @@ def labelled_names(catalog: DataFrame) -> DataFrame:
 def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
     """Subcategory predicted for each new supplier offer from its family and description.
 
-    The model learns from every catalog row with a name and a subcategory.
+    The model learns from the catalog rows with a name and a subcategory that are not held out.
     """
     catalog = load_catalog(spark, root)
-    model = I.subcategory_model(labelled_names(catalog))
+    model = I.subcategory_model(labelled_names(catalog).where(~F.col("held_out")))
     new = R.select_new_offers(R.dedupe_offers(load(spark, root, "price_lines"), carry=("description",)), catalog)
     rows = new.select(
         "ref",

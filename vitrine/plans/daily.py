@@ -33,35 +33,39 @@ def _mark(spark: SparkSession, out_root: str, stage: str) -> None:
 
 def run_daily(spark: SparkSession, root: str, out_root: str, run_date: dt.date = DEFAULT_RUN_DATE,
               threshold: float = 35.0) -> dict:
-    """Run (or resume) the three jobs over the tables of ``root`` into ``out_root``."""
+    """Run (or resume) the three jobs of one day over the tables of ``root`` into ``out_root``.
+
+    Each run date has its own stages, so the next day runs anew in the same folder.
+    """
     out = out_root.rstrip("/")
-    competitor = f"{out}/competitor"
-    if not _done(spark, out, "competitor"):
+    day = f"{out}/days/{run_date.isoformat()}"
+    competitor = f"{day}/competitor"
+    if not _done(spark, day, "competitor"):
         shops.run_competitor_refresh(spark, root, competitor)
-        _mark(spark, out, "competitor")
+        _mark(spark, day, "competitor")
     refreshed = store.read_published(spark, competitor, "catalog")
 
-    synced = f"{out}/supplier"
-    if not _done(spark, out, "supplier"):
+    synced = f"{day}/supplier"
+    if not _done(spark, day, "supplier"):
         supplier.run_supplier_sync(spark, refreshed, load(spark, root, "price_lines"), synced)
-        _mark(spark, out, "supplier")
+        _mark(spark, day, "supplier")
     master = store.read_current(spark, synced, "catalog_master")
     exported = store.read_current(spark, synced, "catalog_export")
 
-    if not _done(spark, out, "publish"):
+    if not _done(spark, day, "publish"):
         store.publish_tables({
             "catalog": master,
             "attributes": store.read_published(spark, competitor, "attributes"),
             "attribute_values": store.read_published(spark, competitor, "attribute_values"),
         }, out, "master")
-        _mark(spark, out, "publish")
+        _mark(spark, day, "publish")
 
-    if not _done(spark, out, "margin"):
+    if not _done(spark, day, "margin"):
         report_path = store.replace_table(M.margin_report(exported, threshold), out, "margin_report")
         written = spark.read.parquet(report_path)
         store.archive_snapshot(stamp_run_date(written, run_date).drop("run_date"), out,
                                "margin_report_archive", run_date)
-        _mark(spark, out, "margin")
+        _mark(spark, day, "margin")
     return {
         "report": store.read_current(spark, out, "margin_report"),
         "master": store.read_published(spark, out, "catalog", "master"),

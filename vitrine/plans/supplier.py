@@ -20,7 +20,7 @@ from vitrine.operators import reconcile as R
 from vitrine.operators.pages import value_changes
 from vitrine.operators.shape import append_rows, conform_catalog, drop_priceless_rows
 from vitrine.plans.tables import load
-from vitrine.session import checkpoint
+from vitrine.session import checkpoint, fresh_dir
 from vitrine.sources import tables as store
 
 NEW_OFFER_BUCKETS = ["sent_at", "message_id"]
@@ -309,9 +309,12 @@ MASTER_CTE = (
 
 
 def supplier_sync(spark: SparkSession, root: str) -> DataFrame:
-    """The synced catalog export: upserted products plus new ones, priceless rows dropped."""
+    """The synced catalog export: upserted products plus new ones, priceless rows dropped.
+
+    The master catalog, the export and the run counts are saved in a new folder under the work folder.
+    """
     catalog, lines = _inputs(spark, root)
-    return sync_catalog(catalog, lines)["exported"]
+    return run_supplier_sync(spark, catalog, lines, fresh_dir(spark, "supplier-sync"))["exported"]
 
 
 SUPPLIER_SYNC_SQL = f"WITH {MASTER_CTE} SELECT * FROM master WHERE {_PRICED}"

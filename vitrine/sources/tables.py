@@ -205,19 +205,16 @@ def _current_path(spark: SparkSession, root: str, name: str, group: str = "publi
 
     A table is replaced on its own (``<root>/<name>/v=<n>``) or published
     with others (``<root>/<group>/v=<n>/<name>.parquet``); whichever was
-    committed last is current.
+    committed last is current. A folder that cannot be listed is an error.
     """
     base = root.rstrip("/")
     candidates = []
-    try:
-        for v in _list_versions(spark, f"{base}/{name}"):
-            candidates.append((_marker_time(spark, f"{base}/{name}/v={v}"), v, f"{base}/{name}/v={v}/data"))
-        for v in _list_versions(spark, f"{base}/{group}"):
-            path = f"{base}/{group}/v={v}/{name}.parquet"
-            if _exists(spark, path):
-                candidates.append((_marker_time(spark, f"{base}/{group}/v={v}"), v, path))
-    except Exception:
-        return None
+    for v in _list_versions(spark, f"{base}/{name}"):
+        candidates.append((_marker_time(spark, f"{base}/{name}/v={v}"), v, f"{base}/{name}/v={v}/data"))
+    for v in _list_versions(spark, f"{base}/{group}"):
+        path = f"{base}/{group}/v={v}/{name}.parquet"
+        if _exists(spark, path):
+            candidates.append((_marker_time(spark, f"{base}/{group}/v={v}"), v, path))
     return max(candidates)[2] if candidates else None
 
 
