@@ -8,7 +8,12 @@ from __future__ import annotations
 import base64
 import datetime as dt
 
-from vitrine.operators.mail import clean_cell, read_headers, read_html_body, read_tables
+from vitrine.operators import pricelists as L
+from vitrine.operators.mail import read_headers, read_html_body, read_tables
+
+
+def clean(spark, cells: list) -> list:
+    return L.clean_cells(spark.createDataFrame([(cells,)], "cells array<string>")).first()["cells"]
 
 
 def message(headers: str, body: str) -> bytes:
@@ -51,7 +56,7 @@ def test_first_html_part_with_its_charset():
     assert read_html_body(unknown) == "<b>ok</b>"
 
 
-def test_tables_headers_spans_padding_hidden_and_missing_tokens():
+def test_tables_headers_spans_padding_hidden_and_missing_tokens(spark):
     html = (
         "<table><thead><tr><th>Réf</th><th>Prix</th><th>Stock</th></tr></thead>"
         "<tr><td rowspan=2>A1</td><td colspan=2>10 DT</td></tr>"
@@ -61,9 +66,9 @@ def test_tables_headers_spans_padding_hidden_and_missing_tokens():
         "</table>")
     rows = read_tables(html)
     assert [r["row_no"] for r in rows] == [0, 1, 2]
-    assert rows[0]["cells"] == ["A1", "10DT", "10DT"]
-    assert rows[1]["cells"] == ["A1", None, None]
-    assert rows[2]["cells"] == ["B&2", "1244,500", "Enstock"]
+    assert clean(spark, rows[0]["cells"]) == ["A1", "10DT", "10DT"]
+    assert clean(spark, rows[1]["cells"]) == ["A1", None, None]
+    assert clean(spark, rows[2]["cells"]) == ["B&2", "1244,500", "Enstock"]
 
 
 def test_leading_th_rows_nested_tables_and_numbering():
@@ -80,9 +85,16 @@ def test_leading_th_rows_nested_tables_and_numbering():
     ]
 
 
-def test_clean_cell_normal_form_and_separators():
-    assert clean_cell("En stock") == "Enstock"
-    assert clean_cell("ＡＢ１") == "AB1"
-    assert clean_cell(" 1 244,500 DT ") == "1244,500DT"
-    assert clean_cell(clean_cell(" a\tb ")) == clean_cell(" a\tb ")
-    assert clean_cell(None) is None
+def test_spans_are_repeated_in_full_and_hidden_parents_hide_their_tables():
+    html = ("<div style='display:none'><table><tr><td>unseen</td></tr></table></div>"
+            "<table><tr><td colspan=1500>wide</td></tr></table>")
+    rows = read_tables(html)
+    assert [(r["table_no"], set(r["cells"]), len(r["cells"])) for r in rows] == [(1, {"wide"}, 1500)]
+
+
+def test_cells_in_normal_form_without_separators(spark):
+    html = "<table><tr><td>En stock</td><td>ＡＢ１</td><td>1\u00a0244,500\u202fDT</td><td>NaN</td></tr></table>"
+    once = clean(spark, read_tables(html)[0]["cells"])
+    assert once == ["Enstock", "AB1", "1244,500DT", None]
+    assert clean(spark, once) == once
+    assert clean(spark, [" a\tb \n", ""]) == ["a\tb", ""]

@@ -82,7 +82,7 @@ def test_ids_are_dense_ordered_and_independent_of_partitioning(spark):
         assert dict(rows_of(got.select("ref", "id"))) == want
 
 
-def test_family_match_paths_agree(spark):
+def test_families_match_names_that_contain_them(spark):
     cat = catalog(spark, [
         (1, "PC Portable Arkada", 1, None, None, None, None),
         (2, "Onduleur 1500VA (pc)", 2, None, None, None, None),
@@ -92,8 +92,11 @@ def test_family_match_paths_agree(spark):
     ])
     fams = spark.createDataFrame([("pc",), ("(PC)",), ("a",), ("écran",), ("zz",), ("ordinateur portable",)],
                                  "family string")
-    small = rows_of(R.match_family_to_names(fams, cat))
-    # with no room for a broadcast the match runs as an equi-join on leading characters
-    large = rows_of(R.match_family_to_names(fams, cat, broadcast_limit=0))
-    assert small == large
+    rows = [(f["family"], c["id"], c["subcategory_id"]) for f in fams.collect() for c in cat.collect()
+            if c["name"] and f["family"].lower() in c["name"].lower()]
+    many = fams.union(spark.range(300).selectExpr("concat('unknown ', id)"))
+    assert rows_of(R.match_family_to_names(fams, cat)) == rows_of(R.match_family_to_names(many, cat))
+    small = [tuple(r) for r in R.match_family_to_names(fams, cat).collect()]
+    assert sorted(small) == sorted(rows)
+    assert R.match_family_to_names(fams.limit(0), cat).isEmpty()
     assert ("pc", 5, 5) in small and ("(PC)", 2, 2) in small and ("a", 4, 4) in small

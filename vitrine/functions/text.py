@@ -52,7 +52,8 @@ def fold_latin(c) -> Column:
     out = F.translate(as_col(c), FOLD_FROM, FOLD_TO)
     for src, dst in LIGATURES:
         out = F.replace(out, F.lit(src), F.lit(dst))
-    return out
+    # accents written as marks of their own, after their letter
+    return F.regexp_replace(out, r"([A-Za-z])\p{M}+", "$1")
 
 
 def strip_ws(c) -> Column:

@@ -17,12 +17,12 @@ from vitrine import schemas
 from vitrine.operators import ids
 from vitrine.operators.pages import SHOP_COLUMNS, is_http, shop_urls
 from vitrine.operators.rowmap import map_rows
-from vitrine.operators.shops import PROFILES, read_listing
+from vitrine.operators.shops import PROFILES, card_price, read_listing, shop_ref
 
 CARD = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("url", T.StringType()),
-    T.StructField("price", T.StringType()),
+    T.StructField("prices", T.ArrayType(T.StringType())),
     T.StructField("ref", T.StringType()),
 ])
 
@@ -77,7 +77,7 @@ def expand_page_urls(routed: DataFrame) -> DataFrame:
 
 
 def _read_cards(row: dict) -> list[dict]:
-    cards = read_listing(row["shop"], row["status"], row["html"]) if row["captured"] else []
+    cards = read_listing(row["shop"], row["html"]) if row["status"] == 200 else []
     return [{"seed_id": row["seed_id"], "shop": row["shop"], "page_no": row["page_no"],
              "page_url": row["page_url"], "captured": row["captured"], "cards": cards}]
 
@@ -93,8 +93,12 @@ def listing_pages(pages: DataFrame, current: DataFrame) -> DataFrame:
     caps = caps.join(pages.select("page_url").distinct(), "page_url", "left_semi")
     joined = pages.join(caps, "page_url", "left").withColumn(
         "captured", F.coalesce(F.col("captured"), F.lit(False)))
-    return map_rows(joined, _read_cards,
-                    ["seed_id", "shop", "page_no", "page_url", "captured", "status", "html"], LISTING_PAGE)
+    found = map_rows(joined, _read_cards,
+                     ["seed_id", "shop", "page_no", "page_url", "captured", "status", "html"], LISTING_PAGE)
+    shop = F.col("shop")
+    return found.withColumn("cards", F.transform("cards", lambda c: F.struct(
+        c["name"].alias("name"), c["url"].alias("url"), card_price(shop, c["prices"]).alias("price"),
+        shop_ref(shop, c["ref"]).alias("ref"))))
 
 
 def cut_pagination(parsed: DataFrame) -> DataFrame:

@@ -210,17 +210,3 @@ def select(scope: Node, selector: str) -> list[Node]:
     """
     parts = _compile(selector)
     return [n for n in scope.elements() if _matches(n, parts)]
-
-
-def following(node: Node):
-    """Elements after ``node`` in document order (its own descendants first)."""
-    yield from node.elements()
-    cur = node
-    while cur.parent is not None:
-        parent = cur.parent
-        idx = next(i for i, c in enumerate(parent.children) if c is cur)
-        for sib in parent.children[idx + 1:]:
-            if isinstance(sib, Node):
-                yield sib
-                yield from sib.elements()
-        cur = parent

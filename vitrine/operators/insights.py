@@ -8,38 +8,16 @@ from pyspark.sql import functions as F
 from vitrine.functions import reference_key
 from vitrine.sources.tables import utc_date
 
-# Months whose estimate stays below this are recounted exactly.
-EXACT_BELOW = 2_000
 
-
-def approx_distinct_refs(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def monthly_refs(lines: DataFrame) -> DataFrame:
     """Per UTC month of ``sent_at``: line count and distinct cleaned SKUs.
 
-    Distinct SKUs come from a HyperLogLog++ sketch (relative error about
-    ``rsd``), one partial sketch per task. Months whose estimate is below
-    ``exact_below`` are recounted exactly from distinct (month, SKU)
-    pairs, so small counts are exact; the month list is bounded by the
-    calendar and small enough to broadcast.
+    Lines are first counted per month and SKU, partially in every task, so a
+    SKU that fills a third of the lines crosses the shuffle once per task.
     """
-    rows = lines.select(
-        F.trunc(utc_date("sent_at"), "month").alias("month"),
-        reference_key(F.col("ref")).alias("ref"),
-    )
-    approx = rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("ref", rsd).alias("_approx"),
-    )
-    small = approx.where(F.col("_approx") < exact_below).select("month")
-    exact = (
-        rows.where(F.col("ref").isNotNull())
-        .join(F.broadcast(small), rows["month"].eqNullSafe(small["month"]), "left_semi")
-        .distinct()
-        .groupBy("month").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, approx["month"].eqNullSafe(exact["month"]), "left").select(
-        approx["month"], "lines",
-        F.coalesce(F.col("_exact"), F.col("_approx"), F.lit(0)).cast("bigint").alias("distinct_refs"),
-    )
+    month = F.trunc(utc_date("sent_at"), "month").alias("month")
+    refs = lines.groupBy(month, reference_key(F.col("ref")).alias("ref")).agg(F.count(F.lit(1)).alias("lines"))
+    return refs.groupBy("month").agg(F.sum("lines").alias("lines"), F.count("ref").alias("distinct_refs"))
 
 
 def name_text(c) -> F.Column:

@@ -114,13 +114,9 @@ def _nearest(node: Node, tags: set) -> Node | None:
     return anc
 
 
-# Largest spans a browser honours: colspan 1000, rowspan 65534.
-SPAN_LIMITS = {"colspan": 1000, "rowspan": 65534}
-
-
 def _span(node: Node, name: str) -> int:
     try:
-        return min(max(int(node.attrs.get(name) or 1), 1), SPAN_LIMITS[name])
+        return max(int(node.attrs.get(name) or 1), 1)
     except ValueError:
         return 1
 
@@ -130,14 +126,6 @@ def _cell_text(cell: Node) -> str:
     return _SPACE_RUNS.sub(" ", text.strip())
 
 
-def clean_cell(text: str | None) -> str | None:
-    """Compatibility normal form, every Unicode separator deleted, ends stripped."""
-    if text is None:
-        return None
-    text = unicodedata.normalize("NFKC", text)
-    return "".join(c for c in text if not unicodedata.category(c).startswith("Z")).strip()
-
-
 def _expand(rows: list[list[Node]]) -> list[list[str]]:
     """Cell texts of rows with row and column spans repeated over their positions."""
     out = []
@@ -180,21 +168,22 @@ def _expand(rows: list[list[Node]]) -> list[list[str]]:
     return out
 
 
-def read_tables(html: str | None, clean: bool = True) -> list[dict]:
+def read_tables(html: str | None) -> list[dict]:
     """Data rows of every table: ``table_no``, ``row_no`` and text ``cells``.
 
     A row belongs to its nearest table. Rows in ``thead`` and, without a
     ``thead``, leading rows made only of ``th`` cells are headers. Spanned
     cells repeat, short rows are padded with nulls to the table's width,
-    elements styled ``display:none`` are skipped, and missing-value tokens
-    become null. With ``clean`` each cell also gets ``clean_cell``.
+    elements styled ``display:none`` are skipped with all they hold, and
+    missing-value tokens become null. Other texts are in Unicode's
+    compatibility normal form.
     """
     if not html:
         return []
     doc = parse(html)
     out = []
     for table_no, table in enumerate(doc.select("table")):
-        if _hidden(table):
+        if any(map(_hidden, (table, *_ancestors_within(table)))):
             continue
         heads, body, foot = [], [], []
         for tr in table.elements():
@@ -217,15 +206,13 @@ def read_tables(html: str | None, clean: bool = True) -> list[dict]:
             continue
         width = max(len(r) for r in head_rows + data_rows)
         for row_no, texts in enumerate(data_rows):
-            cells = [None if t in MISSING_TOKENS else t for t in texts]
+            cells = [None if t in MISSING_TOKENS else unicodedata.normalize("NFKC", t) for t in texts]
             cells += [None] * (width - len(cells))
-            if clean:
-                cells = [clean_cell(c) for c in cells]
             out.append({"table_no": table_no, "row_no": row_no, "cells": cells})
     return out
 
 
-def _ancestors_within(node: Node, top: Node):
+def _ancestors_within(node: Node, top: Node | None = None):
     anc = node.parent
     while anc is not None and anc is not top:
         yield anc

@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 
 from vitrine.operators.rowmap import map_rows
 from vitrine.session import checkpoint
-from vitrine.operators.shops import read_price, read_product
+from vitrine.operators.shops import (
+    OUT_OF_STOCK,
+    kept_specs,
+    page_price,
+    page_stock,
+    read_prices,
+    read_product,
+    shop_ref,
+)
 from vitrine.sources.tables import utc_date
 
 SHOP_COLUMNS = {"a": "url_a", "b": "url_b"}
@@ -37,6 +45,16 @@ DETAILS = T.StructType([
     T.StructField("store_stock", T.StringType()),
 ])
 
+# What a page holds, before one candidate of each field is chosen.
+CANDIDATES = T.StructType(DETAILS.fields[:4] + [
+    T.StructField("prices", T.ArrayType(T.StringType())),
+    T.StructField("old_price", T.StringType()),
+    T.StructField("stock", T.StringType()),
+    T.StructField("ref", T.StringType()),
+    T.StructField("pairs", T.ArrayType(SPEC_PAIR)),
+    T.StructField("store_stock", T.StringType()),
+])
+
 # Host of a URL: after the scheme, before any path, query, fragment or port.
 HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -125,11 +143,10 @@ def crawl_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _read_details(row: dict) -> list[dict]:
-    d = read_product(row["shop"], row["status"], row["html"])
-    d["specs"] = [{"key": k, "value": v} for k, v in d["specs"]]
-    d.update(shop=row["shop"], url=row["url"], captured_at=row["captured_at"])
-    return [d]
+def _read_candidates(row: dict) -> list[dict]:
+    fetched = row["status"] == 200
+    found = read_product(row["shop"], row["html"]) if fetched else {"prices": [], "pairs": []}
+    return [{"shop": row["shop"], "url": row["url"], "captured_at": row["captured_at"], "fetch_ok": fetched, **found}]
 
 
 def read_product_pages(targets: DataFrame, current: DataFrame) -> DataFrame:
@@ -144,8 +161,19 @@ def read_product_pages(targets: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Parse captured product pages given as (shop, url, captured_at, status, html) rows."""
-    return map_rows(pages, _read_details, ["shop", "url", "captured_at", "status", "html"], DETAILS)
+    """Parse captured product pages given as (shop, url, captured_at, status, html) rows.
+
+    A failed capture (status other than 200) reads as out of stock with no
+    price, SKU or specification.
+    """
+    found = map_rows(pages, _read_candidates, ["shop", "url", "captured_at", "status", "html"], CANDIDATES)
+    shop, price = F.col("shop"), page_price(F.col("shop"), F.col("prices"))
+    stock = page_stock(shop, F.col("pairs"), F.col("stock"))
+    return found.select(
+        "shop", "url", "captured_at", "fetch_ok", price.alias("price"),
+        F.coalesce(F.nullif("old_price", F.lit("")), price).alias("list_price"),
+        F.when(F.col("fetch_ok"), stock).otherwise(F.lit(OUT_OF_STOCK)).alias("stock"),
+        shop_ref(shop, F.col("ref")).alias("ref"), kept_specs(F.col("pairs")).alias("specs"), "store_stock")
 
 
 def catalog_details(catalog: DataFrame, snapshots: DataFrame, shop: str) -> DataFrame:
@@ -183,17 +211,12 @@ def refresh_shop_prices(catalog: DataFrame, details: DataFrame) -> DataFrame:
     return out
 
 
-def _read_price(row: dict) -> list[dict]:
+def _read_prices(row: dict) -> list[dict]:
     return [{"shop": row["shop"], "url": row["url"], "captured_at": row["captured_at"],
-             "price": read_price(row["shop"], row["html"])}]
+             "prices": read_prices(row["shop"], row["html"])}]
 
 
-PRICE_CAPTURE = T.StructType([
-    T.StructField("shop", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("captured_at", T.TimestampType()),
-    T.StructField("price", T.StringType()),
-])
+PRICE_CANDIDATES = T.StructType(DETAILS.fields[:3] + [T.StructField("prices", T.ArrayType(T.StringType()))])
 
 
 def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=()) -> DataFrame:
@@ -241,7 +264,8 @@ def captured_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     targets = shop_urls(catalog).select("shop", "url").distinct()
     ok = snapshots.where(F.col("status") == 200).select("url", "captured_at", "html")
     pages = ok.join(targets, "url").dropDuplicates(["shop", "url", "captured_at"])
-    return checkpoint(map_rows(pages, _read_price, ["shop", "url", "captured_at", "html"], PRICE_CAPTURE))
+    found = map_rows(pages, _read_prices, ["shop", "url", "captured_at", "html"], PRICE_CANDIDATES)
+    return checkpoint(found.select("shop", "url", "captured_at", page_price(F.col("shop"), F.col("prices")).alias("price")))
 
 
 def price_change_events(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:

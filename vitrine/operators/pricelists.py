@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions import header_key, normalize_stock, supplier_price
-from vitrine.operators.mail import clean_cell, read_headers, read_html_body, read_tables
+from vitrine.functions import header_key, normalize_stock, strip_ws, supplier_price
+from vitrine.operators.mail import read_headers, read_html_body, read_tables
 from vitrine.operators.rowmap import map_rows
 
 # Supplier mail searches: sender and subject terms, matched as
@@ -125,16 +125,9 @@ def extract_html_body(messages: DataFrame) -> DataFrame:
     return map_rows(distinct_messages(messages), _body, ["message_id", "sent_at", "raw"], BODY)
 
 
-def _tables(clean: bool):
-    def run(row: dict) -> list[dict]:
-        html = read_html_body(row["raw"])
-        out = []
-        for t in read_tables(html, clean=clean):
-            t.update(message_id=row["message_id"], sent_at=row["sent_at"])
-            out.append(t)
-        return out
-
-    return run
+def _tables(row: dict) -> list[dict]:
+    about = {"message_id": row["message_id"], "sent_at": row["sent_at"]}
+    return [about | table_row for table_row in read_tables(read_html_body(row["raw"]))]
 
 
 def extract_html_tables(messages: DataFrame, clean: bool = True) -> DataFrame:
@@ -142,19 +135,18 @@ def extract_html_tables(messages: DataFrame, clean: bool = True) -> DataFrame:
 
     Copies of a message are dropped first, and the body never leaves the
     Python worker: one pass reads the message and emits only table rows.
+    With ``clean`` the cells also get ``clean_cells``.
     """
-    return map_rows(distinct_messages(messages), _tables(clean), ["message_id", "sent_at", "raw"], TABLE_ROW)
-
-
-def _clean_cells(row: dict) -> list[dict]:
-    row["cells"] = [clean_cell(c) for c in row["cells"]] if row["cells"] is not None else None
-    return [row]
+    rows = map_rows(distinct_messages(messages), _tables, ["message_id", "sent_at", "raw"], TABLE_ROW)
+    return clean_cells(rows) if clean else rows
 
 
 def clean_cells(rows: DataFrame) -> DataFrame:
-    """NFKC, every Unicode separator removed, ends stripped, for each non-null cell."""
-    schema = T.StructType([rows.schema[c] for c in rows.columns])
-    return map_rows(rows, _clean_cells, rows.columns, schema)
+    """Every Unicode separator removed and the ends stripped, for each non-null cell.
+
+    The table reader has already put the cells in compatibility normal form.
+    """
+    return rows.withColumn("cells", F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, r"\p{Z}", ""))))
 
 
 def drop_header_row(rows: DataFrame, words=HEADER_WORDS) -> DataFrame:

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from vitrine import schemas
 from vitrine.functions import clean_reference, is_blank, normalize_stock, reference_key
 
-# Above this many distinct families the substring match switches from a
-# broadcast nested-loop join to an equi-join on family prefixes.
-FAMILY_BROADCAST_LIMIT = 256
 UNKNOWN_SUBCATEGORY = -1
 # Length of the family prefix that keys the substring join of many families.
 FAMILY_KEY_CHARS = 6
@@ -162,37 +159,32 @@ def _families(new_offers: DataFrame) -> DataFrame:
     )
 
 
-def match_family_to_names(families: DataFrame, catalog: DataFrame,
-                          broadcast_limit: int = FAMILY_BROADCAST_LIMIT) -> DataFrame:
-    """Pairs (family, product) where the lower-cased name contains the family.
+def _with_families(names: DataFrame, families: DataFrame) -> DataFrame:
+    """Rows of ``names`` joined to every family that their lower-cased ``name`` contains.
 
-    The match is a literal substring test. With few distinct families they
-    are broadcast to a nested-loop join; above ``broadcast_limit`` every
-    family is keyed by its first ``FAMILY_KEY_CHARS`` characters (all of
-    it when shorter) and joined to the same-length substrings of the names,
-    so the join stays an equi-join and a short family matches exactly.
+    The match is a literal substring test. Every family is keyed by its first
+    ``FAMILY_KEY_CHARS`` characters (all of it when shorter) and joined to the
+    substrings of that length in the names, so the join is an equi-join.
     """
-    fam = families.select("family").where(F.col("family").isNotNull()).distinct() \
-        .withColumn("_lf", F.lower(F.col("family")))
-    names = catalog.where(F.col("name").isNotNull()).select(
-        "id", "subcategory_id", F.lower(F.col("name")).alias("_ln"))
-    n_fam = fam.limit(broadcast_limit + 1).count()
-    if n_fam <= broadcast_limit:
-        pairs = names.join(F.broadcast(fam), F.col("_ln").contains(F.col("_lf")), "inner")
-    else:
-        fam_k = fam.withColumn("_g", F.substring(F.col("_lf"), 1, FAMILY_KEY_CHARS)).where(F.length("_g") > 0)
-        lengths = [r["l"] for r in fam_k.select(F.length("_g").alias("l")).distinct().collect()]
-        grams = None
-        for g in lengths:
-            part = names.select(
-                "id", "subcategory_id", "_ln",
-                F.explode(F.expr(f"transform(sequence(1, greatest(length(_ln) - {g} + 1, 1)), "
-                                 f"p -> substring(_ln, p, {g}))")).alias("_g"),
-            )
-            grams = part if grams is None else grams.unionByName(part)
-        grams = grams.where(F.length("_g") > 0).distinct()
-        pairs = grams.join(fam_k, "_g").where(F.col("_ln").contains(F.col("_lf"))).drop("_g")
-    return pairs.select("family", "id", "subcategory_id").distinct()
+    fam = families.select("family", F.lower("family").alias("_lf")).distinct().withColumn(
+        "_g", F.substring("_lf", 1, FAMILY_KEY_CHARS)).where(F.length("_g") > 0)
+    # at most FAMILY_KEY_CHARS different lengths
+    lengths = [r["l"] for r in fam.select(F.length("_g").alias("l")).distinct().collect()]
+    name = F.lower("name")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+
+    def grams(length: int):
+        return F.transform(starts, lambda start: F.substring(name, start, F.lit(length)))
+
+    keyed = names.where(F.col("name").isNotNull()).withColumn(
+        "_g", F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *map(grams, lengths)))))
+    return keyed.join(fam, "_g").where(F.lower("name").contains(F.col("_lf"))).drop("_g", "_lf")
+
+
+def match_family_to_names(families: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs (family, product) where the lower-cased name contains the family."""
+    return _with_families(catalog.select("id", "subcategory_id", "name"), families).select(
+        "family", "id", "subcategory_id").distinct()
 
 
 def infer_category(new_offers: DataFrame, catalog: DataFrame,
@@ -203,8 +195,11 @@ def infer_category(new_offers: DataFrame, catalog: DataFrame,
     one); no match, only null subcategories, or a blank family give ``default``.
     """
     all_fams = new_offers.select("family").distinct()
-    pairs = match_family_to_names(_families(new_offers), catalog).where(F.col("subcategory_id").isNotNull())
-    votes = pairs.groupBy("family", "subcategory_id").agg(F.count(F.lit(1)).alias("_n"))
+    # products that share name and subcategory are matched once, with their number
+    names = (catalog.where(F.col("subcategory_id").isNotNull()).select("id", "name", "subcategory_id").distinct()
+             .groupBy("name", "subcategory_id").agg(F.count(F.lit(1)).alias("_products")))
+    votes = _with_families(names, _families(new_offers)).groupBy("family", "subcategory_id").agg(
+        F.sum("_products").alias("_n"))
     best = votes.groupBy("family").agg(
         F.max(F.struct(F.col("_n"), (-F.col("subcategory_id")).alias("_neg"))).alias("_b")
     ).select("family", (-F.col("_b._neg")).alias("_sub"))

@@ -1,20 +1,35 @@
-"""Shop profiles: where each shop's pages keep price, stock, SKU and specifications.
+"""Shop pages: where each shop prints price, stock, SKU and specifications, and which value counts.
 
-A profile is configuration (selectors and defaults); the readers below run
-inside Spark tasks on one parsed page at a time and return plain values.
-The fallback chains differ between shops and matter: shop A moves on when
-a value is *empty*, shop B's page price only when an element is *absent*.
+The readers run inside Spark tasks, one page at a time, and only gather what a
+page holds: every candidate of a field in order, null where its element is
+absent. Spark expressions then choose among the candidates, so a rule such as
+"the first that is not empty" is stated once for all pages.
 """
 
 from __future__ import annotations
 
-from vitrine.operators.htmldom import Node, following, parse
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vitrine.functions import strip_brackets
+from vitrine.operators.htmldom import Node, parse
 
 OUT_OF_STOCK = "rupture de stock"
 UNSPECIFIED = "non spécifiée"
 STOCK_KEY_NEEDLE = "disponibilité"
 STORE_STOCK_KEY = "Disponibilité magasin"
 
+
+class Place(NamedTuple):
+    """Where a value stands: an attribute of the first match, or its text (that of ``inner`` if there is one)."""
+
+    selector: str
+    attribute: str | None = None
+    inner: str | None = None
+
+
 # Selectors of each shop's pages, as the shops print them.
 PROFILES = {
     "a": {
@@ -22,185 +37,142 @@ PROFILES = {
         "max_pages": 200,
         "page_param": "?p=",
         "first_page_bare": True,
+        "prices": (
+            Place('meta[itemprop="price"]', "content"),
+            Place('span[id^="product-price-"]', "data-price-amount"),
+            Place('span[id^="product-price-"]', inner="span.price"),
+            Place(".price-box.price-final_price .special-price .price"),
+        ),
+        "old_price": Place(".price-box.price-final_price .old-price .price"),
+        "ref": Place("div.skuDesktop"),
+        "specs_table": "table#product-attribute-specs-table",
         "card": "li.item.product.product-item",
-        "card_name": "h2.product.name.product-item-name",
+        "card_name": Place("h2.product.name.product-item-name"),
         "card_links": ("a.product.photo.product-item-photo",),
-        "ref": "div.skuDesktop",
-        "strip_ref_brackets": True,
-        "price_meta": 'meta[itemprop="price"]',
-        "price_span": 'span[id^="product-price-"]',
-        "price_inner": "span.price",
-        "price_special": ".price-box.price-final_price .special-price .price",
-        "old_price": ".price-box.price-final_price .old-price .price",
-        "card_price_fallbacks": (".special-price .price", ".price"),
-        "specs_table": "table#product-attribute-specs-table",
+        "card_prices": (
+            Place('meta[itemprop="price"]', "content"), Place(".special-price .price"), Place(".price"),
+        ),
     },
     "b": {
         "host": "shop-b.example.com",
         "max_pages": 49,
         "page_param": "?page=",
         "first_page_bare": False,
+        "prices": (
+            Place('span[itemprop="price"]', "content"),
+            Place('span[itemprop="price"]'),
+            Place(".product-price-and-shipping .price"),
+        ),
+        "ref": Place("span.product-reference"),
+        "stock": Place("#stock_availability span"),
+        "store_stock": Place("#stock_availability"),
+        "specs_terms": "section.product-features dl.data-sheet dt.name",
         "card": "article.product-miniature",
-        "card_name": "h2.h3.product-title",
+        "card_name": Place("h2.h3.product-title"),
         "card_links": ("a.product-thumbnail", "a.product-title"),
-        "ref": "span.product-reference",
-        "strip_ref_brackets": False,
-        "price_span": 'span[itemprop="price"]',
-        "price_fallback": ".product-price-and-shipping .price",
-        "stock": "#stock_availability span",
-        "stock_block": "#stock_availability",
-        "specs_terms": "section.product-features dl.data-sheet dt.name",
+        "card_prices": (
+            Place('span[itemprop="price"]', "content"),
+            Place('span[itemprop="price"]'),
+            Place(".product-price-and-shipping .price"),
+        ),
     },
 }
 
 
-def _text(node: Node | None) -> str | None:
-    return node.text() if node is not None else None
-
+# ------------------------------------------------------ readers, per page
 
-def _ref(scope: Node, profile: dict) -> str | None:
-    el = scope.select_one(profile["ref"])
-    if el is None:
+def _value(scope: Node, place: Place | None) -> str | None:
+    found = scope.select_one(place.selector) if place else None
+    if found is None:
         return None
-    text = el.text()
-    if profile["strip_ref_brackets"]:
-        text = text.replace("[", "").replace("]", "")
-    return text
-
-
-def _price_a(doc: Node, p: dict) -> str | None:
-    """Shop A page price: each step is tried while the value is still empty."""
-    price = None
-    meta = doc.select_one(p["price_meta"])
-    if meta is not None and "content" in meta.attrs:
-        price = meta.attrs["content"]
-    if not price:
-        span = doc.select_one(p["price_span"])
-        if span is not None:
-            price = span.attrs.get("data-price-amount")
-            if not price:
-                inner = span.select_one(p["price_inner"])
-                price = (inner or span).text()
-    if not price:
-        price = _text(doc.select_one(p["price_special"]))
-    return price
-
-
-def _price_b(scope: Node, p: dict) -> str | None:
-    """Shop B price: the itemprop span's content or text; the fallback only if it is absent."""
-    span = scope.select_one(p["price_span"])
-    if span is not None:
-        return span.attrs.get("content") or span.text()
-    return _text(scope.select_one(p["price_fallback"]))
-
-
-def spec_rows_a(doc: Node, p: dict) -> list[tuple[str, str]]:
-    """Shop A (key, value) rows of the first specification table, blanks kept.
-
-    Rows lacking a ``th`` or a ``td`` are skipped; texts are joined whole and
-    stripped at the ends.
-    """
-    table = doc.select_one(p["specs_table"])
-    if table is None:
-        return []
-    out = []
-    for row in table.select("tbody tr"):
-        th = row.select_one("th")
-        td = row.select_one("td")
-        if th is None or td is None:
-            continue
-        out.append((th.full_text(), td.full_text()))
-    return out
-
-
-def first_matching_spec(rows: list[tuple[str, str]]) -> str:
-    """The first spec value whose lower-cased key names availability, else the default."""
-    for key, value in rows:
-        if STOCK_KEY_NEEDLE in key.lower():
-            return value or UNSPECIFIED
-    return UNSPECIFIED
-
-
-def spec_pairs_b(doc: Node, p: dict) -> list[tuple[str, str]]:
-    """Shop B pairs: each term with the next ``dd.value`` after it in the document."""
-    out = []
-    for dt in doc.select(p["specs_terms"]):
-        key = dt.text()
-        dd = next((n for n in following(dt) if n.tag == "dd" and "value" in n.classes), None)
-        value = dd.text() if dd is not None else None
-        if not value:
-            continue
-        out.append((key, value))
-    return out
-
-
-def read_product(shop: str, status, html) -> dict:
-    """Every field of one captured product page of ``shop``.
-
-    A failed capture (status other than 200) reads as out of stock with
-    no price, SKU or specification. ``specs`` are the kept pairs;
-    ``store_stock`` is shop B's stock block text (null when absent).
-    """
-    p = PROFILES[shop]
-    if status != 200:
-        return {"fetch_ok": False, "price": None, "list_price": None, "stock": OUT_OF_STOCK,
-                "ref": None, "specs": [], "store_stock": None}
-    doc = parse(html)
-    if shop == "a":
-        price = _price_a(doc, p)
-        list_price = _text(doc.select_one(p["old_price"])) or price
-        rows = spec_rows_a(doc, p)
-        stock = first_matching_spec(rows)
-        specs = [(k, v) for k, v in rows if v]
-        store_stock = None
-    else:
-        price = _price_b(doc, p)
-        list_price = price
-        stock_el = doc.select_one(p["stock"])
-        stock = stock_el.text() if stock_el is not None else UNSPECIFIED
-        specs = spec_pairs_b(doc, p)
-        block = doc.select_one(p["stock_block"])
-        store_stock = block.text() if block is not None else None
-    return {"fetch_ok": True, "price": price, "list_price": list_price, "stock": stock,
-            "ref": _ref(doc, p), "specs": specs, "store_stock": store_stock}
-
-
-def read_price(shop: str, html) -> str | None:
-    """Only the displayed price of a successfully captured product page."""
-    p = PROFILES[shop]
-    doc = parse(html)
-    return _price_a(doc, p) if shop == "a" else _price_b(doc, p)
+    if place.attribute:
+        return found.attrs.get(place.attribute)
+    inner = found.select_one(place.inner) if place.inner else None
+    return (inner or found).text()
 
 
-def _card_price_a(card: Node, p: dict) -> str | None:
-    meta = card.select_one(p["price_meta"])
-    if meta is not None and "content" in meta.attrs:
-        return meta.attrs["content"]
-    for sel in p["card_price_fallbacks"]:
-        el = card.select_one(sel)
-        if el is not None:
-            return el.text()
-    return None
+def _table_pairs(doc: Node, selector: str) -> list[dict]:
+    """The first ``th`` and ``td`` of every body row of the first such table, where both exist."""
+    rows = [row for table in doc.select(selector)[:1] for row in table.select("tbody tr")]
+    cells = [(row.select_one("th"), row.select_one("td")) for row in rows]
+    return [{"key": th.full_text(), "value": td.full_text()} for th, td in cells if th and td]
 
 
-def read_listing(shop: str, status, html) -> list[dict]:
-    """Product cards of one listing page in page order (empty when the capture failed)."""
-    if status != 200:
-        return []
-    p = PROFILES[shop]
+def _term_pairs(doc: Node, selector: str) -> list[dict]:
+    """Every term with the next ``dd.value`` after it, found in one pass from the end of the page."""
+    terms = set(map(id, doc.select(selector)))
+    pairs, value = [], None
+    for node in reversed(doc.elements()):
+        if node.tag == "dd" and "value" in node.classes:
+            value = node.text()
+        elif id(node) in terms:
+            pairs.append({"key": node.text(), "value": value})
+    return pairs[::-1]
+
+
+def read_prices(shop: str, html: str | None) -> list[str | None]:
+    """The price candidates of a product page."""
     doc = parse(html)
+    return [_value(doc, place) for place in PROFILES[shop]["prices"]]
+
+
+def read_product(shop: str, html: str | None) -> dict:
+    """The candidates of every field of one product page; ``pairs`` are its specifications, blank ones too."""
+    doc, profile = parse(html), PROFILES[shop]
+    pairs = _table_pairs(doc, profile["specs_table"]) if "specs_table" in profile else _term_pairs(doc, profile["specs_terms"])
+    fields = {name: _value(doc, profile.get(name)) for name in ("old_price", "stock", "ref", "store_stock")}
+    return {"prices": [_value(doc, place) for place in profile["prices"]], "pairs": pairs, **fields}
+
+
+def read_listing(shop: str, html: str | None) -> list[dict]:
+    """The product cards of one listing page in page order, with their price candidates."""
+    profile = PROFILES[shop]
     cards = []
-    for card in doc.select(p["card"]):
-        link = None
-        for sel in p["card_links"]:
-            link = card.select_one(sel)
-            if link is not None:
-                break
-        price = _card_price_a(card, p) if shop == "a" else _price_b(card, p)
+    for card in parse(html).select(profile["card"]):
+        links = [link for selector in profile["card_links"] for link in card.select(selector)[:1]]
         cards.append({
-            "name": _text(card.select_one(p["card_name"])),
-            "url": link.attrs.get("href") if link is not None else None,
-            "price": price,
-            "ref": _ref(card, p),
+            "name": _value(card, profile["card_name"]),
+            "url": links[0].attrs.get("href") if links else None,
+            "prices": [_value(card, place) for place in profile["card_prices"]],
+            "ref": _value(card, profile["ref"]),
         })
     return cards
+
+
+# ------------------------------------------------- choices, as expressions
+
+def _filled(c: Column) -> Column:
+    return F.nullif(c, F.lit(""))
+
+
+def _span_price(prices: Column) -> Column:
+    """Shop B: the price element's content, else its text even if blank; the last candidate only without one."""
+    return F.coalesce(_filled(F.get(prices, 0)), F.get(prices, 1), F.get(prices, 2))
+
+
+def page_price(shop: Column, prices: Column) -> Column:
+    """The displayed price of a product page; shop A's is the first candidate that is not empty."""
+    first_filled = F.get(F.filter(prices, lambda p: _filled(p).isNotNull()), 0)
+    return F.when(shop == "a", first_filled).otherwise(_span_price(prices))
+
+
+def card_price(shop: Column, prices: Column) -> Column:
+    """The price of a listing card; shop A's is the first candidate present, even if empty."""
+    first_present = F.get(F.filter(prices, lambda p: p.isNotNull()), 0)
+    return F.when(shop == "a", first_present).otherwise(_span_price(prices))
+
+
+def shop_ref(shop: Column, ref: Column) -> Column:
+    """The shop's SKU; shop A prints it in square brackets."""
+    return F.when(shop == "a", strip_brackets(ref)).otherwise(ref)
+
+
+def page_stock(shop: Column, pairs: Column, stock: Column) -> Column:
+    """The stock label: shop A's first specification named for availability, shop B's own element."""
+    named = F.filter(pairs, lambda p: F.lower(p["key"]).contains(STOCK_KEY_NEEDLE))
+    return F.coalesce(F.when(shop == "a", _filled(F.get(named, 0)["value"])).otherwise(stock), F.lit(UNSPECIFIED))
+
+
+def kept_specs(pairs: Column) -> Column:
+    """The specifications that have a value."""
+    return F.filter(pairs, lambda p: _filled(p["value"]).isNotNull())

@@ -319,7 +319,7 @@ PRODUCT_CLUSTERS_SQL = (
 
 def approx_distinct_refs(spark: SparkSession, root: str) -> DataFrame:
     """Lines and distinct supplier SKUs per month of the staged price lines."""
-    return I.approx_distinct_refs(load(spark, root, "price_lines"))
+    return I.monthly_refs(load(spark, root, "price_lines"))
 
 
 APPROX_DISTINCT_REFS_SQL = (

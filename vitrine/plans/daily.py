@@ -35,15 +35,18 @@ def run_daily(spark: SparkSession, root: str, out_root: str, run_date: dt.date =
               threshold: float = 35.0) -> dict:
     """Run (or resume) the three jobs of one day over the tables of ``root`` into ``out_root``.
 
-    Each run date has its own stages, so the next day runs anew in the same folder.
+    Each run date has its own stages, so the next day runs anew in the same
+    folder. It starts from the master catalog of the day before, if there is one.
     """
     out = out_root.rstrip("/")
     day = f"{out}/days/{run_date.isoformat()}"
     competitor = f"{day}/competitor"
     if not _done(spark, day, "competitor"):
-        shops.run_competitor_refresh(spark, root, competitor)
+        shops.run_competitor_refresh(spark, root, competitor,
+                                     catalog_root=store.published_root(spark, out, "master"))
         _mark(spark, day, "competitor")
-    refreshed = store.read_published(spark, competitor, "catalog")
+    refreshed, attributes, values = store.read_published(
+        spark, competitor, "catalog", "attributes", "attribute_values")
 
     synced = f"{day}/supplier"
     if not _done(spark, day, "supplier"):
@@ -53,11 +56,7 @@ def run_daily(spark: SparkSession, root: str, out_root: str, run_date: dt.date =
     exported = store.read_current(spark, synced, "catalog_export")
 
     if not _done(spark, day, "publish"):
-        store.publish_tables({
-            "catalog": master,
-            "attributes": store.read_published(spark, competitor, "attributes"),
-            "attribute_values": store.read_published(spark, competitor, "attribute_values"),
-        }, out, "master")
+        store.publish_tables({"catalog": master, "attributes": attributes, "attribute_values": values}, out, "master")
         _mark(spark, day, "publish")
 
     if not _done(spark, day, "margin"):
@@ -68,7 +67,7 @@ def run_daily(spark: SparkSession, root: str, out_root: str, run_date: dt.date =
         _mark(spark, day, "margin")
     return {
         "report": store.read_current(spark, out, "margin_report"),
-        "master": store.read_published(spark, out, "catalog", "master"),
+        "master": store.read_published(spark, out, "catalog", group="master"),
         "exported": exported,
     }
 

@@ -111,8 +111,8 @@ def run_supplier_offers(spark: SparkSession, messages: DataFrame, out_root: str)
     """The whole extraction job, with its outputs saved under ``out_root``.
 
     Fails, writing nothing, when no message matches or no table has a
-    readable layout. Writes the staged offers and the rejected tables,
-    and returns them with the counts of extracted lines.
+    readable layout. Writes and returns the staged offers, the rejected
+    tables and the counts of extracted lines.
     """
     selected = L.filter_messages(messages)
     if selected.isEmpty():
@@ -124,11 +124,11 @@ def run_supplier_offers(spark: SparkSession, messages: DataFrame, out_root: str)
     offers_path = store.write_table(result["offers"], out_root, "staged_offers")
     rejects_path = store.write_table(result["rejects"], out_root, "quarantined_tables")
     offers = spark.read.parquet(offers_path)
-    counts = offers.agg(
+    counts_path = store.write_table(offers.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("message_id").alias("messages"),
-    )
-    return {"offers": offers, "rejects": spark.read.parquet(rejects_path), "counts": counts}
+    ), out_root, "staged_offer_counts")
+    return {"offers": offers, "rejects": spark.read.parquet(rejects_path), "counts": spark.read.parquet(counts_path)}
 
 
 def supplier_offers(spark: SparkSession, root: str) -> DataFrame:

@@ -276,7 +276,8 @@ def resolve_attribute_values(spark: SparkSession, root: str) -> DataFrame:
     return _discovery(spark, root)["values"]
 
 
-def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refresh: bool = True) -> dict:
+def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refresh: bool = True,
+                           catalog_root: str | None = None) -> dict:
     """The whole competitor job, published under ``out_root``.
 
     Completes the catalog schema, refreshes known products from their
@@ -284,10 +285,12 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     stored catalog, and publishes catalog, attributes and values as one
     version. Also writes the product URLs never captured: those of the
     catalog, and listed new products deferred until their page is captured.
+    Catalog, attributes and values are read from ``catalog_root`` if given.
     """
-    catalog = conform_catalog(ensure_columns(load(spark, root, "catalog")))
-    attributes = load(spark, root, "attributes")
-    values = load_optional(spark, root, "attribute_values")
+    stored = catalog_root or root
+    catalog = conform_catalog(ensure_columns(load(spark, stored, "catalog")))
+    attributes = load(spark, stored, "attributes")
+    values = load_optional(spark, stored, "attribute_values")
     seeds = load(spark, root, "seeds")
     snapshots = _snapshots(spark, root)
     # The newest capture of every URL, read by three parse passes: listing
@@ -304,9 +307,8 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     # listed products whose page was never captured wait for a later run
     store.write_table(found["deferred"], out_root, "deferred_products")
     return {
-        "catalog": store.read_published(spark, out_root, "catalog"),
-        "attributes": store.read_published(spark, out_root, "attributes"),
-        "attribute_values": store.read_published(spark, out_root, "attribute_values"),
+        **{name: spark.read.parquet(store.table_path(version, name))
+           for name in ("catalog", "attributes", "attribute_values")},
         "version": version,
         "missing": spark.read.parquet(missing),
     }

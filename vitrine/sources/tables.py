@@ -282,13 +282,23 @@ def publish_tables(tables: dict[str, DataFrame], root: str, group: str = "publis
     return target
 
 
-def read_published(spark: SparkSession, root: str, name: str, group: str = "published") -> DataFrame:
-    """One table of the newest committed group version."""
+def published_root(spark: SparkSession, root: str, group: str = "published") -> str | None:
+    """The folder of the newest committed group version, if any; it is a table folder of its own.
+
+    Resolve it once to read several tables of the same version.
+    """
     folder = f"{root.rstrip('/')}/{group}"
     versions = _list_versions(spark, folder)
-    if not versions:
+    return f"{folder}/v={versions[-1]}" if versions else None
+
+
+def read_published(spark: SparkSession, root: str, *names: str, group: str = "published"):
+    """One table, or a list of several, of the newest committed group version."""
+    version = published_root(spark, root, group)
+    if version is None:
         raise MissingTableError(f"no committed version of '{group}' under {root}")
-    return spark.read.parquet(f"{folder}/v={versions[-1]}/{name}.parquet")
+    tables = [spark.read.parquet(table_path(version, name)) for name in names]
+    return tables[0] if len(tables) == 1 else tables
 
 
 def archive_snapshot(df: DataFrame, root: str, name: str, run_date: dt.date | str) -> str:
