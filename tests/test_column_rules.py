@@ -82,3 +82,15 @@ def test_ensure_columns_adds_missing_shop_columns_in_place(spark):
     assert out.columns == ["id", "name", "price_a", "stock_a", "note", "ref_a", "list_price_a", "url_a",
                            "ref_b", "list_price_b", "price_b", "stock_b", "url_b"]
     assert out.first()["price_a"] == "p" and out.first()["stock_a"] is None
+
+
+def test_stored_columns_keep_their_order_and_get_trimmed_names(spark, tmp_path):
+    from vitrine.plans import catalog
+
+    spark.createDataFrame([("\tp ", 1, " a b ")], "price_b string, id bigint, ` name ` string").write.parquet(
+        str(tmp_path / "catalog.parquet"))
+    trimmed = catalog.trimmed_catalog(spark, str(tmp_path))
+    assert trimmed.columns == ["price_b", "id", "name"]
+    assert tuple(trimmed.first()) == ("p", 1, "a b")
+    completed = catalog.completed_catalog(spark, str(tmp_path))
+    assert completed.columns[:4] == ["price_b", "stock_b", "id", " name "]

@@ -73,8 +73,8 @@ def test_scan_or_empty_only_for_a_missing_table(spark, tmp_path):
 
 def test_pagination_stops_before_first_unusable_page(spark):
     parsed = spark.createDataFrame(
-        [(1, "a", n, f"u?p={n}", True, [("x", "u", "1", "r")] if n not in (3, 6) else []) for n in range(1, 9)]
-        + [(2, "b", n, f"v?page={n}", n != 1, [("y", "v", "2", "s")] if n != 1 else []) for n in range(1, 4)],
+        [(1, "a", n, f"u?p={n}", True, [("x", "u", ["1"], "r")] if n not in (3, 6) else []) for n in range(1, 9)]
+        + [(2, "b", n, f"v?page={n}", n != 1, [("y", "v", ["2"], "s")] if n != 1 else []) for n in range(1, 4)],
         X.LISTING_PAGE)
     kept = rows_of(X.cut_pagination(parsed).select("seed_id", "page_no"))
     assert kept == [(1, 1), (1, 2)]

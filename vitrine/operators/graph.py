@@ -33,15 +33,18 @@ def shared_references(catalog: DataFrame) -> DataFrame:
 def product_clusters(catalog: DataFrame) -> DataFrame:
     """Connected components of rows that share a cleaned SKU, labelled by their smallest id.
 
-    Labels start as each row's id. Each round moves the smallest label
+    Only rows that share a SKU take part in the rounds; every other row is a
+    cluster of its own. Labels start as each row's id. Each round moves the smallest label
     through every SKU (one aggregate per SKU, partial in every task, so a
     SKU shared by many rows costs one row per task), then jumps each label
     to its own label's label, which halves the remaining distance. Rounds
     stop when no label changes; labels are checkpointed each round to keep
     the plan short.
     """
-    pairs = checkpoint(sku_pairs(catalog))
-    labels = catalog.select("id", F.col("id").alias("label")).distinct()
+    pairs = sku_pairs(catalog)
+    shared = pairs.groupBy("ref").count().where("count > 1").select("ref")
+    pairs = checkpoint(pairs.join(shared, "ref", "left_semi"))
+    labels = pairs.select("id", F.col("id").alias("label")).distinct()
     while True:
         via_ref = (
             pairs.join(labels, "id").groupBy("ref").agg(F.min("label").alias("rl"))
@@ -58,5 +61,5 @@ def product_clusters(catalog: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("cluster_id"), "cluster_size")
+    return catalog.select("id").distinct().join(labels.join(sizes, "label"), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("cluster_id"), F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"))

@@ -95,8 +95,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def scan_messages(messages: DataFrame) -> DataFrame:
-    """Headers decoded from the raw messages, one row per Message-ID."""
-    return map_rows(distinct_messages(messages), _headers, ["raw"], HEADERS).dropDuplicates(["message_id"])
+    """Headers decoded from the raw messages alone, one row per Message-ID header."""
+    return map_rows(messages.select("raw"), _headers, ["raw"], HEADERS).dropDuplicates(["message_id"])
 
 
 def filter_messages(messages: DataFrame, senders=SENDER_TERMS, subjects=SUBJECT_TERMS) -> DataFrame:

@@ -116,7 +116,7 @@ FIRST_NON_EMPTY_SQL = (
 
 def trimmed_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every text column of the catalog stripped of Unicode white space."""
-    return shape.trim_strings(load_catalog(spark, root))
+    return shape.trim_strings(store.read_current(spark, root, "catalog"))
 
 
 def _trim_sql() -> str:
@@ -134,7 +134,7 @@ TRIM_STRINGS_SQL = _trim_sql()
 
 def completed_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The catalog with every shop column present (absent ones null)."""
-    return shape.ensure_columns(load_catalog(spark, root))
+    return shape.ensure_columns(store.read_current(spark, root, "catalog"))
 
 
 ENSURE_COLUMNS_SQL = "SELECT " + ", ".join(f.name for f in schemas.CATALOG.fields) + " FROM catalog"

@@ -143,10 +143,7 @@ def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
 
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Changes of the displayed price between successive successful captures."""
-    # every successful capture is parsed straight from the scan, so a small
-    # log is first spread over all cores
-    snapshots = store.spread_small(_snapshots(spark, root), root, "page_snapshots")
-    return P.price_change_events(load(spark, root, "catalog"), snapshots)
+    return P.price_change_events(load(spark, root, "catalog"), _snapshots(spark, root))
 
 
 # ------------------------------------------------------------- discovery
@@ -415,8 +412,7 @@ SLUGS_SQL = f"SELECT id, {D.slug('name')} AS slug FROM attributes"
 def shop_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Median displayed price over supplier cost per subcategory, month and shop."""
     catalog = load(spark, root, "catalog")
-    snapshots = store.spread_small(_snapshots(spark, root), root, "page_snapshots")
-    return P.shop_price_index(catalog, P.captured_prices(catalog, snapshots))
+    return P.shop_price_index(catalog, P.captured_prices(catalog, _snapshots(spark, root)))
 
 
 def stale_captures(spark: SparkSession, root: str) -> DataFrame:

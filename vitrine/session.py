@@ -40,8 +40,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    ``spark.checkpoint.dir`` names it on a cluster. Without it the
-    warehouse folder is used, which is also a shared location on a cluster.
+    ``spark.checkpoint.dir`` names it, and has to on a cluster. A local
+    session without it uses the warehouse folder.
     The SparkContext checkpoint folder is set to match, so that
     ``DataFrame.checkpoint()`` writes there.
     """
@@ -49,6 +49,8 @@ def work_root(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         conf_dir = warehouse.rstrip("/") + "/_vitrine_work"
     sc = spark.sparkContext
@@ -76,13 +78,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable on executors started elsewhere.
 
-    Python workers of a local session share the driver's path. On a
-    cluster the package is zipped in memory, written once per session to
-    the shared work folder, and added with ``addPyFile``.
+    The package is zipped in memory, written once per session to the shared
+    work folder, and added with ``addPyFile``. Workers of a local session need
+    it too when the driver found the package by a path set in code.
     """
     sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        return
     flag = "spark.vitrine.shipped"
     if spark.conf.get(flag, "false") == "true":
         return

@@ -111,39 +111,6 @@ def scan_run_date(spark: SparkSession, root: str, name: str = "page_snapshots",
     return day
 
 
-def table_bytes(spark: SparkSession, root: str, name: str) -> int:
-    """Stored size of a table's files (its current version when versioned)."""
-    path = _current_path(spark, root, name) or table_path(root, name)
-    fs, p, _ = _hadoop_fs(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def _size_setting(text: str) -> int:
-    """Bytes of a size setting such as '134217728b', '128m' or '1g'."""
-    t = text.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for unit in sorted(units, key=len, reverse=True):
-        if t.endswith(unit):
-            return int(float(t[: -len(unit)]) * units[unit])
-    return int(t)
-
-
-def spread_small(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Spread a small table over all cores before per-row Python work.
-
-    A table stored in fewer bytes than one split per core would be read by
-    a handful of tasks, and the page and mail readers would run on those
-    few. Such a table is repartitioned round-robin; a large table already
-    has a split per block and is returned as it is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = _size_setting(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    if table_bytes(spark, root, name) < split_bytes * cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Save a result as ``<root>/<name>.parquet``, replacing earlier content."""
     path = table_path(root, name)
