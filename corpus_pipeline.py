@@ -34,8 +34,11 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps of each group of similar documents the one with the smallest id, once."""
-    groups = link_similar_texts(docs)
+    """Keeps of each group of similar documents the one with the smallest id, once.
+
+    Documents are similar if they share at least 80 per cent of their five-word shingles.
+    """
+    groups = link_similar_texts(docs, words=5, percent=80)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
