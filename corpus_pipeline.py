@@ -37,10 +37,15 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Keeps of each group of similar documents the one with the smallest id, once.
 
     Documents are similar if they share at least 80 per cent of their five-word shingles.
+    Rows are told apart by id and text together, so different texts under one id, or
+    without an id, are different documents. A null id counts as the largest.
     """
-    groups = link_similar_texts(docs, words=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    keyed = with_key(docs)
+    groups = link_similar_texts(keyed.select(F.col("x").alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("x"), F.col("component_id").alias("group")).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
+    kept = keyed.select("doc_id", *KEY).distinct().join(groups, "x").groupBy("group").agg(F.min(order).alias("first"))
+    return keyed.join(kept.select("first.x", "first.y"), KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)
 
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

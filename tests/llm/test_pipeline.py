@@ -16,3 +16,12 @@ def test_a_copy_with_a_fifth_added_is_a_near_duplicate(spark):
     docs = spark.createDataFrame([(1, numbered(0, 104), "a"), (2, numbered(0, 126), "a"),
                                   (3, numbered(1000, 104), "a"), (4, numbered(1000, 134), "a")], DOCS)
     assert sorted(r.doc_id for r in one_of_similar(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_different_texts_without_an_id_or_under_one_id_all_stay(spark):
+    rows = [(None, numbered(0, 50), "a"), (None, numbered(100, 50), "a"), (None, numbered(100, 50), "a"),
+            (7, numbered(200, 50), "a"), (7, numbered(300, 50), "a"), (7, numbered(400, 50), "a"),
+            (3, numbered(400, 51), "a"), (None, numbered(400, 52), "a"), (8, None, "a"), (9, None, "a")]
+    found = one_of_similar(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    want = [rows[i] for i in (0, 1, 3, 4, 6, 8, 9)]
+    assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
