@@ -21,10 +21,22 @@ from vitrine.llm.setjoin import link_similar_texts
 from vitrine.llm.toxicity import score_toxicity, train_toxicity
 
 
+#: The least language score of a document that stays. An undecided choice scores 0.25 to 0.35, as do texts of
+#: random letters or in a language that no label names; ordinary texts score above 0.7, very short or garbled ones about 0.5.
+LEAST_SCORE = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a language: null texts and those without a letter."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Keeps documents whose language is recognised with a score of at least ``LEAST_SCORE``.
+
+    The languages are those of the labels in ``lang``. If there is nothing to learn them
+    from, every text with a letter stays. Null texts and those without a letter always go.
+    """
+    model = train_languages(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import one_of_similar
+import random
+
+from corpus_pipeline import known_language, one_of_similar
 
 DOCS = "doc_id long, text string, source string"
 
@@ -25,3 +27,24 @@ def test_different_texts_without_an_id_or_under_one_id_all_stay(spark):
     found = one_of_similar(spark, spark.createDataFrame(rows, DOCS), "").collect()
     want = [rows[i] for i in (0, 1, 3, 4, 6, 8, 9)]
     assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
+
+
+def test_documents_of_no_known_language_go(spark):
+    draw = random.Random(1)
+    words = {"en": "the cat and the dog are in the house with a friend of the family and they eat",
+             "de": "der hund und die katze sind nicht in dem haus mit einem freund und sie essen gern",
+             "fr": "le chat et le chien sont dans la maison avec un ami de la famille et ils mangent"}
+    rows = [(i, " ".join(draw.choices(text.split(), k=12)), lang) for lang, text in words.items() for i in range(40)]
+    new = [(100, words["en"], None), (101, words["fr"], None), (102, "Кошка и собака живут в доме с друзьями", None),
+           (103, "12 !", None), (104, None, "en")]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string, lang string")
+    found = known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect() if r.doc_id >= 100) == [100, 101]
+    assert found.where("doc_id < 100").count() == len(rows)
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "Кошка", None), (3, "12 !", None), (4, None, None), (5, "word " * 5000, "en")],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2, 5]
