@@ -48,3 +48,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by_id["d"][1] == ["unknown tool", "no result"]
     assert sum(r.problems == ["result without a call"] for r in found) == 1
     assert format_tool_calls(messages.limit(0), schemas).count() == 0
+
+
+def test_every_result_of_a_call_is_kept(spark):
+    # made-up conversation
+    calls = "array<struct<id: string, name: string, arguments: string, after: array<string>>>"
+    rows = [(1, 1, "assistant", None, [("a", "add", "{}", [])], None), (1, 1, "tool", "1116", None, "a"), (1, 1, "tool", "1802", None, "a"),
+            (1, 1, "tool", "1116", None, "a"), (1, 2, "tool", "1116", None, "a"), (1, 3, "tool", None, None, "a"), (1, 4, "tool", "?", None, "z")]
+    messages = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, calls {calls}, call_id string")
+    schemas = spark.createDataFrame([("add", "x", "number", False)], "name string, field string, type string, required boolean")
+    found = sorted((r.at_turn, r.level, r.line, r.problems) for r in format_tool_calls(messages, schemas).collect())
+    further = ["further result for a call"]
+    assert found == [(1, 0, '{"call_id":"a","content":"1802","role":"tool"}', further), (1, 0, '{"role":"assistant"}', []),
+                     (1, 1, '{"arguments":{},"id":"a","name":"add","result":"1116"}', []),
+                     (2, 0, '{"call_id":"a","content":"1116","role":"tool"}', further), (3, 0, '{"call_id":"a","role":"tool"}', further),
+                     (4, 0, '{"content":"?","role":"tool"}', ["result without a call"])]

@@ -73,10 +73,12 @@ def format_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     with role ``tool`` holds the result of ``call_id``. Returns ``conv_id, at_turn,
     level, place, line, problems``; a conversation in the order of its first three
     numbers is complete, and a conversation of any size is never held in one
-    task. Of several results for a call the earliest counts, then the smaller
-    text. A result without a call, and a call without a result, with a repeated
-    id, in a circle or against its schema is kept and says so in ``problems``.
-    Rows without conv_id or turn are kept but link with nothing.
+    task. Of several results for a call the earliest goes with it, then the smaller
+    text; every other one has a line of its own that names the call, unless it is
+    a copy in the same turn. Such a further result, a result without a call, and a
+    call without a result, with a repeated id, in a circle or against its schema
+    says so in ``problems``. Rows without conv_id or turn are kept but link with
+    nothing.
     """
     calls = stored(messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).select(
         "conv_id", "turn", "place", F.col("call.id").alias("call_id"), "call.name", "call.arguments", "call.after"), "calls")
@@ -93,9 +95,14 @@ def format_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                     F.substring(F.to_json(F.struct(F.col("call_id").alias("id"), "name", F.col("result.text").alias("result"))), 2, 1 << 30))
     made = linked.select("conv_id", F.coalesce("at_turn", "turn").alias("at_turn"), (F.coalesce("level", F.lit(0)) + 1).alias("level"),
                          "place", line.alias("line"), notes.alias("problems"))
-    lost = messages.where("role = 'tool'").join(calls.select(*CALL).distinct(), CALL, "left_anti")
-    plain = messages.where("role is null or role <> 'tool'").withColumn("problems", F.array().cast("array<string>")).unionByName(
-        lost.select(messages.columns).withColumn("problems", F.array(F.lit("result without a call"))))
-    return made.unionByName(plain.select(
+    taken = calls.select(*CALL).distinct().join(results, CALL).withColumnRenamed("result", "taken")
+    spare = (messages.where("role = 'tool'").join(taken, CALL, "left")
+             .where(F.col("taken").isNull() | ~F.struct("turn", "text").eqNullSafe(F.col("taken"))))
+    further = F.col("taken").isNotNull()
+    spare = spare.select("conv_id", "turn", "role", "text", F.when(further, F.col("call_id")).alias("call_id"),
+                         F.array(F.when(further, "further result for a call").otherwise("result without a call")).alias("problems"))
+    plain = messages.where("role is null or role <> 'tool'").select(
+        "conv_id", "turn", "role", "text", F.lit(None).cast("string").alias("call_id"), F.array().cast("array<string>").alias("problems"))
+    return made.unionByName(plain.unionByName(spare).select(
         "conv_id", F.col("turn").alias("at_turn"), F.lit(0).alias("level"), F.lit(0).alias("place"),
-        F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("line"), "problems"))
+        F.to_json(F.struct("call_id", F.col("text").alias("content"), "role")).alias("line"), "problems"))
