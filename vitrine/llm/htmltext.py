@@ -3,12 +3,14 @@
 The first pass decides blocks by link density, length and the density of
 function words. Short or doubtful blocks stay undecided; the second pass gives
 them the label of the nearest decided block. What the markup itself declares to
-be a menu, footer, advert, form or comment never takes part.
+be a menu, footer, advert, form or comment never takes part. Names in a class or
+id only count as such where they do not cover the article itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -41,45 +43,115 @@ ASIDE_NAMES = frozenset(
     "notice notices pagination popup promo promoted related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget alert".split())
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
+#: Names of what readers write, which can be longer than the article.
+TALK_NAMES = frozenset(["comment", "comments", "disqus", "replies"])
+
+
+@dataclass(eq=False)
+class Named:
+    """An element whose class or id names it as no part of the article."""
+    parent: Named | None
+    talk: bool
+    articles: int = 0  # article elements in it, itself included
+    mains: int = 0
+    size: int = 0  # characters in it outside links
+    aside: bool = True
+
+    def holds_article(self, articles: int) -> bool:
+        """Whether a main element or the only one of the page's ``articles`` lies in it."""
+        return self.mains > 0 or self.articles == articles == 1
+
+    def around(self) -> Iterator[Named]:
+        """The element and all named ones that it lies in."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
 
 
 @dataclass
 class Block:
     in_article: bool
-    pieces: list[str] = field(default_factory=list)
+    pieces: list[tuple[str, bool, Named | None]] = field(default_factory=list)  # text, in a link, innermost named element
     linked: int = 0
     text: str = ""
 
+    def join(self) -> None:
+        """Set ``text`` and ``linked`` from the pieces that no named element sets aside."""
+        kept = [(text, link) for text, link, named in self.pieces if not (named and any(n.aside for n in named.around()))]
+        self.text = " ".join("".join(text for text, _ in kept).split())
+        self.linked = sum(len(text.strip()) for text, link in kept if link)
+
 
-def sets_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element declares itself to be no part of the article."""
+def sets_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is no part of the article, and the words of its class and id that say so."""
+    names = frozenset()
     if tag in ASIDE or tag == "header" and not in_article:
-        return True
+        return True, names
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, names
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
+                return True, names
         elif name in ("class", "id", "role"):
             words = set(re.split(r"[^a-z0-9]+", value))
-            if words & ASIDE_NAMES or words & HEADER_NAMES and not in_article:
-                return True
-    return False
+            found = words & ASIDE_NAMES | (frozenset() if in_article else words & HEADER_NAMES)
+            if found and name == "role":
+                return True, names
+            names |= found
+    return False, names
+
+
+def settle_names(blocks: list[Block], elements: list[Named], articles: int) -> None:
+    """Decide which named elements are set aside, and join the blocks' texts accordingly.
+
+    Names do not count on an element that holds the article (a main element or
+    the only article element) or most of the page's text outside links. What
+    readers write may be most of the text: it is set aside if there is running
+    text besides it.
+    """
+    if any(e.talk for e in elements):
+        for element in elements:
+            element.talk = element.talk and not element.holds_article(articles)
+            element.aside = False
+        for block in blocks:
+            block.join()
+        listed = in_listed_language(blocks)
+        for element in elements:
+            element.aside = element.talk
+        for block in blocks:
+            block.join()
+        if not any(first_label(b, listed) for b in blocks):
+            for element in elements:
+                element.talk = False
+    total = 0
+    for block in blocks if elements else ():
+        for text, link, named in block.pieces:
+            around = list(named.around()) if named else []
+            if not link and not any(e.talk for e in around):
+                size = len(text.strip())
+                total += size
+                for element in around:
+                    element.size += size
+    for element in elements:
+        covers = element.holds_article(articles) or element.size >= SHORT and 2 * element.size > total
+        element.aside = element.talk or not covers
+    for block in blocks:
+        block.join()
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks outside all elements that are set aside, in page order."""
-    blocks, open_tags = [], []  # of each open element: tag, set aside, in an article
+    blocks, open_tags = [], []  # of each open element: tag, set aside, in an article, innermost named element
+    elements, articles = [], 0
     block = Block(False)
     links = 0
 
     def add(text: str) -> None:
         if text and not (open_tags and open_tags[-1][1]):
-            text = unescape(text)
-            block.pieces.append(text)
-            block.linked += len(text.strip()) if links else 0
+            block.pieces.append((unescape(text), bool(links), open_tags[-1][3] if open_tags else None))
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -88,7 +160,7 @@ def text_blocks(html: str) -> list[Block]:
         tag = (found[3] or "").lower()
         if not tag:
             continue
-        aside, in_article = open_tags[-1][1:] if open_tags else (False, False)
+        aside, in_article, named = open_tags[-1][1:] if open_tags else (False, False, None)
         if tag == "a":
             links = 0 if found[2] else 1
         if tag == "br":
@@ -102,27 +174,62 @@ def text_blocks(html: str) -> list[Block]:
         elif tag not in VOID:
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()  # its end tag was left out
-                aside, in_article = open_tags[-1][1:] if open_tags else (False, False)
+                aside, in_article, named = open_tags[-1][1:] if open_tags else (False, False, None)
             inside = in_article or tag in ARTICLE
-            open_tags.append((tag, aside or sets_aside(tag, found[4] or "", inside), inside))
+            if not aside:
+                aside, names = sets_aside(tag, found[4] or "", inside)
+                if names and not aside and tag not in ("html", "body"):
+                    named = Named(named, bool(names & TALK_NAMES))
+                    elements.append(named)
+                if tag in ARTICLE and not aside:
+                    articles += tag == "article"
+                    for element in named.around() if named else ():
+                        element.articles += tag == "article"
+                        element.mains += tag == "main"
+            open_tags.append((tag, aside, inside, named))
         if tag not in INLINE:
             blocks.append(block)
             block, links = Block(open_tags[-1][2] if open_tags else False), 0
     add(html[at:])
     blocks.append(block)
-    for block in blocks:
-        block.text = " ".join("".join(block.pieces).split())
+    settle_names(blocks, elements, articles)
     return [b for b in blocks if b.text]
 
 
-def first_label(block: Block) -> bool | None:
-    """True for article text, False for anything else, None if the block alone does not tell."""
+def function_words(text: str) -> tuple[int, int]:
+    """How many words are function words of the listed languages, and how many there are."""
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def is_running(block: Block) -> bool:
+    """Whether a block is long and has few links."""
+    return len(block.text) >= SHORT and block.linked <= MAX_LINKS * len(block.text)
+
+
+def in_listed_language(blocks: list[Block]) -> bool:
+    """Whether the long blocks with few links, taken together, have the function words of a listed language."""
+    counts = [function_words(b.text) for b in blocks if is_running(b)]
+    return sum(c[0] for c in counts) >= DENSE * sum(c[1] for c in counts)
+
+
+def in_latin_letters(text: str) -> bool:
+    letters = "".join(WORD.findall(text))
+    return 2 * sum(c < "\u0250" for c in letters) >= len(letters)
+
+
+def first_label(block: Block, listed: bool = True) -> bool | None:
+    """True for article text, False for anything else, None if the block alone does not tell.
+
+    Function words say nothing in other scripts, or where the page's language is not
+    ``listed``: there every long block with few links is text.
+    """
     if block.linked > MAX_LINKS * len(block.text):
         return False
     if len(block.text) < SHORT:
         return None
-    words = WORD.findall(block.text.lower())
-    if sum(w in STOP_WORDS for w in words) >= DENSE * max(1, len(words)):
+    found, words = function_words(block.text)
+    if found >= DENSE * max(1, words) or words and not (listed and in_latin_letters(block.text)):
         return True
     return None if block.in_article else False
 
@@ -138,6 +245,8 @@ def main_text(html: str | None) -> str:
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
     labels = [first_label(b) for b in blocks]
+    if any(not label and is_running(b) for b, label in zip(blocks, labels)) and not in_listed_language(blocks):
+        labels = [first_label(b, listed=False) for b in blocks]
     far = len(blocks) + 1
     before, after = [], []
     for out, order in ((before, labels), (after, labels[::-1])):
