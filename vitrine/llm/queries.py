@@ -9,11 +9,14 @@ from vitrine.llm.decontaminate import mark_contamination
 from vitrine.llm.encoding import read_definition
 from vitrine.llm.htmltext import extract_main_text
 from vitrine.llm.language import identify_languages, train_languages
+from vitrine.llm.negatives import mine_hard_negatives
 from vitrine.llm.packing import pack_sequences
+from vitrine.llm.resampling import draw_like_target
 from vitrine.llm.setjoin import link_similar_texts
 from vitrine.llm.tokencounts import count_tokens, read_pieces
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
 from vitrine.llm.toxicity import score_toxicity, train_toxicity
+from vitrine.llm.urlrules import judge_urls
 from vitrine.llm.vectors import link_near_vectors
 from vitrine.session import fresh_dir
 
@@ -78,3 +81,52 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """The number of unigram tokens in every document."""
     return count_tokens(table(spark, root, "documents").select("doc_id", "text"), read_pieces()).select("doc_id", "n_tokens")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with every seventh label moved on by one to stand for label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH v AS (SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS e FROM embeddings
+    WHERE label IS NOT NULL AND len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+s AS (SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same, list_inner_product(a.e, b.e)::BIGINT AS score
+    FROM v a JOIN v b ON a.vec_id % 100 = 0 AND a.vec_id <> b.vec_id),
+p AS (SELECT * FROM s WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id, (row_number() OVER w)::INTEGER AS rank, s.vec_id AS negative_id,
+    p.score AS positive_score, s.score AS negative_score
+FROM p JOIN s USING (anchor_id) WHERE NOT s.same AND 100 * s.score BETWEEN 80 * p.score AND 100 * p.score
+WINDOW w AS (PARTITION BY anchor_id, p.vec_id ORDER BY s.score DESC, s.vec_id)
+QUALIFY row_number() OVER w <= 5
+"""
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents of at least 20 words, drawn by their resemblance to the benchmark texts."""
+    drawn = draw_like_target(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+URL_RULES = """VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')"""
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored page's address judged by ``URL_RULES``."""
+    rules = spark.sql(f"SELECT * FROM {URL_RULES} AS rules(verdict, host, path)")
+    return judge_urls(table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+JUDGED_URLS_SQL = fr"""
+WITH u AS (SELECT page_id, coalesce(translate(regexp_extract(url, '://([^/?#]*)', 1),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+    coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path FROM pages),
+a AS (SELECT DISTINCT host, path FROM u),
+r AS (SELECT a.*, r.host || r.path AS rule, r.verdict
+    FROM a JOIN ({URL_RULES}) r(verdict, host, path) ON (a.host = r.host OR ends_with(a.host, '.' || r.host)) AND starts_with(a.path, r.path)
+    QUALIFY row_number() OVER (PARTITION BY a.host, a.path ORDER BY length(r.host || r.path) DESC) = 1)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM u LEFT JOIN r USING (host, path)
+"""
