@@ -2,8 +2,9 @@
 
 Only the words that can start a search are indexed: the two rarest of each
 passage. Their posting lists are shifted by each word's place in the passage and
-intersected; what is left is compared word by word. Everything runs as joins and
-aggregates of built-in functions.
+intersected; what is left is compared word by word with the words that the rarest
+one's posting keeps from around it, so no document is read again. Everything runs
+as joins and aggregates of built-in functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from vitrine.llm.batches import stored
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 END = "\x00"  # no word: stands behind the last one, so that every document has a posting
 KEY = ["x", "y"]
+MOST_TERMS = 500_000  # index terms looked up in one pass over the documents
 
 
 def split_words(text: str) -> Column:
@@ -62,30 +64,40 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10, slop: int
         "size": F.count(F.lit(1)).over(Window.partitionBy("passage"))}).where("known = size and rank <= 2"))
     anchors = stored(rarest.groupBy("passage", "size").agg(
         F.min_by(F.struct("term", "place"), "rank").alias("first"), F.max_by(F.struct("term", "place"), "rank").alias("second")), "anchors")
-    indexed = stored(anchors.select(F.explode(F.array("first.term", "second.term", F.lit(END))).alias("term")).distinct()
-                     .distinct(), "index-terms")
+    starting = anchors.select(F.col("first.term").alias("term"), F.lit(True).alias("starts"))
+    others = anchors.select("second.term").select("term", F.lit(False)).union(anchors.sparkSession.range(1).select(F.lit(END), F.lit(False)))
+    indexed = stored(starting.union(others).groupBy("term").agg(F.max("starts").alias("starts")), "index-terms")
+    passes = indexed.count() // MOST_TERMS + 1
 
     ends = F.when(F.size("words") == 1, (F.col("words")[0] == "").cast("int")).otherwise(
         (F.col("words")[0] == "").cast("int") + (F.element_at("words", -1) == "").cast("int"))
-    postings = stored(
-        with_key(docs.select("doc_id", "text")).select(*KEY, "doc_id", split_words("text").alias("words"))
-        .select(*KEY, "doc_id", ends.alias("ends"), F.posexplode(F.array_append("words", F.lit(END))).alias("at", "term"))
-        .join(indexed, "term"), "postings")
+    placed = (with_key(docs.select("doc_id", "text")).select(*KEY, "doc_id", split_words("text").alias("words"))
+              .select(*KEY, "doc_id", "words", ends.alias("ends"), F.posexplode(F.array_append("words", F.lit(END))).alias("at", "term")))
+    # a passage that holds the word at ``at`` lies, with its slop, between ``reach`` words before and after it
+    reach = length - 1 + slop
+    begin = F.greatest(F.col("at") - reach, F.lit(0))
+    around = F.when(F.col("starts"), F.array_join(F.slice("words", begin + 1, F.col("at") + reach + 1 - begin), " "))
+    found = None
+    for number in range(passes):
+        terms = F.broadcast(indexed.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == number))
+        part = placed.join(terms, "term").select(*KEY, "doc_id", "ends", "at", "term", around.alias("around"))
+        found = part if found is None else found.union(part)
+    postings = stored(found, "postings")
     documents = postings.where(F.col("term") == END).select(*KEY, "doc_id", (F.col("at") - F.col("ends")).cast("long").alias("n_words"))
 
     found = postings.where(F.col("term") != END).select(*KEY, "term", "at").distinct()
     first = found.join(anchors, F.col("term") == F.col("first.term")).select(
-        *KEY, "passage", "size", (F.col("at") - F.col("first.place")).alias("start"),
+        *KEY, "passage", "size", F.col("at").alias("anchor"), (F.col("at") - F.col("first.place")).alias("start"),
         F.col("second.term").alias("term"), F.col("second.place").alias("place")).where(F.col("start") >= -slop)
     near = F.abs(F.col("at") - F.col("start") - F.col("place")) <= slop
-    candidates = stored(first.join(found, [*KEY, "term"]).where(near).select(*KEY, "passage", "size", "start").distinct(), "candidates")
+    candidates = stored(first.join(found, [*KEY, "term"]).where(near).select(*KEY, "passage", "size", "anchor", "start").distinct(), "candidates")
 
-    texts = (with_key(docs.select("doc_id", "text")).join(candidates.select(*KEY).distinct(), KEY, "left_semi")
-             .dropDuplicates(KEY).select(*KEY, split_words("text").alias("text_words")))
+    texts = postings.where("around is not null").groupBy(*KEY, F.col("at").alias("anchor")).agg(F.first("around").alias("around"))
     begin = F.greatest(F.col("start") - slop, F.lit(0))
-    around = F.slice("text_words", begin + 1, F.col("start") + F.col("size") + slop - begin)
-    same = around == F.col("words") if not slop else F.size(F.array_except("words", around)) == 0
-    matches = (candidates.join(runs, "passage").join(texts, KEY).where(same)
+    kept = F.greatest(F.col("anchor") - reach, F.lit(0))
+    nearby = F.slice(F.split("around", " "), begin - kept + 1, F.col("start") + F.col("size") + slop - begin)
+    same = nearby == F.col("words") if not slop else F.size(F.array_except("words", nearby)) == 0
+    matches = (candidates.join(texts, [*KEY, "anchor"]).join(runs, "passage").where(same)
                .select(*KEY, "item_id", F.col("start"), F.col("size").alias("length")))
     return matches, documents
 

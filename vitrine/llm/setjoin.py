@@ -25,7 +25,8 @@ from vitrine.llm.batches import Words, mix, row_slices, stored
 from vitrine.llm.components import component_labels
 from vitrine.session import ship_package
 
-ROUNDS, PARTNERS = 2, 6  # comparisons of each node before all that is left is compared in full
+ROUNDS, PARTNERS = 2, 2  # comparisons of each node before all that is left is compared in full
+PART = 200  # texts that one copy of a much compared text meets
 SKETCH_WORDS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -59,6 +60,26 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """One bit for every place of a hash table about as large as the set: whether an odd number of elements falls there."""
+    size = max(64 * SKETCH_WORDS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64 * SKETCH_WORDS
+    places = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((places & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ once the longer is folded to the length of the shorter.
+
+    An element that only one set has flips one bit, so the sets differ in at least as many elements.
+    """
+    x, y = (int.from_bytes(v, "little") for v in (a, b))
+    size, least = 8 * max(len(a), len(b)), 8 * min(len(a), len(b))
+    while size > least:
+        size //= 2
+        x, y = ((v >> size) ^ (v & ((1 << size) - 1)) if len(w) * 8 > size else v for v, w in ((x, a), (y, b)))
+    return (x ^ y).bit_count()
+
+
 class Segments:
     """How sets of each size are cut, for pairs of at least ``percent`` per cent similarity.
 
@@ -154,18 +175,18 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
 
     def describe(rows):
         sets = shingle_sets(rows.column("text"), words)
-        sketch = np.array([np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1).view(np.int64)
-                           for s in sets]).reshape(-1, SKETCH_WORDS)
+        sketches = [sketch_of(s) for s in sets]
+        folded = np.array([np.bitwise_xor.reduce(s.reshape(-1, SKETCH_WORDS)) for s in sketches]).reshape(-1, SKETCH_WORDS)
         return {"doc_id": rows.column("doc_id"), "x": rows.column("x"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                **{c: sketch[:, i] for i, c in enumerate(SKETCH)}}
+                "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()), **{c: folded[:, i] for i, c in enumerate(SKETCH)}}
 
     keyed = docs.withColumn("x", F.xxhash64("text"))
-    sets = stored(keyed.mapInArrow(by_slices(describe), "doc_id long, x long, n_shingles long, node long, "
+    sets = stored(keyed.mapInArrow(by_slices(describe), "doc_id long, x long, n_shingles long, node long, sketch binary, "
                                    + ", ".join(f"{c} long" for c in SKETCH)), "shingle-sets")
     nodes = stored(sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "x")).alias("example"), F.first("n_shingles").alias("size"),
-        *[F.first(c).alias(c) for c in SKETCH]), "nodes")
+        *[F.first(c).alias(c) for c in ["sketch", *SKETCH]]), "nodes")
 
     def sign(batches):
         seen: set[int] = set()
@@ -206,32 +227,49 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
         return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
                 & ((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
 
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        """The shingles of the given nodes, from one text of each."""
-        chosen = wanted.join(nodes, "node").select("example.*").distinct()
-        rows = keyed.join(chosen.withColumnRenamed("doc_id", "id"), (F.col("doc_id").eqNullSafe(F.col("id"))) & (keyed.x == chosen.x), "left_semi")
-
-        def expand(rows):
-            found = shingle_sets(rows.column("text"), words)
-            return {"node": pa.array([node_of(s) for s in found], pa.int64()), "shingles": pa.array([s.tobytes() for s in found], pa.binary())}
-
-        return rows.select("text").mapInArrow(by_slices(expand), "node long, shingles binary").dropDuplicates(["node"])
+    def close(batches):
+        """The pairs that their whole sketches allow to be similar."""
+        for batch in batches:
+            a, b, sizes = batch.column("a_sketch").to_pylist(), batch.column("b_sketch").to_pylist(), batch.column("sizes").to_pylist()
+            keep = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * size for x, y, size in zip(a, b, sizes)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def compare(batches):
+        """Pairs of similar nodes, from texts sorted so that each group begins with the one that all others meet."""
+        met = np.zeros(0, np.uint64)
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for rows in row_slices(batch, "text"):
+                found = []
+                for hub, node, member, s in zip(*[rows.column(c).to_pylist() for c in ("hub", "node", "member")], shingle_sets(rows.column("text"), words)):
+                    if not member:
+                        met = s
+                        continue
+                    common = len(np.intersect1d(met, s, assume_unique=True))
+                    if 100 * common >= percent * (len(met) + len(s) - common):
+                        found.append((hub, node))
+                yield pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate("ab")})
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        sets = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "compared-sets")
+        """The pairs ``a, b`` that are similar.
+
+        Of each pair, the text of the node with fewer pairs travels to the other, whose own
+        text is sent once for every ``PART`` of them.
+        """
+        for side in "ab":
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.col("size").alias(f"{side}_n")), side)
+        pairs = stored(pairs.select("a", "b", "a_sketch", "b_sketch", (F.col("a_n") + F.col("b_n")).alias("sizes")).mapInArrow(close, "a long, b long"), "pairs")
+        degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-        return stored(pairs.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long"), "links")
+            pairs = pairs.join(degrees.select(F.col("node").alias(side), F.struct(F.col("count").alias("n"), F.col("node").alias("node")).alias(f"{side}_end")), side)
+        parted = pairs.select(F.greatest("a_end", "b_end").alias("hub"), F.least("a_end", "b_end").alias("member")).select(
+            F.col("hub.node").alias("hub"), F.col("member.node").alias("node"),
+            F.pmod(F.xxhash64("member.node"), F.ceil(F.col("hub.n") / PART)).alias("part"))
+        wanted = parted.withColumn("member", F.lit(True)).union(
+            parted.select("hub", F.col("hub").alias("node"), "part", F.lit(False)).distinct()).join(nodes.select("node", "example"), "node")
+        wanted = wanted.select("hub", "part", "member", "node", F.col("example.doc_id").alias("id"), F.col("example.x").alias("y"))
+        met = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("x") == F.col("y"))).select("hub", "part", "member", "node", "text")
+        met = met.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
+        return stored(met.mapInArrow(compare, "a long, b long"), "links")
 
     def unsettled(groups: DataFrame | None) -> DataFrame:
         """The rows of signatures whose nodes are not all connected yet, with each node's group."""
@@ -243,9 +281,9 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
 
     links, groups = None, None
     for turn in range(ROUNDS):
-        # every node meets two members of each of its signatures' lists, drawn at random, and is compared with
-        # those it meets most often
-        drawn, member = F.xxhash64("signature", "node", F.lit(turn)), F.struct("node", "group")
+        # every node meets two members of each of its signatures' lists and is compared with those it meets most often;
+        # all lists draw by the same order, so that the members of a group meet the same few
+        drawn, member = F.xxhash64("node", F.lit(turn)), F.struct("node", "group")
         met = (unsettled(groups).withColumn("met", F.array(F.min_by(member, drawn).over(same), F.max_by(member, drawn).over(same)))
                .select("node", "group", F.explode("met").alias("met")).where("group <> met.group")
                .groupBy("node", F.col("met.node").alias("other")).count())
