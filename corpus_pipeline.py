@@ -8,6 +8,8 @@ beyond ``doc_id`` and ``text`` pass through unless a stage says otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ from vitrine.llm.toxicity import score_toxicity, train_toxicity
 LEAST_SCORE = 0.4
 
 
+def kept_rows(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` leaves of ``docs``, with every column as it was.
+
+    ``keep`` sees all columns but ``doc_id`` and ``text`` under other names, so those that it adds never replace one.
+    """
+    names = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return keep(docs.withColumnsRenamed(names)).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps documents whose language is recognised with a score of at least ``LEAST_SCORE``.
 
@@ -35,14 +46,14 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = train_languages(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return kept_rows(docs, lambda rows: identify_languages(rows, model).where(
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the classifier finds toxic."""
-    scored = score_toxicity(docs, train_toxicity(docs, table(spark, root, "labels")))
-    return scored.where("predicted = 0").select(*docs.columns)
+    model = train_toxicity(docs, table(spark, root, "labels"))
+    return kept_rows(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,18 +63,20 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     Rows are told apart by id and text together, so different texts under one id, or
     without an id, are different documents. A null id counts as the largest.
     """
-    keyed = with_key(docs)
+    keyed = with_key(docs.select("doc_id", "text"))
     groups = link_similar_texts(keyed.select(F.col("x").alias("doc_id"), "text"), words=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("x"), F.col("component_id").alias("group")).distinct()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
     kept = keyed.select("doc_id", *KEY).distinct().join(groups, "x").groupBy("group").agg(F.min(order).alias("first"))
-    return keyed.join(kept.select("first.x", "first.y"), KEY, "left_semi").dropDuplicates(KEY).select(*docs.columns)
+    kept = kept.select("first.x", "first.y")
+    return kept_rows(docs, lambda rows: with_key(rows).join(kept, KEY, "left_semi").dropDuplicates(KEY))
 
 
 def not_in_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a ten-word passage of a benchmark item."""
     matches, _ = find_passages(docs, table(spark, root, "benchmark"))
-    return with_key(docs).join(matches.select(*KEY).distinct(), KEY, "left_anti").select(*docs.columns)
+    leaked = matches.select(*KEY).distinct()
+    return kept_rows(docs, lambda rows: with_key(rows).join(leaked, KEY, "left_anti"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
