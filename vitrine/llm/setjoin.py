@@ -212,6 +212,10 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
     shared = stored(docs.select("text").mapInArrow(sign, "signature long, node long")
                     .withColumns({"first": F.min("node").over(same), "last": F.max("node").over(same)})
                     .where("first < last").select("signature", "node").distinct(), "shared-signatures")
+    # texts with a passage in common share many signatures with the same nodes; one of each such list will do
+    lists = shared.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    lists = lists.groupBy("x", "y").agg(F.min("signature").alias("signature"), F.count(F.lit(1)).alias("weight"))
+    shared = stored(shared.join(lists.select("signature", "weight"), "signature"), "distinct-lists")
     bounds = ["size", *SKETCH]
 
     def with_bounds(rows: DataFrame, node: str) -> DataFrame:
@@ -275,7 +279,7 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
         """The rows of signatures whose nodes are not all connected yet, with each node's group."""
         if groups is None:
             return shared.withColumn("group", F.col("node"))
-        rows = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("group"))
+        rows = shared.join(groups, "node", "left").select("signature", "node", "weight", F.coalesce("component", "node").alias("group"))
         return stored(rows.withColumns({"least": F.min("group").over(same), "most": F.max("group").over(same)})
                       .where("least < most").drop("least", "most"), "unsettled")
 
@@ -285,8 +289,8 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
         # all lists draw by the same order, so that the members of a group meet the same few
         drawn, member = F.xxhash64("node", F.lit(turn)), F.struct("node", "group")
         met = (unsettled(groups).withColumn("met", F.array(F.min_by(member, drawn).over(same), F.max_by(member, drawn).over(same)))
-               .select("node", "group", F.explode("met").alias("met")).where("group <> met.group")
-               .groupBy("node", F.col("met.node").alias("other")).count())
+               .select("node", "group", "weight", F.explode("met").alias("met")).where("group <> met.group")
+               .groupBy("node", F.col("met.node").alias("other")).agg(F.sum("weight").alias("count")))
         order = Window.partitionBy("node").orderBy(F.desc("count"), "other")
         pairs = (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PARTNERS)
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
