@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck_rows, rows_of
-from vitrine.plans import catalog, mail, shops, storage, supplier
+from vitrine.plans import catalog, mail, merging, shops, storage, supplier
 
 CASES = [
+    (supplier.join_offers_all, supplier.JOIN_OFFERS_ALL_SQL),
+    (merging.merge_attributes, merging.MERGE_ATTRIBUTES_SQL),
     (catalog.rescale_costs, catalog.RESCALE_COSTS_SQL),
     (catalog.integer_prices, catalog.INTEGER_PRICES_SQL),
     (catalog.decimal_prices, catalog.DECIMAL_PRICES_SQL),

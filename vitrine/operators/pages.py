@@ -219,15 +219,15 @@ def _read_prices(row: dict) -> list[dict]:
 PRICE_CANDIDATES = T.StructType(DETAILS.fields[:3] + [T.StructField("prices", T.ArrayType(T.StringType()))])
 
 
-def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=()) -> DataFrame:
-    """Rows whose ``value`` differs (null-safe) from the previous row of the same key.
+def with_previous(df: DataFrame, keys: list[str], ts: str, value: str, then_by=()) -> DataFrame:
+    """Each row with what precedes it among the rows of its key.
 
     Rows of a key are ordered by ``ts`` (nulls first), then ``then_by``.
     The previous row is found in two levels so that no task holds all the
     rows of a hot key: within (key, UTC day) by a window, and for the first
     row of a day from the last row of the key's previous day, taken from a
     per-day summary (at most one row per key and day).
-    Adds ``previous_value``; the first row of a key gives nothing.
+    Adds ``previous_value``, ``position`` (1 for the key's first row) and ``key_rows`` (how many it has).
     """
     # rows without a time form the first bucket (a date before any real one),
     # so they join and order like the others
@@ -237,34 +237,40 @@ def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=(
     w = Window.partitionBy(*keys, "_day").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
     position = F.struct(F.col(ts).isNotNull(), ts, *then_by)
-    days = rows.groupBy(*keys, "_day").agg(F.max_by(value, position).alias("_last"))
-    wd = Window.partitionBy(*keys).orderBy(F.col("_day").asc_nulls_first())
+    days = rows.groupBy(*keys, "_day").agg(F.max_by(value, position).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    all_days = Window.partitionBy(*keys)
+    wd = all_days.orderBy("_day")
     days = days.select(
-        *keys, "_day",
-        F.lag("_last").over(wd).alias("_prev_day_last"),
-        (F.lag("_day").over(wd).isNotNull()).alias("_has_prev_day"),
-    )
-    joined = rows.join(days, [*keys, "_day"])
-    first = F.col("_rn") == 1
-    prev = F.when(first, F.col("_prev_day_last")).otherwise(F.col("_prev"))
-    has_prev = ~first | F.col("_has_prev_day")
+        *keys, "_day", F.lag("_last").over(wd).alias("_prev_day_last"), F.sum("_n").over(all_days).alias("key_rows"),
+        (F.sum("_n").over(wd.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_before"))
     return (
-        joined.where(has_prev & ~prev.eqNullSafe(F.col(value)))
-        .withColumn("previous_value", prev)
-        .drop("_day", "_prev", "_rn", "_prev_day_last", "_has_prev_day")
+        rows.join(days, [*keys, "_day"])
+        .withColumn("previous_value", F.when(F.col("_rn") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev")))
+        .withColumn("position", F.col("_before") + F.col("_rn"))
+        .drop("_day", "_prev", "_rn", "_prev_day_last", "_before")
     )
 
 
+def value_changes(df: DataFrame, keys: list[str], ts: str, value: str, then_by=()) -> DataFrame:
+    """Rows whose ``value`` differs (null-safe) from the previous row of the same key.
+
+    Adds ``previous_value``; the first row of a key gives nothing. See ``with_previous`` for the order.
+    """
+    rows = with_previous(df, keys, ts, value, then_by)
+    changed = (F.col("position") > 1) & ~F.col("previous_value").eqNullSafe(F.col(value))
+    return rows.where(changed).drop("position", "key_rows")
+
+
 def captured_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The displayed price of every successful capture of a catalog product URL.
 
-    Copies of a capture are dropped before parsing (partially in every
-    task). The result is checkpointed: later steps read it more than once.
+    Pages are read right after they meet their URL; copies of a capture are dropped
+    among the small prices. The result is checkpointed: later steps read it more than once.
     """
     targets = shop_urls(catalog).select("shop", "url").distinct()
     ok = snapshots.where(F.col("status") == 200).select("url", "captured_at", "html")
-    pages = ok.join(targets, "url").dropDuplicates(["shop", "url", "captured_at"])
-    found = map_rows(pages, _read_prices, ["shop", "url", "captured_at", "html"], PRICE_CANDIDATES)
+    found = map_rows(ok.join(targets, "url"), _read_prices, ["shop", "url", "captured_at", "html"], PRICE_CANDIDATES)
+    found = found.dropDuplicates(["shop", "url", "captured_at"])
     return checkpoint(found.select("shop", "url", "captured_at", page_price(F.col("shop"), F.col("prices")).alias("price")))
 
 

@@ -105,6 +105,36 @@ def join_offers_fallback(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def join_offers_all(catalog: DataFrame, lines: DataFrame, part: int = 100_000) -> DataFrame:
+    """Every price line of each product's cleaned shop A SKU; a product without one gives one row of nulls.
+
+    A SKU with more than ``part`` products or lines is split: each part of its products
+    meets each part of its lines in a task of its own, so no SKU fills one.
+    """
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.where("key is not null").groupBy("key").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias(name))
+
+    def drawn(id_cols: list[str], count: str):
+        return F.pmod(F.xxhash64(*id_cols), F.col(count)).cast("int")
+
+    line_key = ["message_id", "table_no", "side", "row_no"]
+    products = catalog.select("id", reference_key(F.col("ref_a")).alias("key"))
+    offers = lines.select(reference_key(F.col("ref")).alias("key"), *line_key, "sent_at", F.col("cost").alias("offer_cost"),
+                          normalize_stock(F.col("supplier_stock")).alias("offer_stock"))
+    split = parts(products, "product_parts").join(parts(offers, "line_parts"), "key")
+    known = split.select("key")
+    left = products.join(split, "key").withColumn("i", drawn(["id"], "product_parts")).withColumn(
+        "j", F.explode(F.sequence(F.lit(0), F.col("line_parts") - 1))).select("key", "i", "j", "id")
+    right = offers.join(split, "key").withColumn("j", drawn(line_key, "line_parts")).withColumn(
+        "i", F.explode(F.sequence(F.lit(0), F.col("product_parts") - 1))).drop("product_parts", "line_parts")
+    columns = ["id", F.col("key").alias("ref_a"), "message_id", "sent_at", "table_no", "side", "row_no", "offer_cost", "offer_stock"]
+    matched = left.join(right, ["key", "i", "j"]).select(*columns)
+    # products without a SKU never enter a join, so they do not meet in one task
+    alone = products.where("key is not null").join(known, "key", "left_anti").select("id", "key").union(
+        products.where("key is null").select("id", "key"))
+    return matched.unionByName(alone.select("id", F.col("key").alias("ref_a")), allowMissingColumns=True)
+
+
 def keep_previous_values(catalog: DataFrame, merged: DataFrame) -> DataFrame:
     """A fresh non-null value wins; otherwise the stored one stays."""
     m = merged.select("id", "offer_cost", "offer_stock")

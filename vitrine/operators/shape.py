@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from vitrine import schemas
 from vitrine.functions import is_blank, strip_ws
 from vitrine.functions.margins import above_threshold
+from vitrine.sources.tables import require_columns
 
 PRICE_COLUMNS = ("cost", "price_a", "list_price_a", "price_b", "list_price_b")
 
@@ -35,7 +36,7 @@ def ensure_columns(catalog: DataFrame, shops=schemas.SHOPS, fields=schemas.SHOP_
             else:
                 order.append(name)
             added.append(name)
-    cols = [F.lit(None).cast("string").alias(c) if c in added else F.col(c) for c in order]
+    cols = [F.lit(None).cast("string").alias(c) if c in added else F.col(f"`{c}`") for c in order]
     return catalog.select(*cols)
 
 
@@ -80,13 +81,19 @@ def drop_columns(df: DataFrame, cols) -> DataFrame:
 
 
 def move_columns_after(df: DataFrame, anchor: str, cols) -> DataFrame:
-    """Place ``cols`` (those present) right after ``anchor``."""
+    """Place ``cols`` (those present) right after ``anchor``; without that column nothing moves."""
+    if anchor not in df.columns:
+        return df
     moving = [c for c in cols if c in df.columns and c != anchor]
     rest = [c for c in df.columns if c not in moving]
-    if anchor not in rest:
-        return df.select(*(rest + moving))
-    i = rest.index(anchor) + 1
-    return df.select(*(rest[:i] + moving + rest[i:]))
+    at = rest.index(anchor) + 1
+    return df.select(*[F.col(f"`{c}`") for c in rest[:at] + moving + rest[at:]])
+
+
+def export_order(catalog: DataFrame) -> DataFrame:
+    """The column order that readers of the exported catalog expect: official SKU after id, cost and stock after name."""
+    require_columns(catalog, ["name"], "catalog")
+    return move_columns_after(move_columns_after(catalog, "id", ["official_ref"]), "name", ["cost", "supplier_stock"])
 
 
 def drop_high_margins(df: DataFrame, margin_cols=("margin_a", "margin_b"), threshold: float = 35.0) -> DataFrame:
@@ -103,11 +110,11 @@ def stamp_run_date(df: DataFrame, run_date: dt.date | str) -> DataFrame:
 
 
 def conform_catalog(df: DataFrame) -> DataFrame:
-    """Exactly the catalog columns in catalog order (absent ones null)."""
+    """The catalog columns in catalog order (absent ones null), then all others as they are."""
     cols = []
     for field in schemas.CATALOG.fields:
         if field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if c not in schemas.CATALOG_COLUMNS])

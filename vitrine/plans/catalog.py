@@ -353,3 +353,8 @@ def learned_subcategory(spark: SparkSession, root: str) -> DataFrame:
         I.first_word(F.col("family")).alias("first_word"),
     )
     return I.predict_subcategory(model, rows).select("ref", F.col("subcategory_pred").alias("subcategory_id"))
+
+
+def exported_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalog with its columns in the order of the exported one."""
+    return shape.export_order(store.read_current(spark, root, "catalog"))

@@ -18,7 +18,7 @@ from vitrine.functions import normalize_stock, reference_key
 from vitrine.operators import ids
 from vitrine.operators import reconcile as R
 from vitrine.operators.pages import value_changes
-from vitrine.operators.shape import append_rows, conform_catalog, drop_priceless_rows
+from vitrine.operators.shape import append_rows, conform_catalog, drop_priceless_rows, export_order
 from vitrine.plans.tables import load
 from vitrine.session import checkpoint, fresh_dir
 from vitrine.sources import tables as store
@@ -50,7 +50,7 @@ def sync_catalog(catalog: DataFrame, lines: DataFrame) -> dict:
         "merged": merged,
         "new_offers": new,
         "master": master,
-        "exported": drop_priceless_rows(master),
+        "exported": export_order(drop_priceless_rows(master)),
     }
 
 
@@ -88,7 +88,7 @@ def run_supplier_sync(spark: SparkSession, catalog: DataFrame, lines: DataFrame,
     result = sync_catalog(catalog, lines)
     master_path = store.replace_table(result["master"], out_root, "catalog_master")
     master = spark.read.parquet(master_path)
-    export_path = store.replace_table(drop_priceless_rows(master), out_root, "catalog_export")
+    export_path = store.replace_table(export_order(drop_priceless_rows(master)), out_root, "catalog_export")
     result["master"] = master
     result["exported"] = spark.read.parquet(export_path)
     counts = run_counts_of(lines, catalog, result)
@@ -365,3 +365,15 @@ SUPPLIER_COST_HISTORY_SQL = (
     "SELECT ref, message_id, sent_at, table_no, side, row_no, previous_cost, cost FROM l "
     "WHERE rn > 1 AND previous_cost IS DISTINCT FROM cost"
 )
+
+
+def join_offers_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every supplier price line attached to the products with its SKU."""
+    return R.join_offers_all(load(spark, root, "catalog"), load(spark, root, "price_lines"))
+
+
+JOIN_OFFERS_ALL_SQL = (
+    f"SELECT c.id, c.ref_a, message_id, sent_at, table_no, side, row_no, l.cost AS offer_cost, "
+    f"{D.normalize_stock('supplier_stock')} AS offer_stock FROM (SELECT id, {D.reference_key('ref_a')} AS ref_a FROM catalog) c "
+    f"LEFT JOIN (SELECT *, {_REF} AS key FROM price_lines) l ON l.key = c.ref_a"
+)

@@ -44,7 +44,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     declared = {f.name for f in schema.fields}
-    cols += [F.col(c) for c in df.columns if c not in declared]
+    cols += [F.col(f"`{c}`") for c in df.columns if c not in declared]
     return df.select(*cols)
 
 
