@@ -88,3 +88,24 @@ def test_sync_stops_when_the_catalog_has_no_name_column(spark, tmp_path):
     store.write_table(spark.createDataFrame([], schemas.PRICE_LINES), folder, "price_lines")
     with pytest.raises(store.EmptyInputError):
         supplier.supplier_sync(spark, folder)
+
+
+def test_new_products_keep_the_words_of_their_family(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    build(spark, folder)
+    names = [(1, "PC Portable Norvik A123", 4, "C1"), (2, "pc portable", 4, None), (3, "Onduleur 1", 9, None), (4, "PCPortable", 7, None)]
+    catalog = spark.createDataFrame(names, "id long, name string, subcategory_id long, ref_a string")
+    store.write_table(catalog, folder, "catalog")
+    assert rows_of(mail.new_mail_products(spark, folder)) == [
+        ("AB1", "PC Portable", "1244,000", "EN STOCK", 4), ("C3", "Onduleur", "12,000", None, 9),
+        ("D2", "Projecteur", "500,000", None, -1), ("D4", "Projecteur", None, None, -1)]
+
+
+def test_synced_mail_reaches_the_exported_catalog(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    build(spark, folder)
+    store.write_table(spark.createDataFrame([(1, "Onduleur X", 9, "c.1", "kept")], "id long, name string, subcategory_id long, ref_a string, note string"), folder, "catalog")
+    found = {r.id: (r.name, r.cost, r.supplier_stock, r.subcategory_id, r.ref_a, r.note) for r in mail.supplier_mail_sync(spark, folder).collect()}
+    assert found == {1: ("Onduleur X", "339,000", None, 9, "C1", "kept"), 2: ("PCPortable", "1244,000", "ENSTOCK", -1, "AB1", None),
+                     3: ("Onduleur", "12,000", None, 9, "C3", None), 4: ("Projecteur", "500,000", None, -1, "D2", None)}
+    assert [r.ref for r in mail.preview_offers(spark, folder, 2).collect()] == ["AB-1", "C-1"]

@@ -19,7 +19,7 @@ from vitrine.operators.htmldom import Node, parse
 # Whole-cell texts that a spreadsheet reader takes for a missing value.
 MISSING_TOKENS = frozenset(["", "N/A", "NA", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"])
 
-_HIDDEN = re.compile(r"display:\s*none")
+_HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACE_RUNS = re.compile(r"[\r\n]+|\s{2,}")
 
 

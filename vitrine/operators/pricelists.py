@@ -130,7 +130,7 @@ def _tables(row: dict) -> list[dict]:
     return [about | table_row for table_row in read_tables(read_html_body(row["raw"]))]
 
 
-def extract_html_tables(messages: DataFrame, clean: bool = True) -> DataFrame:
+def extract_html_tables(messages: DataFrame, clean: bool = True, keep_spaces: bool = False) -> DataFrame:
     """Every data row of every table in the first HTML part of each message.
 
     Copies of a message are dropped first, and the body never leaves the
@@ -138,15 +138,17 @@ def extract_html_tables(messages: DataFrame, clean: bool = True) -> DataFrame:
     With ``clean`` the cells also get ``clean_cells``.
     """
     rows = map_rows(distinct_messages(messages), _tables, ["message_id", "sent_at", "raw"], TABLE_ROW)
-    return clean_cells(rows) if clean else rows
+    return clean_cells(rows, keep_spaces) if clean else rows
 
 
-def clean_cells(rows: DataFrame) -> DataFrame:
+def clean_cells(rows: DataFrame, keep_spaces: bool = False) -> DataFrame:
     """Every Unicode separator removed and the ends stripped, for each non-null cell.
 
+    With ``keep_spaces`` words stay apart: each run of white space becomes one space.
     The table reader has already put the cells in compatibility normal form.
     """
-    return rows.withColumn("cells", F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, r"\p{Z}", ""))))
+    space, kept = (r"[\p{Z}\s]+", " ") if keep_spaces else (r"\p{Z}", "")
+    return rows.withColumn("cells", F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, space, kept))))
 
 
 def drop_header_row(rows: DataFrame, words=HEADER_WORDS) -> DataFrame:

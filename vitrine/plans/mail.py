@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import pricelists as L
+from vitrine.operators import reconcile as R
 from vitrine.plans import supplier
 from vitrine.plans.tables import load
 from vitrine.session import checkpoint, fresh_dir
@@ -107,9 +108,11 @@ class NoInputError(RuntimeError):
     """A supplier job found no matching mail or no readable table."""
 
 
-def run_supplier_offers(spark: SparkSession, messages: DataFrame, out_root: str) -> dict:
+def run_supplier_offers(spark: SparkSession, messages: DataFrame, out_root: str, keep_spaces: bool = False) -> dict:
     """The whole extraction job, with its outputs saved under ``out_root``.
 
+    ``keep_spaces`` leaves the words of a cell apart, so that a family reads as in product names.
+
     Fails, writing nothing, when no message matches or no table has a
     readable layout. Writes and returns the staged offers, the rejected
     tables and the counts of extracted lines.
@@ -117,7 +120,7 @@ def run_supplier_offers(spark: SparkSession, messages: DataFrame, out_root: str)
     selected = L.filter_messages(messages)
     if selected.isEmpty():
         raise NoInputError("no supplier message matches the search terms")
-    rows = checkpoint(L.extract_html_tables(selected))
+    rows = checkpoint(L.extract_html_tables(selected, keep_spaces=keep_spaces))
     result = L.offers_from_rows(rows)
     if result["rows"].isEmpty():
         raise NoInputError("no table of the selected mail has a readable layout")
@@ -150,6 +153,15 @@ def supplier_mail_sync(spark: SparkSession, root: str) -> DataFrame:
     return result["exported"]
 
 
+def new_mail_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products in supplier mail whose SKU the catalog lacks, with the subcategory that their family suggests."""
+    catalog = load(spark, root, "catalog")
+    offers = run_supplier_offers(spark, _messages(spark, root), fresh_dir(spark, "mail-products"), keep_spaces=True)["offers"]
+    new = checkpoint(R.select_new_offers(R.dedupe_offers(offers), catalog))
+    categories = R.infer_category(new, catalog).withColumnRenamed("family", "_family")
+    return new.join(categories, new["family"].eqNullSafe(F.col("_family"))).select("ref", "family", "cost", "supplier_stock", "subcategory_id")
+
+
 def require_input(spark: SparkSession, root: str) -> DataFrame:
     """The three input checks of the supplier jobs and whether each passes."""
     messages = _messages(spark, root)
