@@ -5,9 +5,12 @@ Every page below is made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vitrine.functions import decimal_price
+from vitrine import schemas
 from vitrine.operators import discover as X
 from vitrine.operators import margins as M
 from vitrine.operators import pages as P
@@ -30,8 +33,8 @@ def read_product(spark, shop, status, html) -> dict:
 def read_listing(spark, shop, status, html) -> list[dict]:
     """The cards of one captured listing page."""
     pages = spark.createDataFrame([(1, shop, 1, "https://s/l")], "seed_id long, shop string, page_no int, page_url string")
-    current = spark.createDataFrame([("https://s/l", status, html)], "url string, status int, html string")
-    return [card.asDict() for card in X.listing_pages(pages, current).first()["cards"]]
+    captures = spark.createDataFrame([("https://s/l", dt.datetime(2026, 1, 1), status, html)], schemas.PAGE_SNAPSHOTS)
+    return [card.asDict() for card in X.listing_pages(pages, captures).first()["cards"]]
 
 
 def test_selectors_and_text_modes():

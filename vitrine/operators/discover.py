@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from vitrine import schemas
 from vitrine.operators import ids
-from vitrine.operators.pages import SHOP_COLUMNS, is_http, shop_urls
+from vitrine.operators.pages import SHOP_COLUMNS, is_http, newest_captures, shop_urls
 from vitrine.operators.rowmap import map_rows
 from vitrine.operators.shops import PROFILES, card_price, read_listing, shop_ref
 
@@ -82,15 +82,13 @@ def _read_cards(row: dict) -> list[dict]:
              "page_url": row["page_url"], "captured": row["captured"], "cards": cards}]
 
 
-def listing_pages(pages: DataFrame, current: DataFrame) -> DataFrame:
+def listing_pages(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every candidate page with its current capture parsed into cards.
 
-    ``current`` is ``current_captures``; an uncaptured page has no cards.
+    An uncaptured page has no cards.
     """
-    caps = current.select(F.col("url").alias("page_url"), "status", "html", F.lit(True).alias("captured"))
-    # Keep only captures of listing pages first: the page list is the small
-    # side, so the planner can broadcast it and page bodies are not shuffled.
-    caps = caps.join(pages.select("page_url").distinct(), "page_url", "left_semi")
+    caps = newest_captures(snapshots, pages.select(F.col("page_url").alias("url"))).dropDuplicates(["url"]).select(
+        F.col("url").alias("page_url"), "status", "html", F.lit(True).alias("captured"))
     joined = pages.join(caps, "page_url", "left").withColumn(
         "captured", F.coalesce(F.col("captured"), F.lit(False)))
     found = map_rows(joined, _read_cards,

@@ -90,6 +90,18 @@ def current_captures(snapshots: DataFrame) -> DataFrame:
         "url", "c.captured_at", "c.status", "c.html", "captures")
 
 
+def newest_captures(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+    """The current captures of the given URLs (column ``url``); stored copies of one stay.
+
+    The capture to read is chosen from narrow columns. Page bodies meet only that
+    choice, so those of other URLs and older captures never leave the scan
+    while the choice is small enough to be sent to every task.
+    """
+    wanted = urls.select("url").where("url is not null").distinct()
+    newest = snapshots.select("url", "captured_at").join(wanted, "url", "left_semi").groupBy("url").agg(F.max("captured_at").alias("captured_at"))
+    return snapshots.select("url", "captured_at", "status", "html").join(newest, ["url", "captured_at"])
+
+
 def shop_urls(catalog: DataFrame) -> DataFrame:
     """(id, shop, url) for each non-null shop URL of the catalog."""
     return catalog.select(
@@ -149,15 +161,15 @@ def _read_candidates(row: dict) -> list[dict]:
     return [{"shop": row["shop"], "url": row["url"], "captured_at": row["captured_at"], "fetch_ok": fetched, **found}]
 
 
-def read_product_pages(targets: DataFrame, current: DataFrame) -> DataFrame:
-    """Parse the current capture of each (shop, url) target once.
+def read_product_pages(targets: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Parse the current capture of each (shop, url) target.
 
-    ``current`` is ``current_captures``. Targets without a capture give no
+    Copies are dropped among the parsed fields. Targets without a capture give no
     row. The result holds every field later steps need (price, stock, SKU,
     specifications), so pages are never parsed twice.
     """
     t = targets.select("shop", "url").where(F.col("url").isNotNull()).distinct()
-    return read_pages(t.join(current.select("url", "captured_at", "status", "html"), "url"))
+    return read_pages(newest_captures(snapshots, t).join(t, "url")).dropDuplicates(["shop", "url"])
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -179,7 +191,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
 def catalog_details(catalog: DataFrame, snapshots: DataFrame, shop: str) -> DataFrame:
     """Details of the current captures of the catalog's distinct URLs of one shop."""
     targets = catalog.select(F.lit(shop).alias("shop"), F.col(SHOP_COLUMNS[shop]).alias("url"))
-    return read_product_pages(targets, current_captures(snapshots))
+    return read_product_pages(targets, snapshots)
 
 
 def refresh_shop_prices(catalog: DataFrame, details: DataFrame) -> DataFrame:

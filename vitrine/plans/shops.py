@@ -131,13 +131,13 @@ def first_matching_spec(spark: SparkSession, root: str) -> DataFrame:
 def refresh_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
     """The catalog with both shops' prices, stock and SKU refreshed from current captures."""
     catalog = conform_catalog(ensure_columns(load(spark, root, "catalog")))
-    return _refresh(catalog, P.current_captures(_snapshots(spark, root)))
+    return _refresh(catalog, _snapshots(spark, root))
 
 
-def _refresh(catalog: DataFrame, current: DataFrame) -> DataFrame:
+def _refresh(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     targets = P.shop_urls(catalog).where(P.is_http(F.col("url"))).select("shop", "url")
     # parsed once; the refresh reads it once per shop
-    details = checkpoint(P.read_product_pages(targets, current))
+    details = checkpoint(P.read_product_pages(targets, snapshots))
     return P.refresh_shop_prices(catalog, details)
 
 
@@ -185,7 +185,7 @@ EXPAND_PAGE_URLS_SQL = (
 def _listing(spark, root) -> DataFrame:
     seeds = load(spark, root, "seeds")
     pages = X.expand_page_urls(X.route_seeds(seeds))
-    return X.listing_pages(pages, P.current_captures(_snapshots(spark, root)))
+    return X.listing_pages(pages, _snapshots(spark, root))
 
 
 def cut_pagination(spark: SparkSession, root: str) -> DataFrame:
@@ -224,18 +224,17 @@ def first_seen_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discovery(catalog: DataFrame, attributes: DataFrame, seeds: DataFrame,
-              current: DataFrame) -> dict:
+              snapshots: DataFrame) -> dict:
     """New products, attributes and values found in the stored listings.
 
-    ``current`` is ``current_captures`` of the page log. Listing and
-    detail pages are parsed once each; the parsed pages are checkpointed
+    ``snapshots`` is the page log. Listing and detail pages are parsed once each; the parsed pages are checkpointed
     because several outputs read them.
     """
     pages = X.expand_page_urls(X.route_seeds(seeds))
-    listing = checkpoint(X.listing_pages(pages, current))
+    listing = checkpoint(X.listing_pages(pages, snapshots))
     cards = X.listing_cards(X.cut_pagination(listing))
     first = checkpoint(X.first_seen_url(X.select_unseen_urls(X.filter_http_urls(cards), catalog)))
-    details = checkpoint(P.read_product_pages(first.select("shop", "url"), current))
+    details = checkpoint(P.read_product_pages(first.select("shop", "url"), snapshots))
     new_rows = checkpoint(X.build_discovered_rows(first, seeds, details, ids.next_id(catalog)))
     products = new_rows.select(
         F.col("id").alias("product_id"),
@@ -255,7 +254,7 @@ def discovery(catalog: DataFrame, attributes: DataFrame, seeds: DataFrame,
 def _discovery(spark, root) -> dict:
     return discovery(conform_catalog(ensure_columns(load(spark, root, "catalog"))),
                      load(spark, root, "attributes"), load(spark, root, "seeds"),
-                     P.current_captures(_snapshots(spark, root)))
+                     _snapshots(spark, root))
 
 
 def build_discovered_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -290,11 +289,8 @@ def run_competitor_refresh(spark: SparkSession, root: str, out_root: str, refres
     values = load_optional(spark, stored, "attribute_values")
     seeds = load(spark, root, "seeds")
     snapshots = _snapshots(spark, root)
-    # The newest capture of every URL, read by three parse passes: listing
-    # pages, new product pages and known product pages.
-    current = checkpoint(P.current_captures(snapshots))
-    found = discovery(catalog, attributes, seeds, current)
-    base = _refresh(catalog, current) if refresh else catalog
+    found = discovery(catalog, attributes, seeds, snapshots)
+    base = _refresh(catalog, snapshots) if refresh else catalog
     new_catalog = append_rows(base, found["new_rows"])
     new_attributes = append_rows(attributes, found["registered"].select("id", "name", "subcategory_id"))
     new_values = append_rows(values, found["values"].select("product_id", "attribute_id", "value"))
