@@ -42,6 +42,12 @@ ASIDE_NAMES = frozenset(
     "contentinfo consent cookie cookies dialog disqus footer form hidden login menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promoted related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget alert".split())
+#: Words that only say what kind of box an element is. Inside an article a name counts if it has no others:
+#: "share-buttons" and "related-posts" do, "market-share" and "widget-text" do not.
+BOX_NAMES = frozenset(
+    "area article articles bar block bottom box btn button buttons container cta group icons inline inner item items left link links "
+    "list module panel post posts right row section slot stories tools top unit wrap wrapper".split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
 #: Names of what readers write, which can be longer than the article.
 TALK_NAMES = frozenset(["comment", "comments", "disqus", "replies"])
@@ -96,7 +102,13 @@ def sets_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, froze
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True, names
         elif name in ("class", "id", "role"):
-            words = set(re.split(r"[^a-z0-9]+", value))
+            if tag in HEADINGS and name != "role":
+                continue  # named after what it says
+            words = set()
+            for part in value.split():
+                own = set(re.split(r"[^a-z0-9]+", part)) - {""}
+                if not in_article or all(w in ASIDE_NAMES or w in BOX_NAMES or w.isdigit() for w in own):
+                    words |= own
             found = words & ASIDE_NAMES | (frozenset() if in_article else words & HEADER_NAMES)
             if found and name == "role":
                 return True, names
@@ -225,7 +237,7 @@ def first_label(block: Block, listed: bool = True) -> bool | None:
     ``listed``: there every long block with few links is text.
     """
     if block.linked > MAX_LINKS * len(block.text):
-        return False
+        return None if block.in_article else False  # an author's name or a source; menus are set aside as elements
     if len(block.text) < SHORT:
         return None
     found, words = function_words(block.text)
@@ -239,7 +251,8 @@ def main_text(html: str | None) -> str:
 
     An undecided block takes the label of the nearest decided one; between two
     equally near, or without any, it counts as text if it lies in an article
-    element. Where a page has such elements, nothing outside them is text.
+    element. Where a page has such elements, nothing outside them is text. Long
+    blocks without running text, such as code, count as text only between two blocks that are.
     """
     blocks = text_blocks(html or "")
     if any(b.in_article for b in blocks):
@@ -247,6 +260,8 @@ def main_text(html: str | None) -> str:
     labels = [first_label(b) for b in blocks]
     if any(not label and is_running(b) for b, label in zip(blocks, labels)) and not in_listed_language(blocks):
         labels = [first_label(b, listed=False) for b in blocks]
+    between = [label is False and is_running(b) for b, label in zip(blocks, labels)]
+    labels = [None if b else label for b, label in zip(between, labels)]
     far = len(blocks) + 1
     before, after = [], []
     for out, order in ((before, labels), (after, labels[::-1])):
@@ -255,7 +270,11 @@ def main_text(html: str | None) -> str:
             distance, label = (0, own) if own is not None else (distance + 1, label)
             out.append((distance, label))
     kept = []
-    for block, left, right in zip(blocks, before, after[::-1]):
+    for block, left, right, both in zip(blocks, before, after[::-1], between):
+        if both:
+            if left[1] and right[1]:
+                kept.append(block.text)
+            continue
         near = {label for distance, label in (left, right) if label is not None and distance == min(left[0], right[0])}
         if near == {True} or near != {False} and block.in_article:
             kept.append(block.text)
