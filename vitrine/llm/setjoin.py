@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from vitrine.session import ship_package
 
 ROUNDS, PARTNERS = 2, 6  # comparisons of each node before all that is left is compared in full
 PART = 200  # texts that one copy of a much compared text meets
-SKETCH_WORDS = 4
+BLOCK = 2000  # texts of a long list that are compared with each other in one place
+SKETCH_WORDS, SHORT_WORDS = 4, 32
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
@@ -67,6 +69,13 @@ def sketch_of(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((places & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches of equal length, one per row, folded to at most ``words`` words."""
+    if sketches.shape[1] <= words:
+        return sketches
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, words), axis=1)
+
+
 def bits_apart(a: bytes, b: bytes) -> int:
     """In how many bits two sketches differ once the longer is folded to the length of the shorter.
 
@@ -150,6 +159,45 @@ class Segments:
             top = self.band(top + 1)
 
 
+def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row pairs of each list that sizes and short sketches allow to be similar.
+
+    Rows of a list stand together. Every row is compared with the one after it, then
+    with the second after it and so on, all lists at once. Rows of one group, or of
+    one side where two parts of a long list meet, are not compared.
+    """
+    column = {c: rows.column(c).to_numpy() for c in ("signature", "i", "j", "own", "group", "size")}
+    n = rows.num_rows
+    begins = np.ones(n + 1, bool)
+    begins[1:-1] = np.any([column[c][1:] != column[c][:-1] for c in ("signature", "i", "j")], axis=0)
+    starts = np.flatnonzero(begins)
+    ends = np.repeat(starts[1:], np.diff(starts))
+    sketches = rows.column("short").combine_chunks()
+    width = pc.binary_length(sketches).to_numpy() // 8
+    short = {int(w): np.zeros((n, w), np.int64) for w in np.unique(width)}
+    for w in short:
+        whole = np.frombuffer(b"".join(sketches.filter(pa.array(width == w)).to_pylist()), np.int64).reshape(-1, w)
+        for less in short:
+            if less <= w:
+                short[less][width == w] = folded(whole, less)
+    at, step, found = np.arange(n), 0, [(np.zeros(0, np.int64),) * 2]
+    while len(at):
+        step += 1
+        at = at[at + step < ends[at]]
+        x, y = at, at + step
+        sizes = column["size"][x], column["size"][y]
+        fit = ((column["group"][x] != column["group"][y]) & ((column["i"][x] == column["j"][x]) | (column["own"][x] != column["own"][y]))
+               & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)))
+        x, y = x[fit], y[fit]
+        least, both = np.minimum(width[x], width[y]), column["size"][x] + column["size"][y]
+        for w, bits in short.items():
+            a, b = x[least == w], y[least == w]
+            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * both[least == w]
+            found.append((a[near], b[near]))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def by_slices(make):
     """A function over Arrow batches that answers slice by slice."""
     def run(batches):
@@ -176,17 +224,18 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
     def describe(rows):
         sets = shingle_sets(rows.column("text"), words)
         sketches = [sketch_of(s) for s in sets]
-        folded = np.array([np.bitwise_xor.reduce(s.reshape(-1, SKETCH_WORDS)) for s in sketches]).reshape(-1, SKETCH_WORDS)
+        bounds = np.array([folded(s[None], SKETCH_WORDS)[0] for s in sketches]).reshape(-1, SKETCH_WORDS)
         return {"doc_id": rows.column("doc_id"), "x": rows.column("x"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()), **{c: folded[:, i] for i, c in enumerate(SKETCH)}}
+                "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
+                "short": pa.array([folded(s[None], SHORT_WORDS).tobytes() for s in sketches], pa.binary()), **{c: bounds[:, i] for i, c in enumerate(SKETCH)}}
 
     keyed = docs.withColumn("x", F.xxhash64("text"))
-    sets = stored(keyed.mapInArrow(by_slices(describe), "doc_id long, x long, n_shingles long, node long, sketch binary, "
+    sets = stored(keyed.mapInArrow(by_slices(describe), "doc_id long, x long, n_shingles long, node long, sketch binary, short binary, "
                                    + ", ".join(f"{c} long" for c in SKETCH)), "shingle-sets")
     nodes = stored(sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "x")).alias("example"), F.first("n_shingles").alias("size"),
-        *[F.first(c).alias(c) for c in ["sketch", *SKETCH]]), "nodes")
+        *[F.first(c).alias(c) for c in ["sketch", "short", *SKETCH]]), "nodes")
 
     def sign(batches):
         seen: set[int] = set()
@@ -238,6 +287,25 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
             keep = [(100 + percent) * bits_apart(x, y) <= (100 - percent) * size for x, y, size in zip(a, b, sizes)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    def meet(batches):
+        """The pairs of nodes that are close in a list; the last list of a batch waits for the rest of it."""
+        held = None
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            last = np.all([rows.column(c).to_numpy() == rows.column(c)[-1].as_py() for c in ("signature", "i", "j")], axis=0)
+            ready, held = rows.slice(0, int(np.argmax(last))), rows.slice(int(np.argmax(last)))
+            if ready.num_rows:
+                yield named_pairs(ready)
+        if held is not None:
+            yield named_pairs(held)
+
+    def named_pairs(rows: pa.Table) -> pa.RecordBatch:
+        x, y = close_in_lists(rows, percent)
+        ends = np.sort(rows.column("node").to_numpy()[np.stack([x, y])], axis=0)
+        ends = np.unique(ends, axis=1)
+        return pa.RecordBatch.from_pydict({"a": ends[0], "b": ends[1]})
+
     def compare(batches):
         """Pairs of similar nodes, from texts sorted so that each group begins with the one that all others meet."""
         met = np.zeros(0, np.uint64)
@@ -297,12 +365,14 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
         found = verified(with_bounds(with_bounds(pairs, "a"), "b").where(not_ruled_out()).select("a", "b"))
         links = found if links is None else links.union(found)
         groups = component_labels(links)
-    # whatever still shares a signature without being connected is compared in full
-    left = unsettled(groups).withColumn("main", F.first("group").over(same))
-    left = stored(with_bounds(left.withColumnRenamed("node", "a"), "a"), "left-over")
-    right = left.select("signature", *[F.col(f"a{c}").alias(f"b{c}") for c in ["", *[f"_{c}" for c in bounds]]], F.col("group").alias("b_group"))
-    rest = left.where("group <> main").join(right, (left.signature == right.signature) & (F.col("group") != F.col("b_group")) & not_ruled_out())
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # whatever still shares a signature without being connected is compared in full, list by list
+    left = unsettled(groups)
+    parts = left.groupBy("signature").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    left = (left.join(parts, "signature").withColumn("own", F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .join(nodes.select("node", "size", "short"), "node")
+            .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "group", "size", "short"))
+    rest = left.repartition("signature", "i", "j").sortWithinPartitions("signature", "i", "j").mapInArrow(meet, "a long, b long").distinct()
     groups = component_labels(links.union(verified(rest)))
 
     named = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("group"))
