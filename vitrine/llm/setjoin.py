@@ -163,39 +163,39 @@ def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     """The row pairs of each list that sizes and short sketches allow to be similar.
 
     Rows of a list stand together. Every row is compared with the one after it, then
-    with the second after it and so on, all lists at once. Rows of one group, or of
-    one side where two parts of a long list meet, are not compared.
+    with the second after it and so on, all lists at once, longest first. Sketches are
+    folded to the shortest of their list. Rows of one group, or of one side where two
+    parts of a long list meet, are not compared.
     """
-    column = {c: rows.column(c).to_numpy() for c in ("signature", "i", "j", "own", "group", "size")}
-    n = rows.num_rows
-    begins = np.ones(n + 1, bool)
-    begins[1:-1] = np.any([column[c][1:] != column[c][:-1] for c in ("signature", "i", "j")], axis=0)
-    starts = np.flatnonzero(begins)
-    ends = np.repeat(starts[1:], np.diff(starts))
+    signature, i, j, own, group, size = (rows.column(c).to_numpy() for c in ("signature", "i", "j", "own", "group", "size"))
+    begins = np.ones(len(size), bool)
+    begins[1:] = np.any([c[1:] != c[:-1] for c in (signature, i, j)], axis=0)
+    number, starts = np.cumsum(begins) - 1, np.flatnonzero(begins)
+    length = np.diff(np.append(starts, len(size)))[number]
     sketches = rows.column("short").combine_chunks()
-    width = pc.binary_length(sketches).to_numpy() // 8
-    short = {int(w): np.zeros((n, w), np.int64) for w in np.unique(width)}
-    for w in short:
-        whole = np.frombuffer(b"".join(sketches.filter(pa.array(width == w)).to_pylist()), np.int64).reshape(-1, w)
-        for less in short:
-            if less <= w:
-                short[less][width == w] = folded(whole, less)
-    at, step, found = np.arange(n), 0, [(np.zeros(0, np.int64),) * 2]
-    while len(at):
-        step += 1
-        at = at[at + step < ends[at]]
-        x, y = at, at + step
-        sizes = column["size"][x], column["size"][y]
-        fit = ((column["group"][x] != column["group"][y]) & ((column["i"][x] == column["j"][x]) | (column["own"][x] != column["own"][y]))
-               & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)))
-        x, y = x[fit], y[fit]
-        least, both = np.minimum(width[x], width[y]), column["size"][x] + column["size"][y]
-        for w, bits in short.items():
-            a, b = x[least == w], y[least == w]
-            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
-            near = (100 + percent) * apart <= (100 - percent) * both[least == w]
-            found.append((a[near], b[near]))
-    return tuple(np.concatenate(side) for side in zip(*found))
+    own_width = pc.binary_length(sketches).to_numpy() // 8
+    width = np.minimum.reduceat(own_width, starts)[number]
+    side = np.where(i == j, -1 - np.arange(len(size)), own)
+    found = [(np.zeros(0, np.int64),) * 2]
+    for w in np.unique(width):
+        at = np.flatnonzero(width == w)
+        at = at[np.argsort(-length[at], kind="stable")]
+        bits = np.zeros((w, len(at)), np.int64)
+        for v in np.unique(own_width[at]):
+            same = np.flatnonzero(own_width[at] == v)
+            whole = np.frombuffer(b"".join(sketches.take(pa.array(at[same])).to_pylist()), np.int64)
+            bits[:, same] = folded(whole.reshape(-1, v), w).T
+        lists, groups, sides, sizes, lengths = (c[at] for c in (number, group, side, size, length))
+        for step in range(1, int(lengths[0])):
+            end = int(np.searchsorted(-lengths, -step))  # rows of lists longer than the step
+            x, y = slice(0, end - step), slice(step, end)
+            apart = np.bitwise_count(bits[:, x] ^ bits[:, y]).sum(0, dtype=np.int32)
+            near = np.flatnonzero((lists[x] == lists[y]) & ((100 + percent) * apart <= (100 - percent) * (sizes[x] + sizes[y])))
+            a, b = near, near + step
+            fit = ((groups[a] != groups[b]) & (sides[a] != sides[b])
+                   & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])))
+            found.append((at[a[fit]], at[b[fit]]))
+    return tuple(np.concatenate(ends) for ends in zip(*found))
 
 
 def by_slices(make):
