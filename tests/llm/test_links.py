@@ -29,6 +29,21 @@ def test_near_vectors_against_all_pairs(spark):
     assert link_near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_every_length(spark):
+    rng = np.random.default_rng(1)
+    rows, near = [], {}
+    for size in (1, 2, 24, 48):
+        base = rng.normal(size=(30, size))
+        group = np.vstack([base, base + rng.normal(size=base.shape) * 0.15]).astype(np.float32).astype(np.float64)
+        units = group / np.linalg.norm(group, axis=1, keepdims=True)
+        near |= {len(rows) + i: int(n) - 1 for i, n in enumerate((units @ units.T >= 0.95).sum(1))}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(group)]
+    rows.append((len(rows), [1e200, 0.0, 0.0]))  # its square is no finite number
+    rows.append((len(rows), [1e-200, 0.0, 0.0]))
+    found = {r.vec_id: r.n_links for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == near | {len(rows) - 2: 1, len(rows) - 1: 1}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up conversation
     calls = "array<struct<id: string, name: string, arguments: string, after: array<string>>>"

@@ -1,15 +1,18 @@
 """Near-duplicate vectors by counting collisions on one-dimensional projections.
 
 Vectors that point in nearly the same direction lie close together on every
-projection line. Each vector is projected on many random lines. On a few of
-them, cells of neighbouring vectors bring possible pairs into the same task; on
-the rest, a pair collides wherever one vector lies in the window centred on the
-other. Pairs with enough collisions are compared exactly.
+projection line. Each vector is projected on many random lines. In the middle of
+a line's order a window holds a large share of all vectors, so most lines serve
+by their far end only: the few vectors that stand there meet. The pairs that meet
+are then counted on further lines: two vectors collide on a line if one lies in
+the window centred on the other. Pairs with enough collisions are compared exactly.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +26,54 @@ from vitrine.session import ship_package
 
 LINES = 32  # lines on which collisions are counted
 BLOCK = 1000
+NORMAL = NormalDist()
 
 
-def normal_cdf(x: float) -> float:
-    return (1 + math.erf(x / math.sqrt(2))) / 2
+@lru_cache(maxsize=8)
+def random_lines(size: int, count: int, seed: int) -> np.ndarray:
+    return np.random.default_rng([seed, size]).normal(size=(size, count))
 
 
 class Projections:
-    """Random lines, cell sizes and the collision count that keep the wanted recall at the lowest similarity.
+    """How many lines there are, where their far ends begin, and how many collisions a pair needs.
 
-    On a random line, two unit vectors of ``size`` dimensions with the given
-    cosine differ by about a normal value of deviation ``sqrt(2 - 2 cosine) /
-    sqrt(size)``. ``cell_lines`` lines together make one table of cells; it
-    grows with the logarithm of the number of vectors, so that cells stay small.
+    A unit vector of any length falls on a line of normal values as a standard
+    normal value, and two of them with correlation equal to their cosine. So the
+    chance that a pair meets at the end of a line is known, whatever the data.
+    About ``2 sqrt(vectors)`` vectors stand at each end; the number of lines and the
+    pairs that each vector meets both grow with that root.
     """
 
-    def __init__(self, size: int, vectors: int, cosine: float, recall: float, seed: int = 0):
-        rng = np.random.default_rng(seed)
-        near, all_over = math.sqrt(2 - 2 * cosine) / math.sqrt(size), 1 / math.sqrt(size)
-        self.cosine, self.cell = cosine, 2.5 * all_over
-        shared = 1 - near * math.sqrt(2 / math.pi) / self.cell  # chance that a near pair shares a line's cell
-        self.cell_lines = max(2, math.ceil(math.log(max(vectors, 2) / 50) / math.log(1 / 0.45)))
-        self.tables = math.ceil(math.log(1 - recall) / math.log(1 - shared ** self.cell_lines))
+    def __init__(self, vectors: int, cosine: float, recall: float, seed: int = 0):
+        self.cosine, self.seed = cosine, seed
+        near = math.sqrt(max(2 - 2 * cosine, 1e-12))
+        self.end = NORMAL.inv_cdf(1 - min(0.25, 2 / math.sqrt(max(vectors, 1))))
+        at = np.linspace(self.end, self.end + 8, 4001)
+        other = [1 - NORMAL.cdf((self.end - cosine * x) / math.sqrt(max(1 - cosine ** 2, 1e-12))) for x in at]
+        both = float(np.sum([NORMAL.pdf(x) * o for x, o in zip(at, other)]) * (at[1] - at[0]))
+        self.count = math.ceil(math.log(1 - recall) / math.log(1 - both))
         self.window = 1.5 * near
-        hit = 2 * normal_cdf(1.5) - 1
+        hit = 2 * NORMAL.cdf(1.5) - 1
         # three deviations below the mean number of collisions of a pair that is just similar enough
         self.least = math.floor(LINES * hit - 3 * math.sqrt(LINES * hit * (1 - hit)))
-        lines = rng.normal(size=(size, LINES + self.tables * self.cell_lines))
-        self.lines = lines / np.linalg.norm(lines, axis=0)
-        self.shifts = rng.random(self.tables * self.cell_lines) * self.cell
-        self.keys = rng.integers(1, 1 << 62, self.cell_lines) | 1
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """The cell of every vector in every table."""
-        steps = np.floor((units @ self.lines[:, LINES:] + self.shifts) / self.cell).astype(np.int64)
-        return (steps.reshape(len(units), self.tables, self.cell_lines) * self.keys).sum(2)
+    def ends(self, embedding: pa.Array) -> pa.Array:
+        """The lines at whose far end each vector stands, in ascending order; vectors may differ in length."""
+        out = np.empty(len(embedding), object)
+        sizes = pc.list_value_length(embedding).to_numpy()
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            lines = random_lines(int(size), LINES + self.count, self.seed)[:, LINES:]
+            far = unit_rows(embedding.take(pa.array(rows))) @ lines > self.end
+            for row, line in zip(rows, far):
+                out[row] = np.flatnonzero(line)
+        return pa.array(list(out), pa.list_(pa.int32()))
 
     def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which vectors of ``a`` are near duplicates of which of ``b``."""
+        lines = random_lines(a.shape[1], LINES + self.count, self.seed)[:, :LINES]
         counts = np.zeros((len(a), len(b)), np.int8)
-        for x, y in zip((a @ self.lines[:, :LINES]).T.astype(np.float32), (b @ self.lines[:, :LINES]).T.astype(np.float32)):
+        for x, y in zip((a @ lines).T.astype(np.float32), (b @ lines).T.astype(np.float32)):
             counts += np.abs(x[:, None] - y) <= self.window
         rows, columns = np.nonzero(counts >= self.least)
         out = np.zeros(counts.shape, bool)
@@ -73,85 +84,93 @@ class Projections:
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
-    size = len(column.values) // max(1, len(column))
+    size = len(column.flatten()) // max(1, len(column))
     rows = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # squares of very large or small components stay finite
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
+def met_before(a: pa.Array, b: pa.Array, line: int) -> np.ndarray:
+    """Which vectors of ``a`` and ``b`` meet at the end of an earlier line than ``line`` too."""
+    known, sides = {}, []
+    for ends in (a.to_pylist(), b.to_pylist()):
+        sides.append([[known.setdefault(e, len(known)) for e in row if e < line] for row in ends])
+    marks = [np.zeros((len(side), len(known)), np.float32) for side in sides]
+    for mark, side in zip(marks, sides):
+        for row, places in enumerate(side):
+            mark[row, places] = 1
+    return marks[0] @ marks[1].T > 0
+
+
+def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999) -> DataFrame:
     """Link ``vec_id, embedding`` rows whose cosine is at least ``cosine``, in double precision.
 
     Returns ``vec_id, n_links`` (other rows linked directly), ``component_id``
     (the smallest vec_id reachable by links, itself included) and ``kept``.
-    ``recall`` is the share of pairs at exactly that cosine to be found; closer
-    pairs are found more surely, and nothing below it is ever linked. Vectors
-    that are null, zero, of an unusual length or not finite link with nothing.
-    Equal vectors are compared once and counted as often as they occur. Every
-    repeated row counts as a vector of its own; other columns are ignored.
+    ``recall`` is the share of pairs at exactly that cosine that are brought
+    together; closer pairs meet more surely, and nothing below it is ever linked.
+    Vectors of different lengths never link. Vectors that are null, empty, zero or
+    not finite link with nothing. Equal vectors are compared once and counted as
+    often as they occur. Every repeated row counts as a vector of its own; other
+    columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    sound = rows.where(F.size("embedding") > 0).where(
-        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return alone
-    lines = Projections(lengths["size"], lengths["count"], cosine, recall)
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
     key = F.struct(F.xxhash64("embedding").alias("x"), F.hash("embedding").alias("y"))
-    sound = sound.where(F.size("embedding") == lengths["size"]).withColumn("key", key)
+    fit = F.coalesce((F.size("embedding") > 0) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
+    sound = rows.where(fit).withColumn("key", key)
+    lines = Projections(sound.count(), cosine, recall)
+
+    @F.arrow_udf("array<int>")
+    def ends(embedding: pa.Array) -> pa.Array:
+        return lines.ends(embedding)
+
     # equal vectors become one node, named by their smallest id; null ids take part under their hash
     nodes = stored(sound.groupBy("key").agg(
         F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"),
-        F.coalesce(F.min("vec_id"), F.min("key.x")).alias("node")), "vectors")
-
-    @F.arrow_udf("array<long>")
-    def cells(embedding: pa.Array) -> pa.Array:
-        return pa.array(list(lines.cells(unit_rows(embedding))), pa.list_(pa.int64())) if len(embedding) else pa.array([], pa.list_(pa.int64()))
-
-    placed = nodes.withColumn("cells", cells("embedding")).select(
-        "node", "copies", "embedding", "cells", F.posexplode("cells").alias("table", "cell"))
-    placed = stored(placed, "cells")
-    # a cell with many vectors is compared block by block, each pair of blocks in a group of its own
-    crowded = (placed.groupBy("table", "cell").agg(F.count(F.lit(1)).alias("members"))
-               .where("members > 1").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")))
+        F.coalesce(F.min("vec_id"), F.min("key.x")).alias("node")).withColumn("ends", ends("embedding")), "vectors")
+    # an end with many vectors is compared block by block, each pair of blocks in a group of its own
+    size = F.size("embedding").alias("size")
+    crowded = (nodes.select(size, F.explode("ends").alias("line")).groupBy("size", "line").agg(F.count(F.lit(1)).alias("members"))
+               .where("members > 1").select("size", "line", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")
-    groups = (placed.join(crowded, ["table", "cell"]).withColumn("own", own)
+    groups = (nodes.select("node", "copies", "embedding", "ends", size, F.explode("ends").alias("line"))
+              .join(crowded, ["size", "line"]).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("table", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      "own", "node", "copies", "embedding", "cells"))
+              .select("size", "line", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      "own", "node", "copies", "embedding", "ends"))
 
     def compare(group: pa.Table) -> pa.Table:
-        table, i, j = (group.column(c)[0].as_py() for c in ("table", "i", "j"))
+        line, i, j = (group.column(c)[0].as_py() for c in ("line", "i", "j"))
         sides = [group.filter(pc.equal(group.column("own"), k)).combine_chunks() for k in ((i,) if i == j else (i, j))]
         found = {}
         if all(len(s) for s in sides):
             units = [unit_rows(s.column("embedding").combine_chunks()) for s in sides]
-            cells = [np.array(s.column("cells").to_pylist()) for s in sides]
             a, b = 0, len(sides) - 1
             links = lines.links(units[a], units[b])
             if i == j:
                 links = np.triu(links, 1)
+            if links.any():  # a pair is counted where it meets first
+                links &= ~met_before(sides[a].column("ends"), sides[b].column("ends"), line)
             x, y = np.nonzero(links)
-            first = ~(cells[a][x, :table] == cells[b][y, :table]).any(1)  # else an earlier table has counted the pair
-            x, y = x[first], y[first]
             nodes = [s.column("node").to_numpy() for s in sides]
             copies = [s.column("copies").to_numpy() for s in sides]
             for side, own, other, theirs in ((a, x, y, b), (b, y, x, a)):
                 total = np.bincount(own, weights=copies[theirs][other], minlength=len(nodes[side]))
-                least = np.full(len(nodes[side]), np.iinfo(np.int64).max)
-                np.minimum.at(least, own, nodes[theirs][other])
                 for at in np.flatnonzero(total):
-                    n, m = found.get(int(nodes[side][at]), (0, np.iinfo(np.int64).max))
-                    found[int(nodes[side][at])] = (n + int(total[at]), min(m, int(least[at])))
+                    node = int(nodes[side][at])
+                    found[node] = found.get(node, 0) + int(total[at])
             roots = local_roots(nodes[a][x], nodes[b][y])
-            found = {node: (n, roots[node]) for node, (n, _) in found.items()}
+            found = {node: (n, roots[node]) for node, n in found.items()}
         return pa.table({"node": pa.array(found, pa.int64()), "links": pa.array([v[0] for v in found.values()], pa.int64()),
                          "near": pa.array([v[1] for v in found.values()], pa.int64())})
 
-    links = stored(groups.groupBy("table", "cell", "i", "j").applyInArrow(compare, "node long, links long, near long"), "links")
+    links = stored(groups.groupBy("size", "line", "i", "j").applyInArrow(compare, "node long, links long, near long"), "links")
     components = component_labels(links.select(F.col("node").alias("a"), F.col("near").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (nodes.select("key", "node", "copies").join(counts, "node", "left").join(components, "node", "left")
@@ -159,9 +178,6 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float =
                      F.coalesce("component", "node").alias("component_id")))
     linked = sound.select("vec_id", "key").join(found, "key").select(
         "vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
-    fit = F.coalesce((F.size("embedding") == lengths["size"]) & F.forall(
-        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("embedding", lambda x: x != 0), F.lit(False))
     return linked.unionByName(rows.where(~fit).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                                       F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")))
 
