@@ -54,8 +54,8 @@ class Projections:
         self.count = math.ceil(math.log(1 - recall) / math.log(1 - both))
         self.window = 1.5 * near
         hit = 2 * NORMAL.cdf(1.5) - 1
-        # three deviations below the mean number of collisions of a pair that is just similar enough
-        self.least = math.floor(LINES * hit - 3 * math.sqrt(LINES * hit * (1 - hit)))
+        # four deviations below the mean number of collisions of a pair that is just similar enough
+        self.least = math.floor(LINES * hit - 4 * math.sqrt(LINES * hit * (1 - hit)))
 
     def ends(self, embedding: pa.Array) -> pa.Array:
         """The lines at whose far end each vector stands, in ascending order; vectors may differ in length."""
