@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -47,6 +49,23 @@ def test_publish_is_all_or_nothing(spark, tmp_path):
     assert store.read_published(spark, out, "attributes").count() == tables["attributes"].count()
 
 
+def test_newest_version_stays_current_in_a_copied_folder(spark, tmp_path):
+    root = tmp_path / "tables"
+    steps = [lambda n: store.replace_table(spark.range(n), str(root), "catalog"),
+             lambda n: store.publish_tables({"catalog": spark.range(n), "attributes": spark.range(n)}, str(root)),
+             lambda n: store.replace_table(spark.range(n), str(root), "catalog")]
+    for n, write in enumerate([steps[0], *steps], 1):
+        write(n)
+        assert store.read_current(spark, str(root), "catalog").count() == n
+        copy = tmp_path / f"copy-{n}"
+        shutil.copytree(root, copy)
+        markers = sorted(copy.rglob(store.COMMIT_MARKER), key=lambda m: int(m.parent.name[2:]))
+        for age, marker in enumerate(markers):  # the copy holds its files in the opposite order of time
+            os.utime(marker, (10_000 - age, 10_000 - age))
+        assert store.read_current(spark, str(copy), "catalog").count() == n
+    assert store.read_current(spark, str(root), "attributes").count() == 3
+
+
 def test_archive_rerun_replaces_only_its_day(spark, tmp_path):
     out = str(tmp_path / "arch")
     day1, day2 = dt.date(2026, 12, 30), dt.date(2026, 12, 31)

@@ -162,27 +162,29 @@ def _list_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(versions)
 
 
-def _marker_time(spark: SparkSession, version_dir: str) -> int:
-    fs, p, _ = _hadoop_fs(spark, f"{version_dir}/{COMMIT_MARKER}")
-    return int(fs.getFileStatus(p).getModificationTime())
+def _next_version(spark: SparkSession, root: str, names: list[str], group: str = "published") -> int:
+    """A version number above every committed one of the tables ``names``, whether replaced alone or published together."""
+    folders = [f"{root.rstrip('/')}/{name}" for name in [*names, group]]
+    return 1 + max((v for folder in folders for v in _list_versions(spark, folder)), default=0)
 
 
 def _current_path(spark: SparkSession, root: str, name: str, group: str = "published") -> str | None:
     """Path of the newest committed version of a table, if any.
 
     A table is replaced on its own (``<root>/<name>/v=<n>``) or published
-    with others (``<root>/<group>/v=<n>/<name>.parquet``); whichever was
-    committed last is current. A folder that cannot be listed is an error.
+    with others (``<root>/<group>/v=<n>/<name>.parquet``). Both count their
+    versions together, and the highest is current, also after the folder was
+    copied. A folder that cannot be listed is an error.
     """
     base = root.rstrip("/")
     candidates = []
     for v in _list_versions(spark, f"{base}/{name}"):
-        candidates.append((_marker_time(spark, f"{base}/{name}/v={v}"), v, f"{base}/{name}/v={v}/data"))
+        candidates.append((v, f"{base}/{name}/v={v}/data"))
     for v in _list_versions(spark, f"{base}/{group}"):
         path = f"{base}/{group}/v={v}/{name}.parquet"
         if _exists(spark, path):
-            candidates.append((_marker_time(spark, f"{base}/{group}/v={v}"), v, path))
-    return max(candidates)[2] if candidates else None
+            candidates.append((v, path))
+    return max(candidates)[1] if candidates else None
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -221,9 +223,7 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
     """
     spark = df.sparkSession
     folder = f"{root.rstrip('/')}/{name}"
-    versions = _list_versions(spark, folder)
-    version = (versions[-1] + 1) if versions else 1
-    target = f"{folder}/v={version}"
+    target = f"{folder}/v={_next_version(spark, root, [name])}"
     df.write.mode("overwrite").parquet(f"{target}/data")
     _touch(spark, f"{target}/{COMMIT_MARKER}", uuid.uuid4().hex)
     return f"{target}/data"
@@ -240,9 +240,7 @@ def publish_tables(tables: dict[str, DataFrame], root: str, group: str = "publis
         raise ValueError("nothing to publish")
     spark = next(iter(tables.values())).sparkSession
     folder = f"{root.rstrip('/')}/{group}"
-    versions = _list_versions(spark, folder)
-    version = (versions[-1] + 1) if versions else 1
-    target = f"{folder}/v={version}"
+    target = f"{folder}/v={_next_version(spark, root, list(tables), group)}"
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
     _touch(spark, f"{target}/{COMMIT_MARKER}", ",".join(sorted(tables)))
