@@ -164,7 +164,8 @@ def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
 
     Rows of a list stand together. Every row is compared with the one after it, then
     with the second after it and so on, all lists at once, longest first. Sketches are
-    folded to the shortest of their list. Rows of one group, or of one side where two
+    folded to the shortest of their list; the pairs that pass are compared once more,
+    folded only to the shorter of the two. Rows of one group, or of one side where two
     parts of a long list meet, are not compared.
     """
     signature, i, j, own, group, size = (rows.column(c).to_numpy() for c in ("signature", "i", "j", "own", "group", "size"))
@@ -176,15 +177,20 @@ def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     own_width = pc.binary_length(sketches).to_numpy() // 8
     width = np.minimum.reduceat(own_width, starts)[number]
     side = np.where(i == j, -1 - np.arange(len(size)), own)
+
+    def bits_of(at: np.ndarray, w: int) -> np.ndarray:
+        bits = np.zeros((len(at), w), np.int64)
+        for v in np.unique(own_width[at]):
+            same = np.flatnonzero(own_width[at] == v)
+            whole = np.frombuffer(b"".join(sketches.take(pa.array(at[same])).to_pylist()), np.int64)
+            bits[same] = folded(whole.reshape(-1, v), w)
+        return bits
+
     found = [(np.zeros(0, np.int64),) * 2]
     for w in np.unique(width):
         at = np.flatnonzero(width == w)
         at = at[np.argsort(-length[at], kind="stable")]
-        bits = np.zeros((w, len(at)), np.int64)
-        for v in np.unique(own_width[at]):
-            same = np.flatnonzero(own_width[at] == v)
-            whole = np.frombuffer(b"".join(sketches.take(pa.array(at[same])).to_pylist()), np.int64)
-            bits[:, same] = folded(whole.reshape(-1, v), w).T
+        bits = np.ascontiguousarray(bits_of(at, w).T)
         lists, groups, sides, sizes, lengths = (c[at] for c in (number, group, side, size, length))
         for step in range(1, int(lengths[0])):
             end = int(np.searchsorted(-lengths, -step))  # rows of lists longer than the step
@@ -195,7 +201,18 @@ def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
             fit = ((groups[a] != groups[b]) & (sides[a] != sides[b])
                    & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])))
             found.append((at[a[fit]], at[b[fit]]))
-    return tuple(np.concatenate(ends) for ends in zip(*found))
+    x, y = (np.concatenate(ends) for ends in zip(*found))
+    width, close = np.minimum(own_width[x], own_width[y]), np.zeros(len(x), bool)
+    for w in np.unique(width):
+        pairs = np.flatnonzero(width == w)
+        rows, places = np.unique(np.concatenate([x[pairs], y[pairs]]), return_inverse=True)
+        bits, (a, b) = bits_of(rows, w), places.reshape(2, -1)
+        for at in range(0, len(pairs), 50_000):
+            part = slice(at, at + 50_000)
+            apart = np.bitwise_count(bits[a[part]] ^ bits[b[part]]).sum(1, dtype=np.int32)
+            sizes = size[x[pairs[part]]] + size[y[pairs[part]]]
+            close[pairs[part]] = (100 + percent) * apart <= (100 - percent) * sizes
+    return x[close], y[close]
 
 
 def by_slices(make):
