@@ -63,8 +63,11 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """One bit for every place of a hash table about as large as the set: whether an odd number of elements falls there."""
-    size = max(64 * SKETCH_WORDS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64 * SKETCH_WORDS
+    """One bit for every place of a hash table four to eight times as large as the set: whether an odd number of elements falls there.
+
+    In a table of that size few elements meet, so that sketches tell sets just below the limit from similar ones.
+    """
+    size = max(64 * SKETCH_WORDS, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else 64 * SKETCH_WORDS
     places = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((places & 1).astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -179,10 +182,10 @@ def close_in_lists(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     side = np.where(i == j, -1 - np.arange(len(size)), own)
 
     def bits_of(at: np.ndarray, w: int) -> np.ndarray:
-        bits = np.zeros((len(at), w), np.int64)
+        bits = np.zeros((len(at), w), np.uint64)  # numpy counts the bits of signed values without their sign
         for v in np.unique(own_width[at]):
             same = np.flatnonzero(own_width[at] == v)
-            whole = np.frombuffer(b"".join(sketches.take(pa.array(at[same])).to_pylist()), np.int64)
+            whole = np.frombuffer(b"".join(sketches.take(pa.array(at[same])).to_pylist()), np.uint64)
             bits[same] = folded(whole.reshape(-1, v), w)
         return bits
 
