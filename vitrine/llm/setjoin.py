@@ -27,6 +27,7 @@ from vitrine.llm.components import component_labels
 from vitrine.session import ship_package
 
 ROUNDS, PARTNERS = 2, 6  # comparisons of each node before all that is left is compared in full
+CLOSEST = 3  # further partners in each round, by their sketches
 PART = 200  # texts that one copy of a much compared text meets
 BLOCK = 2000  # texts of a long list that are compared with each other in one place
 SKETCH_WORDS, SHORT_WORDS = 4, 32
@@ -290,13 +291,14 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
     def with_bounds(rows: DataFrame, node: str) -> DataFrame:
         return rows.join(nodes.select(F.col("node").alias(node), *[F.col(c).alias(f"{node}_{c}") for c in bounds]), node)
 
+    apart = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH)
+
     def not_ruled_out() -> Column:
         """Whether sizes and sketches allow nodes ``a`` and ``b`` to be similar.
 
         An element that only one set has flips one bit of the sketch, so sets differ
         in at least as many elements as their sketches do in bits.
         """
-        apart = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH)
         return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
                 & ((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))))
 
@@ -374,15 +376,17 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
     links, groups = None, None
     for turn in range(ROUNDS):
         # every node meets two members of each of its signatures' lists, drawn at random, and is compared with
-        # those it meets most often
+        # those it meets most often and those whose sketches are closest
         drawn, member = F.xxhash64("signature", "node", F.lit(turn)), F.struct("node", "group")
         met = (unsettled(groups).withColumn("met", F.array(F.min_by(member, drawn).over(same), F.max_by(member, drawn).over(same)))
                .select("node", "group", "weight", F.explode("met").alias("met")).where("group <> met.group")
-               .groupBy("node", F.col("met.node").alias("other")).agg(F.sum("weight").alias("count")))
-        order = Window.partitionBy("node").orderBy(F.desc("count"), "other")
-        pairs = (met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PARTNERS)
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        found = verified(with_bounds(with_bounds(pairs, "a"), "b").where(not_ruled_out()).select("a", "b"))
+               .groupBy(F.col("node").alias("a"), F.col("met.node").alias("b")).agg(F.sum("weight").alias("count")))
+        met = with_bounds(with_bounds(met, "a"), "b").where(not_ruled_out()).select("a", "b", "count", apart.alias("apart"))
+        own = Window.partitionBy("a")
+        found = verified(met.withColumns({"often": F.row_number().over(own.orderBy(F.desc("count"), "b")),
+                                          "near": F.row_number().over(own.orderBy("apart", "b"))})
+                         .where((F.col("often") <= PARTNERS) | (F.col("near") <= CLOSEST))
+                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = found if links is None else links.union(found)
         groups = component_labels(links)
     # whatever still shares a signature without being connected is compared in full, list by list
