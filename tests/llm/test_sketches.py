@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from vitrine.llm.setjoin import bits_apart, close_in_lists, sketch_of
+from vitrine.llm.setjoin import bits_apart, close_in_lists, short_sketch, sketch_of
 
 
 def test_no_similar_pair_of_a_list_is_ruled_out():
@@ -36,3 +36,15 @@ def test_no_similar_pair_of_a_list_is_ruled_out():
                 if fit:
                     pairs |= {(a, b), (a + n, b + n)}
     assert similar and similar <= found <= possible
+
+
+def test_long_texts_that_only_share_a_passage_are_ruled_out():
+    rng = np.random.default_rng(5)
+    passage, sizes = rng.integers(0, 1 << 63, 50, dtype=np.uint64), [9_000, 10_000, 20_000, 20_000]
+    sets = [np.unique(np.concatenate([passage, rng.integers(0, 1 << 63, size, dtype=np.uint64)])) for size in sizes]
+    n = len(sets)
+    rows = pa.table({"signature": pa.array([1] * n), "i": pa.array([0] * n), "j": pa.array([0] * n), "own": pa.array([0] * n),
+                     "group": pa.array(list(range(n))), "size": pa.array([len(s) for s in sets]),
+                     "short": pa.array([short_sketch(sketch_of(s)).tobytes() for s in sets], pa.binary())})
+    x, _ = close_in_lists(rows, 80)
+    assert not len(x)
