@@ -100,3 +100,28 @@ def test_families_match_names_that_contain_them(spark):
     assert sorted(small) == sorted(rows)
     assert R.match_family_to_names(fams.limit(0), cat).isEmpty()
     assert ("pc", 5, 5) in small and ("(PC)", 2, 2) in small and ("a", 4, 4) in small
+
+
+def plan_of(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_substrings_of_names_are_never_broadcast(spark, capsys, monkeypatch):
+    names = spark.range(1).selectExpr("id", "1L AS subcategory_id", "'Family7 Laptop' AS name")
+    families = spark.range(500).selectExpr("concat('Family', id) AS family")
+    for join in ("BuildRight", "SortMergeJoin"):
+        found = R.match_family_to_names(families, names)
+        plan = plan_of(found, capsys)
+        assert join in plan and "BuildLeft" not in plan
+        assert [tuple(r) for r in found.collect()] == [("Family7", 0, 1)]
+        monkeypatch.setattr(R, "BROADCAST_FAMILIES", 100)
+
+
+def test_categories_are_inferred_without_broadcasting_substrings(spark, capsys):
+    names = spark.range(1).selectExpr("id", "1L AS subcategory_id", "'Family7 Laptop' AS name")
+    offers = spark.range(500).selectExpr("concat('Family', id) AS family")
+    found = R.infer_category(offers, names)
+    assert "BuildLeft" not in plan_of(found, capsys)
+    assert [r.family for r in found.where("subcategory_id = 1").collect()] == ["Family7"]
