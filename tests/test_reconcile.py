@@ -125,3 +125,11 @@ def test_categories_are_inferred_without_broadcasting_substrings(spark, capsys):
     found = R.infer_category(offers, names)
     assert "BuildLeft" not in plan_of(found, capsys)
     assert [r.family for r in found.where("subcategory_id = 1").collect()] == ["Family7"]
+
+
+def test_known_references_are_never_broadcast(spark, capsys):
+    cat = catalog(spark, [(1, "p1", 5, "A-1", "B-1", None, None), (2, "p2", 5, None, None, None, None)])
+    offers = lines(spark, [("m", T1, 0, 0, i, ref, "F", None, None, None) for i, ref in enumerate(["a1", "b1", "c1", None])])
+    for found in (R.select_new_offers(R.dedupe_offers(offers), cat), R.new_references(offers, cat)):
+        assert "Broadcast" not in plan_of(found, capsys)
+        assert [r.ref for r in found.collect()] == ["C1"]

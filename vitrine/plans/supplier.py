@@ -285,7 +285,8 @@ _NEW_ROWS = (
 def new_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
     """New supplier offers shaped as catalog rows with ids and subcategories."""
     catalog, lines = _inputs(spark, root)
-    new = R.select_new_offers(R.dedupe_offers(lines), catalog)
+    # read by the numbering, the list of families and their matching
+    new = checkpoint(R.select_new_offers(R.dedupe_offers(lines), catalog))
     numbered = ids.assign_ids(new, ids.next_id(catalog), NEW_OFFER_BUCKETS, NEW_OFFER_ORDER)
     return R.conform_new_offers(numbered, R.infer_category(new, catalog))
 
