@@ -18,7 +18,7 @@ from vitrine.llm.packing import hilbert_positions, pack_sequences, tail_lengths
 from vitrine.llm.setjoin import link_similar_texts
 from vitrine.llm.tokencounts import START, UnigramCounter, count_tokens
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
-from vitrine.llm.toxicity import score_toxicity, train_toxicity
+from vitrine.llm.toxicity import count_features, labelled_texts, score_toxicity, train_toxicity
 
 DOCS = "doc_id long, text string, source string"
 ENGLISH = "the cat and the dog are in the house with a friend of the family and they eat"
@@ -128,6 +128,17 @@ def test_toxicity_learns_words_and_their_unseen_forms(spark):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_every_labelled_text_teaches_toxicity_whatever_its_length(spark):
+    # made-up insults at the end of made-up long texts
+    rows = [(i, f"{i} plain words of no harm " * 900 + ("zorgla" if i % 2 else ""), i % 2) for i in range(60)]
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame(
+        [(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    texts = labelled_texts(docs, labels)
+    counts = count_features(texts)
+    assert texts.count() == 60 and (counts[0] - counts[1]).max() == 30
+    assert [r.predicted for r in score_toxicity(docs, train_toxicity(docs, labels)).orderBy("doc_id").collect()] == [0, 1] * 30
+
+
 PAGE = """<html><head><title>x</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><p>Menu</nav>
 <div class="cookie-notice">We use the cookies of this site and that is what you have to accept for it to work.</div>
 <article><h1>Title &amp; more</h1><p>It is the first of the paragraphs in this article and it has all that you need from it.

@@ -6,18 +6,23 @@ several widths slide over the words of a text; the largest value of each filter
 goes into a logistic unit. Embeddings start from how much more often a feature
 occurs in toxic texts, and are trained from there. Thresholds are calibrated for
 each language, which is read off the text's own function words.
+
+All labelled texts take part. Tasks count features and train on their own texts;
+after each pass over the texts their changes are averaged into one model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import Words, row_slices
+from vitrine.llm.batches import Words, row_slices, stored
 from vitrine.llm.functionwords import FUNCTION_WORDS
-from vitrine.llm.samples import bounded_sample
 from vitrine.session import ship_package
 
 SLOTS = 1 << 17
@@ -25,16 +30,14 @@ SIZE = 8
 PREFIXES = (None, 4, 5)
 WIDTHS, FILTERS = (1, 2, 3), 4
 THRESHOLD = 0.7
+PASSES = 4
+TASK_TEXTS = 5000  # about so many texts train one copy of the model before the copies are averaged
+STEPS = 256  # places per unit at which thresholds are tried
 
 #: Bytes that separate words: all of ASCII but letters and digits.
 SEPARATORS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
-def groups(count: int, size: int = 100) -> list[slice]:
-    """Slices of a sample that are worked on one at a time, to bound the memory."""
-    return [slice(at, at + size) for at in range(0, count, size)]
-
-
 def logit(p: float) -> float:
     return float(np.log(p / (1 - p)))
 
@@ -112,30 +115,33 @@ class ToxicityModel:
         values = self.logits(batch) - self.offsets[batch.languages(self.language_table)] + logit(THRESHOLD)
         return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
-    def start_from(self, texts: list[str], toxic: np.ndarray, doubt: float = 1.3) -> None:
+    def parameters(self) -> np.ndarray:
+        """All trained values in rows of ``SIZE``: the embeddings, then everything else, filled up with zeros."""
+        rest = np.concatenate([*[self.filters[w].ravel() for w in WIDTHS], self.out, [self.bias]])
+        return np.vstack([self.embeddings, np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)]).astype(np.float32)
+
+    def set_parameters(self, values: np.ndarray) -> None:
+        self.embeddings, rest = values[:SLOTS].copy(), values[SLOTS:].ravel()
+        for w in WIDTHS:
+            size = self.filters[w].size
+            self.filters[w], rest = rest[:size].reshape(self.filters[w].shape).copy(), rest[size:]
+        self.out, self.bias = rest[:len(self.out)].copy(), rest[len(self.out)]
+
+    def start_from(self, counts: np.ndarray, texts: np.ndarray, doubt: float = 1.3) -> None:
         """Set the first dimension to how much likelier each feature is in toxic texts.
 
-        That is the log odds ratio less ``doubt`` standard errors, at least 0, so a
+        ``counts`` has the toxic and the clean texts with each feature, ``texts`` those of
+        all. The value is the log odds ratio less ``doubt`` standard errors, at least 0, so a
         feature seen once or twice says nothing.
         """
-        counts = np.full((2, SLOTS), 0.5)
-        for rows in groups(len(texts)):
-            some = Texts(pa.array(texts[rows]))
-            for column in some.slots.T:
-                text, slot = np.divmod(np.unique(some.of * SLOTS + column), SLOTS)
-                for side, chosen in enumerate((toxic[rows], ~toxic[rows])):
-                    counts[side] += np.bincount(slot[chosen[text]], minlength=SLOTS)
-        odds = np.log(counts[0] / counts[1]) - np.log(toxic.sum() / (~toxic).sum())
+        counts = counts + 0.5
+        odds = np.log(counts[0] / counts[1]) - np.log(texts[0] / texts[1])
         self.embeddings[:, 0] = np.maximum(0, odds - doubt * np.sqrt(1 / counts[0] + 1 / counts[1]))
 
-    def train(self, texts: list[str], toxic: np.ndarray, passes: int = 4, rate: float = 0.05) -> None:
-        """Logistic loss with both classes weighing the same, by gradient steps on small batches."""
-        self.start_from(texts, toxic)
-        weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(toxic)
-        order = np.random.default_rng(1)
-        for _ in range(passes):
-            for rows in np.array_split(order.permutation(len(texts)), max(1, len(texts) // 64)):
-                self._step(Texts(pa.array([texts[i] for i in rows])), toxic[rows], weight[rows], rate)
+    def train(self, texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, order: np.random.Generator, rate: float = 0.05) -> None:
+        """One pass of gradient steps on small batches, with the logistic loss; ``weights`` are those of clean and toxic texts."""
+        for rows in np.array_split(order.permutation(len(texts)), max(1, len(texts) // 64)):
+            self._step(Texts(texts.take(pa.array(rows))), toxic[rows], weights[toxic[rows].astype(int)], rate)
 
     def _step(self, texts: Texts, toxic: np.ndarray, weight: np.ndarray, rate: float) -> None:
         filled = np.flatnonzero(np.diff(texts.bounds) > 0)
@@ -162,60 +168,141 @@ class ToxicityModel:
                     np.add.at(self.embeddings, part, -rate * np.outer(grad, self.filters[width][k, :, f]))
                 self.filters[width][k, :, f] -= rate * (grad @ words)
 
-    def calibrate(self, texts: list[str], toxic: np.ndarray, toxic_share: float = 0.1) -> None:
+    def calibrate(self, found: pa.Table, toxic_share: float = 0.1) -> None:
         """For each language the threshold with the best F1 score, at the given share of toxic texts.
 
-        The middle of the best stretch is taken. Languages with fewer than 20
-        toxic or clean texts use the threshold of all texts together.
+        ``found`` has the number of ``toxic`` and ``clean`` texts for each ``language`` and ``place``,
+        their value in steps of 1 / ``STEPS``. The middle of the best stretch is taken. Languages with
+        fewer than 20 toxic or clean texts use the threshold of all texts together.
         """
-        batches = [Texts(pa.array(texts[rows])) for rows in groups(len(texts))]
-        values = np.concatenate([self.logits(b) for b in batches])
-        languages = np.concatenate([b.languages(self.language_table) for b in batches])
-        weight = np.where(toxic, toxic_share / max(1, toxic.sum()), (1 - toxic_share) / max(1, (~toxic).sum()))
+        language, place, toxic, clean = (found.column(c).to_numpy() for c in ("language", "place", "toxic", "clean"))
 
         def best(rows: np.ndarray) -> float:
-            order = rows[np.argsort(values[rows])]
-            hit = np.cumsum((weight * toxic)[order][::-1])[::-1]
-            f1 = 2 * hit / (hit[0] + np.cumsum(weight[order][::-1])[::-1])
-            at = int(f1.argmax())
-            return float(values[order[at]] + values[order[max(at - 1, 0)]]) / 2
-
-        self.offsets[:] = best(np.arange(len(values)))
-        for language in set(languages.tolist()):
-            rows = np.flatnonzero(languages == language)
-            if min(toxic[rows].sum(), (~toxic[rows]).sum()) >= 20:
-                self.offsets[language] = best(rows)
-
-
-def distinct_texts(rows: list[tuple[str, bool]]) -> list[tuple[str, bool]]:
-    """One text of each group of near copies: those that share their smallest three-word hash."""
-    out = {}
-    for text, toxic in sorted(rows):
-        h = Words(pa.array([text]), SEPARATORS).hashes()
-        out.setdefault(int((h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:]).min()) if len(h) > 2 else text, (text, toxic))
-    return list(out.values())
-
-
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000, max_chars: int = 20_000) -> ToxicityModel | None:
-    """Learn from a bounded sample of ``doc_id, text`` and ``doc_id, toxic`` (0 or 1).
-
-    About ``per_label`` documents of each label, none longer than ``max_chars``.
-    Four fifths train the classifier, the rest calibrates its thresholds. Rows
-    with nulls teach nothing; a document labelled twice counts as toxic if any
-    label says so. Without both labels there is no model.
+            places, at = np.unique(place[rows], return_inverse=True)
+            hits = np.bincount(at, toxic[rows]) * toxic_share / max(1, toxic.sum())
+            others = np.bincount(at, clean[rows]) * (1 - toxic_share) / max(1, clean.sum())
+            hit = np.cumsum(hits[::-1])[::-1]
+            first = int((2 * hit / (hit[0] + np.cumsum((hits + others)[::-1])[::-1])).argmax())
+            below = places[first - 1] + 1 if first else places[first]
+            return float(places[first] + below) / 2 / STEPS
+
+        self.offsets[:] = best(np.arange(len(place)))
+        for number in set(language.tolist()):
+            rows = np.flatnonzero(language == number)
+            if min(toxic[rows].sum(), clean[rows].sum()) >= 20:
+                self.offsets[number] = best(rows)
+
+
+def smallest_runs(texts: pa.Array) -> np.ndarray:
+    """The smallest hash of three successive words in each text, which near copies mostly share; 0 for shorter texts."""
+    words = Words(texts, SEPARATORS)
+    h, out = words.hashes(), np.zeros(len(texts), np.uint64)
+    long = np.flatnonzero(words.counts > 2)
+    if len(long):
+        runs = np.append(h[:-2] * np.uint64(3) + h[1:-1] * np.uint64(5) + h[2:], ~np.uint64(0))
+        ends = np.stack([words.bounds[long], words.bounds[long + 1] - 2], 1).ravel()
+        out[long] = np.minimum.reduceat(runs, ends)[::2]
+    return out
+
+
+def labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Texts of bounded size together, and which of them are toxic."""
+    for batch in batches:
+        for rows in row_slices(batch, "text"):
+            yield rows.column("text"), rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic, held`` of every labelled text; ``held`` marks the fifth that only calibrates, near copies together."""
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+
+    def divide(batches):
+        for batch in batches:
+            for rows in row_slices(batch, "text"):
+                held = smallest_runs(rows.column("text")) % np.uint64(5) == 1
+                yield pa.RecordBatch.from_arrays([rows.column("text"), rows.column("toxic"), pa.array(held)], names=["text", "toxic", "held"])
+
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    return stored(texts.join(known, "doc_id").select("text", "toxic").mapInArrow(divide, "text string, toxic boolean, held boolean"),
+                  "labelled-texts")
+
+
+def count_features(texts: DataFrame) -> np.ndarray:
+    """In how many toxic and how many clean texts each feature occurs."""
+    def count(batches):
+        counts = np.zeros((2, SLOTS), np.int64)
+        for some, toxic in labelled_slices(batches):
+            words = Texts(some)
+            for column in words.slots.T:
+                text, slot = np.divmod(np.unique(words.of * SLOTS + column), SLOTS)
+                for side, chosen in enumerate((toxic, ~toxic)):
+                    counts[side] += np.bincount(slot[chosen[text]], minlength=SLOTS)
+        slots = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_pydict({"slot": slots, "toxic": counts[0, slots], "clean": counts[1, slots]})
+
+    found = texts.mapInArrow(count, "slot long, toxic long, clean long").groupBy("slot").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow()  # at most SLOTS rows
+    out = np.zeros((2, SLOTS))
+    out[:, found.column("slot").to_numpy()] = [found.column(c).to_numpy() for c in ("toxic", "clean")]
+    return out
+
+
+def train_once(model: ToxicityModel, texts: DataFrame, weights: np.ndarray, turn: int) -> None:
+    """One pass over ``texts``: every task trains a copy of the model, and each value moves by the mean of the changes made to it."""
+    columns = [f"v{i}" for i in range(SIZE)]
+
+    def improve(batches):
+        own, order = deepcopy(model), np.random.default_rng(turn)
+        for some, toxic in labelled_slices(batches):
+            own.train(some, toxic, weights, order)
+        change = own.parameters() - model.parameters()
+        rows = np.flatnonzero(change.any(1))
+        yield pa.RecordBatch.from_pydict({"row": rows, **{c: change[rows, i] for i, c in enumerate(columns)}})
+
+    found = texts.mapInArrow(improve, "row long, " + ", ".join(f"{c} float" for c in columns)).groupBy("row").agg(
+        *[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()  # at most one row per row of the parameters
+    values = model.parameters()
+    values[found.column("row").to_numpy()] += np.stack([found.column(c).to_numpy() for c in columns], 1)
+    model.set_parameters(values)
+
+
+def count_values(model: ToxicityModel, texts: DataFrame) -> pa.Table:
+    """How many toxic and clean texts of each language the model gives each value, in steps of 1 / ``STEPS``."""
+    def place(batches):
+        for some, toxic in labelled_slices(batches):
+            words = Texts(some)
+            places = np.floor(np.clip(model.logits(words), -30, 30) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"language": words.languages(model.language_table), "place": places, "is_toxic": toxic})
+
+    return texts.mapInArrow(place, "language long, place long, is_toxic boolean").groupBy("language", "place").agg(
+        F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean")).toArrow()
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from every text of ``doc_id, text`` that ``doc_id, toxic`` (0 or 1) labels.
+
+    Four fifths train the classifier, the rest calibrates its thresholds; if that
+    rest lacks a label, all texts do both. Rows with nulls teach nothing; a document
+    labelled twice counts as toxic if any label says so. Without both labels there is no model.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = bounded_sample(known, "toxic", per_label, "doc_id")
-    texts = docs.select("doc_id", "text").where("text is not null").where(F.length("text") <= max_chars)
-    found = texts.join(F.broadcast(chosen), "doc_id").limit(4 * per_label).collect()  # a bounded sample
-    rows = distinct_texts([(r.text, r.toxic == 1) for r in found])
-    held = [i % 5 == 0 for i in range(len(rows))]
-    learn, check = ([r for r, h in zip(rows, held) if h == want] for want in (False, True))
-    if not all(any(r[1] is want for r in part) for part in (learn, check) for want in (True, False)):
+    ship_package(docs.sparkSession)
+    texts = labelled_texts(docs, labels)
+    sizes = {(r.held, r.toxic): r["count"] for r in texts.groupBy("held", "toxic").count().collect()}
+    learn, check = texts.where("not held"), texts.where("held")
+    if not all((held, toxic) in sizes for held in (False, True) for toxic in (False, True)):
+        learn = check = texts
+        sizes = {(False, toxic): sizes.get((False, toxic), 0) + sizes.get((True, toxic), 0) for toxic in (False, True)}
+    toxic, clean = sizes[False, True], sizes[False, False]
+    if not toxic or not clean:
         return None
     model = ToxicityModel()
-    model.train([r[0] for r in learn], np.array([r[1] for r in learn]))
-    model.calibrate([r[0] for r in check], np.array([r[1] for r in check]))
+    model.start_from(count_features(learn), np.array([toxic, clean]))
+    # both labels weigh the same
+    weights = (toxic + clean) / 2 / np.array([clean, toxic])
+    learn = learn.coalesce(-(-(toxic + clean) // TASK_TEXTS))
+    for turn in range(PASSES):
+        train_once(model, learn, weights, turn)
+    model.calibrate(count_values(model, check))
     return model
 
 
