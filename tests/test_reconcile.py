@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import rows_of
+from pyspark.sql import functions as F
 from vitrine.operators import ids
 from vitrine.operators import reconcile as R
 from vitrine.operators.shape import conform_catalog
@@ -133,3 +134,11 @@ def test_known_references_are_never_broadcast(spark, capsys):
     for found in (R.select_new_offers(R.dedupe_offers(offers), cat), R.new_references(offers, cat)):
         assert "Broadcast" not in plan_of(found, capsys)
         assert [r.ref for r in found.collect()] == ["C1"]
+
+
+def test_names_are_cut_in_many_tasks(spark):
+    names = spark.range(0, 2000, 1, 1).selectExpr("id", "1L AS subcategory_id", "concat('Family', id % 10, ' Laptop ', id) AS name")
+    found = R.match_family_to_names(spark.createDataFrame([("Laptop",)], "family string"), names)
+    assert found.count() == 2000
+    cut = R._with_families(names, spark.createDataFrame([("Laptop",)], "family string"))
+    assert cut.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
