@@ -18,7 +18,7 @@ from vitrine.llm.packing import hilbert_positions, pack_sequences, tail_lengths
 from vitrine.llm.setjoin import link_similar_texts
 from vitrine.llm.tokencounts import START, UnigramCounter, count_tokens
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
-from vitrine.llm.toxicity import count_features, labelled_texts, score_toxicity, train_toxicity
+from vitrine.llm.toxicity import count_features, labelled_texts, score_toxicity, train_toxicity, with_labels
 
 DOCS = "doc_id long, text string, source string"
 ENGLISH = "the cat and the dog are in the house with a friend of the family and they eat"
@@ -139,6 +139,15 @@ def test_every_labelled_text_teaches_toxicity_whatever_its_length(spark):
     assert [r.predicted for r in score_toxicity(docs, train_toxicity(docs, labels)).orderBy("doc_id").collect()] == [0, 1] * 30
 
 
+def test_labels_are_not_broadcast_to_the_texts(spark, capsys):
+    docs = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, 0), (None, 1)], "doc_id long, toxic int")
+    found = with_labels(docs, labels)
+    assert sorted(map(tuple, found.collect())) == [("a", True), ("c", False)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 PAGE = """<html><head><title>x</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><p>Menu</nav>
 <div class="cookie-notice">We use the cookies of this site and that is what you have to accept for it to work.</div>
 <article><h1>Title &amp; more</h1><p>It is the first of the paragraphs in this article and it has all that you need from it.

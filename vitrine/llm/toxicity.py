@@ -212,19 +212,26 @@ def labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Arra
             yield rows.column("text"), rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic, held`` of every labelled text; ``held`` marks the fifth that only calibrates, near copies together."""
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of every labelled text.
+
+    Labels grow with the texts, so they are never broadcast: each text is shuffled once at
+    every size, and the disk that takes stays in proportion to the texts.
+    """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    return texts.join(known.hint("merge"), "doc_id").select("text", "toxic")
 
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic, held`` of every labelled text; ``held`` marks the fifth that only calibrates, near copies together."""
     def divide(batches):
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 held = smallest_runs(rows.column("text")) % np.uint64(5) == 1
                 yield pa.RecordBatch.from_arrays([rows.column("text"), rows.column("toxic"), pa.array(held)], names=["text", "toxic", "held"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
-    return stored(texts.join(known, "doc_id").select("text", "toxic").mapInArrow(divide, "text string, toxic boolean, held boolean"),
-                  "labelled-texts")
+    return stored(with_labels(docs, labels).mapInArrow(divide, "text string, toxic boolean, held boolean"), "labelled-texts")
 
 
 def count_features(texts: DataFrame) -> np.ndarray:
