@@ -57,6 +57,18 @@ def test_cached_encoding_equals_the_tokenizer(encoder):
         assert ids == whole(encoder, text, 0)[:-1].tobytes()
 
 
+def test_a_word_is_learned_once_whatever_punctuation_follows_it():
+    encoder = WordEncoder(read_definition())
+    assert len(encoder.encode(["Cat, cat. CAT! cat", "cat."])) == 2
+    assert set(encoder.known) == {b"cat", b",", b".", b"!"}
+
+
+def test_a_full_cache_of_words_is_filled_anew(encoder):
+    small = WordEncoder(read_definition(), max_words=3)
+    for text in ("one two three", "three four, five", "one"):
+        assert small.encode([text]) == [whole(encoder, text, 0)[:-1].tobytes()]
+
+
 def test_token_files_round_trip(spark, odd_docs, encoder, tmp_path):
     folder = f"file://{tmp_path}/files"
     write_token_files(odd_docs, folder, read_definition(), end_id=2)

@@ -12,21 +12,40 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-#: A word of letters or non-ASCII bytes, then ASCII punctuation up to the end.
-PUNCTUATED = re.compile(rb"([a-z\x80-\xff]+)([!-/:-@\[-`{-~]+)")
-GROUP = 256
+from vitrine.llm.batches import LOWER, WHITE_SPACE, utf8_buffer
+
+LETTER = np.array([chr(c) in "abcdefghijklmnopqrstuvwxyz" for c in range(256)])
+PUNCTUATION = np.array([33 <= c < 127 and not chr(c).isalnum() for c in range(256)])
+GROUP = 64
+
+
+def words_of(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-cased words of all texts, and the first word of each text plus their number.
+
+    Words end at white space and before ASCII punctuation that follows an ASCII
+    letter, where the tokenizer splits too.
+    """
+    raw, offsets = utf8_buffer(pa.array(texts, pa.large_utf8()))
+    data, inside = LOWER[raw], ~WHITE_SPACE[raw]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1] | (PUNCTUATION[data[1:]] & LETTER[data[:-1]])
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    first[begins] = inside[begins]
+    letters = data[inside]
+    ends = np.append(np.flatnonzero(first[inside]), len(letters)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(first), offsets)
 
 
 class WordEncoder:
     """Texts to little-endian unsigned 32-bit ids.
 
-    ``max_words`` bounds the memory: a full cache is emptied and filled anew. Words
-    with their punctuation have a smaller cache, as they are cheap to put together.
+    ``max_words`` bounds the memory: a full cache is emptied and filled anew.
     """
 
     def __init__(self, definition: str, max_words: int = 1_000_000):
@@ -44,36 +63,35 @@ class WordEncoder:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        data = [(t or "").encode().lower() for t in texts]
-        whole = [not self.by_word or any(s in d for s in self.special) for d in data]
-        split = [[] if w else d.split() for d, w in zip(data, whole)]
-        if len(self.known) > self.max_words // 3:
+        whole = [not self.by_word or any(s in d for s in self.special) for d in ((t or "").encode().lower() for t in texts)]
+        words, bounds = words_of([None if w else t for t, w in zip(texts, whole)])
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        new = [word for word, ids in zip(distinct, found) if ids is None]
+        if len(self.known) + len(new) > self.max_words:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        get = self.known.__getitem__
-        return [self._ids(self.tokenizer.encode(t or "", add_special_tokens=False).ids) if w
-                else b"".join(map(get, words)) for t, w, words in zip(texts, whole, split)]
+            new = distinct
+        if new:
+            self._learn(new)
+            found = [self.known[word] if ids is None else ids for word, ids in zip(distinct, found)]
+        _, ends, data = pa.array(found, pa.large_binary()).take(words.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[bounds].tolist()
+        data = memoryview(data or b"")
+        return [self._ids(self.tokenizer.encode(t, add_special_tokens=False).ids) if w and t else bytes(data[a:b])
+                for t, w, a, b in zip(texts, whole, cuts, cuts[1:])]
 
     @staticmethod
     def _ids(ids: list[int]) -> bytes:
         return np.array(ids, "<u4").tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Words followed by punctuation are encoded as two parts, as the tokenizer splits them there."""
-        if len(self.parts) > self.max_words:
-            self.parts.clear()
-        cuts = {}
+    def _learn(self, words: list[bytes]) -> None:
+        """Words of letters are encoded many at a time, as a last piece marks the end of each."""
+        plain, rest = [], []
         for word in words:
-            found = PUNCTUATED.fullmatch(word)
-            cuts[word] = found.end(1) if found and found[1].decode().isalpha() else len(word)
-        new = {word[:cut] for word, cut in cuts.items()}
-        new.update(word[cut:] for word, cut in cuts.items() if cut < len(word))
-        new.difference_update(self.parts)
-        plain = [p for p in new if p.decode().isalpha()]
+            (plain if word.isalpha() or word.decode().isalpha() else rest).append(word)
         groups = [plain[at:at + GROUP] for at in range(0, len(plain), GROUP)]
         lines = [b" ".join(group).decode() for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
@@ -81,14 +99,11 @@ class WordEncoder:
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             if len(ends) == len(group):
                 data = ids.tobytes()
-                self.parts.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
-                new.difference_update(group)
-        rest = list(new)
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)):
-            self.parts[part] = self._ids(found.ids)
-        parts = self.parts
-        for word, cut in cuts.items():
-            self.known[word] = parts[word[:cut]] + parts[word[cut:]] if cut < len(word) else parts[word]
+                self.known.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
+            else:
+                rest += group
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
+            self.known[word] = self._ids(found.ids)
 
 
 @lru_cache(maxsize=1)
