@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from vitrine.llm.batches import Words
+from vitrine.llm.batches import Words, row_slices
 from vitrine.llm.decontaminate import find_passages, mark_contamination
 from vitrine.llm.encoding import WordEncoder, read_definition
 from vitrine.llm.htmltext import extract_main_text, main_text
-from vitrine.llm.language import identify_languages, train_languages
+from vitrine.llm.language import LanguageModel, identify_languages, train_languages
 from vitrine.llm.packing import hilbert_positions, pack_sequences, tail_lengths
 from vitrine.llm.setjoin import link_similar_texts
 from vitrine.llm.tokencounts import START, UnigramCounter, count_tokens
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
-from vitrine.llm.toxicity import count_features, labelled_texts, score_toxicity, train_toxicity, with_labels
+from vitrine.llm.toxicity import ToxicityModel, count_features, labelled_texts, score_toxicity, train_toxicity, with_labels
+from vitrine.session import BATCH_BYTES, BATCH_LIMIT
 
 DOCS = "doc_id long, text string, source string"
 ENGLISH = "the cat and the dog are in the house with a friend of the family and they eat"
@@ -49,6 +51,35 @@ def test_words_are_split_and_hashed_within_their_text():
     assert a == c == e and b == d and a != b
 
 
+def test_words_of_texts_longer_than_a_slice_have_the_same_hashes():
+    short, long = Words(pa.array(["one two"])), Words(pa.array(["x " * 200_000 + "one two"]))
+    assert long.counts.tolist() == [200_002]
+    assert long.hashes()[-2:].tolist() == short.hashes().tolist()
+
+
+@pytest.mark.parametrize("work", [LanguageModel([ENGLISH, GERMAN, FRENCH], ["en", "de", "fr"]).predict, ToxicityModel().scores])
+def test_working_memory_does_not_grow_with_the_batch(work):
+    batch = pa.RecordBatch.from_pydict({"text": [f"{ENGLISH} {GERMAN} {i}" for i in range(25_000)]})
+    tracemalloc.start()
+    try:
+        for rows in row_slices(batch, "text"):
+            work(rows.column(0))
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("limit, expected", [("64m", str(BATCH_BYTES)), ("1m", "1m")])
+def test_workers_get_small_batches_in_any_session(spark, limit, expected):
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, limit)
+    try:
+        score_toxicity(spark.createDataFrame([(1, "a")], "doc_id long, text string"), None)
+        assert spark.conf.get(BATCH_LIMIT) == expected
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
+
+
 def test_cached_encoding_equals_the_tokenizer(encoder):
     draw = random.Random(3)
     texts = ["".join(draw.choice("aB'.,!1é́Σ …\n <|>") for _ in range(40)) for _ in range(500)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import Words, row_slices, stored, sums_by_text
+from vitrine.llm.batches import LONG_SLICE_BYTES, Words, row_slices, stored, sums_by_text
 from vitrine.llm.encoding import worker_encoder
 from vitrine.session import ship_package
 
@@ -104,7 +104,7 @@ def pack_sequences(docs: DataFrame, definition: str, end_id: int, length: int =
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
         for batch in batches:
-            for some in row_slices(batch, "text"):
+            for some in row_slices(batch, "text", LONG_SLICE_BYTES):
                 out = []
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
                     ids += end

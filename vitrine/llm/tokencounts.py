@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import row_slices
+from vitrine.llm.batches import LONG_SLICE_BYTES, row_slices
 from vitrine.session import ship_package
 
 START = "▁"  # stands before every word, as in the vocabulary's pieces
@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         out = []
-        for rows in row_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        for rows in row_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", LONG_SLICE_BYTES):
             out += worker_counter(definition).count(rows.column(0).to_pylist())
         return pa.array(out, pa.int64())
 

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import row_slices
+from vitrine.llm.batches import LONG_SLICE_BYTES, row_slices
 from vitrine.llm.encoding import worker_encoder
 from vitrine.session import ship_package
 
@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         documents = tokens = 0
         files = None
         for batch in batches:
-            for rows in row_slices(batch, "text"):
+            for rows in row_slices(batch, "text", LONG_SLICE_BYTES):
                 if files is None:
                     system.create_dir(path, recursive=True)
                     files = {k: system.open_output_stream(f"{path}/{name}.{k}") for k in ("tokens", "offsets", "documents")}

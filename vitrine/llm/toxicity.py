@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import Words, row_slices, stored
+from vitrine.llm.batches import LONG_SLICE_BYTES, SLICE_BYTES, Words, row_slices, stored
 from vitrine.llm.functionwords import FUNCTION_WORDS
 from vitrine.session import ship_package
 
@@ -205,10 +205,10 @@ def smallest_runs(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def labelled_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Texts of bounded size together, and which of them are toxic."""
     for batch in batches:
-        for rows in row_slices(batch, "text"):
+        for rows in row_slices(batch, "text", max_bytes):
             yield rows.column("text"), rows.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
 
 
@@ -260,7 +260,7 @@ def train_once(model: ToxicityModel, texts: DataFrame, weights: np.ndarray, turn
 
     def improve(batches):
         own, order = deepcopy(model), np.random.default_rng(turn)
-        for some, toxic in labelled_slices(batches):
+        for some, toxic in labelled_slices(batches, LONG_SLICE_BYTES):  # the texts that are shuffled together
             own.train(some, toxic, weights, order)
         change = own.parameters() - model.parameters()
         rows = np.flatnonzero(change.any(1))
