@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from vitrine.llm import setjoin
 from vitrine.llm.batches import Words, row_slices
 from vitrine.llm.decontaminate import find_passages, mark_contamination
 from vitrine.llm.encoding import WordEncoder, read_definition
@@ -302,3 +303,26 @@ def test_unigram_counts_equal_a_search_over_all_segmentations(spark):
     assert counter.count(words) == [-best(START + w)[1] for w in words]
     docs = spark.createDataFrame([(1, "ab ab", 0), (2, None, 0), (3, "", 0)], "doc_id long, text string, n_tokens int")
     assert {r.doc_id: r.n_tokens for r in count_tokens(docs, pieces).collect()} == {1: 2 * counter.counts.get("ab", counter.count(["ab"])[0]), 2: 0, 3: 0}
+
+
+def test_only_compared_texts_are_shuffled(spark, monkeypatch):
+    """Made-up texts with null and repeated ids: groups are found, and a Bloom filter narrows the texts first."""
+    plans, write = [], setjoin.stored
+
+    def stored(df, label):
+        if label == "links":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(setjoin, "stored", stored)
+    base = [f"w{i}" for i in range(60)]
+    near, other = " ".join(base + ["end"]), " ".join(f"v{i}" for i in range(60))
+    docs = spark.createDataFrame([(3, " ".join(base)), (2, near), (2, near), (None, near + " more"), (9, other), (9, None), (None, other + " x")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted((r.doc_id or 0, r.component_id or 0) for r in setjoin.link_similar_texts(docs).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(0, 2), (0, 9), (2, 2), (2, 2), (3, 2), (9, 9), (9, 9)]
+    assert plans and all("might_contain" in plan for plan in plans)

op8_similar_documents: shuffle only the texts that are compared

Symptom: grouping similar texts shuffled six times as much data as it read.
Evidence: each of three comparisons shuffled the whole corpus (113 MB of 0.10 GB of input) to fetch some 5,000 texts (11 MB in the first comparison).
Fix: store the list of wanted texts, so that Spark sees its size, and let Spark's built-in Bloom filter drop all other texts before the shuffle. The filter keeps its size as data grows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 713 -> 598 s, shuffle 3.87 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 4368 -> 3559 s, shuffle 42.02 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 37.17 -> 37.17 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 649 -> 763 s, shuffle 1.73 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -8,12 +8,13 @@ of a Python loop over words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.session import fresh_dir
 
@@ -34,6 +35,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a Spark SQL setting another value for what is planned inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read back, which cuts its lineage.
 
@@ -42,12 +54,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

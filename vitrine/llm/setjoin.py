@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.batches import Words, mix, row_slices, stored
+from vitrine.llm.batches import Words, mix, row_slices, setting, stored
 from vitrine.llm.components import component_labels
 from vitrine.session import ship_package
 
@@ -32,6 +32,8 @@ PART = 200  # texts that one copy of a much compared text meets
 BLOCK = 2000  # texts of a long list that are compared with each other in one place
 SKETCH_WORDS, SHORT_WORDS = 4, 32
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: The least size of a scan that Spark narrows by a Bloom filter of the keys it is joined to.
+FILTERED_SCAN = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -355,7 +357,8 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
         """The pairs ``a, b`` that are similar.
 
         Of each pair, the text of the node with fewer pairs travels to the other, whose own
-        text is sent once for every ``PART`` of them.
+        text is sent once for every ``PART`` of them. Few texts are wanted, so a Bloom filter, whose size
+        does not grow with the data, keeps the others out of the shuffle.
         """
         for side in "ab":
             pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.col("size").alias(f"{side}_n")), side)
@@ -368,10 +371,12 @@ def link_similar_texts(docs: DataFrame, words: int = 4, percent: int = 85) -> Da
             F.pmod(F.xxhash64("member.node"), F.ceil(F.col("hub.n") / PART)).alias("part"))
         wanted = parted.withColumn("member", F.lit(True)).union(
             parted.select("hub", F.col("hub").alias("node"), "part", F.lit(False)).distinct()).join(nodes.select("node", "example"), "node")
-        wanted = wanted.select("hub", "part", "member", "node", F.col("example.doc_id").alias("id"), F.col("example.x").alias("y"))
+        wanted = stored(wanted.select("hub", "part", "member", "node", F.col("example.doc_id").alias("id"), F.col("example.x").alias("y")), "wanted")
+        wanted = wanted.where("part >= 0")  # always true; Spark makes the filter only from rows that a condition has picked
         met = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("x") == F.col("y"))).select("hub", "part", "member", "node", "text")
         met = met.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
-        return stored(met.mapInArrow(compare, "a long, b long"), "links")
+        with setting(docs.sparkSession, FILTERED_SCAN, "0"):
+            return stored(met.mapInArrow(compare, "a long, b long"), "links")
 
     def unsettled(groups: DataFrame | None) -> DataFrame:
         """The rows of signatures whose nodes are not all connected yet, with each node's group."""
