@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 
 from vitrine.llm.toolcalls import format_tool_calls
-from vitrine.llm.vectors import link_near_vectors
+from vitrine.llm.vectors import Projections, link_near_vectors, met_before
 
 
 def test_near_vectors_against_all_pairs(spark):
@@ -78,3 +79,23 @@ def test_every_result_of_a_call_is_kept(spark):
                      (1, 1, '{"arguments":{},"id":"a","name":"add","result":"1116"}', []),
                      (2, 0, '{"call_id":"a","content":"1116","role":"tool"}', further), (3, 0, '{"call_id":"a","role":"tool"}', further),
                      (4, 0, '{"content":"?","role":"tool"}', ["result without a call"])]
+
+
+def test_a_pair_of_one_block_is_compared_once():
+    units = np.random.default_rng(3).normal(size=(300, 16))
+    units[[5, 40, 299]] = units[0]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    lines, compared = Projections(300, 0.95, 0.999), []
+    count = lines.collisions
+    lines.collisions = lambda x, y: (compared.append(x.shape[1] * y.shape[1]), count(x, y))[1]
+    once = lines.links(units, units)
+    assert sum(compared) < 0.75 * 300 ** 2
+    assert {*zip(*np.nonzero(once))} == {(0, 5), (0, 40), (0, 299), (5, 40), (5, 299), (40, 299)}
+    assert (np.triu(lines.links(units, units.copy()), 1) == once).all()
+
+
+def test_earlier_meetings_of_pairs():
+    a, b = pa.array([[0, 4, 9], [], [7]], pa.list_(pa.int32())), pa.array([[4, 7], [9]], pa.list_(pa.int32()))
+    x, y = np.array([0, 0, 1, 2]), np.array([0, 1, 0, 0])
+    assert met_before(a, b, 9, x, y).tolist() == [True, False, False, True]
+    assert met_before(a, b, 4, x, y).tolist() == met_before(a, b, 0, x, y).tolist() == [False] * 4

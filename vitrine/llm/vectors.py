op10_near_vectors: compare each pair once and look up earlier meetings only for links

Symptom: finding near vectors took far more CPU time per GB than its shuffles and reads explain, nearly all of it in Python.
Evidence: in a timing of 41 groups of vectors that meet, half of the comparison went into checking all pairs for an earlier meeting, though few are links; the other half counted collisions of every pair twice, with type conversions on every line.
Fix: check only the found links for an earlier meeting, and count the collisions of a group once per pair, a few rows at a time, without conversions. Lines, windows and limits are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 291 -> 234 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2731 -> 1138 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.45 GB, longest task 67 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 354 -> 338 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -26,6 +26,7 @@ from vitrine.session import ship_package
 
 LINES = 32  # lines on which collisions are counted
 BLOCK = 1000
+ROWS = 128  # vectors compared with a block at once, which keeps the working arrays small
 NORMAL = NormalDist()
 
 
@@ -69,18 +70,31 @@ class Projections:
                 out[row] = np.flatnonzero(line)
         return pa.array(list(out), pa.list_(pa.int32()))
 
+    def collisions(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """On how many lines each vector of ``x`` collides with each of ``y``; both hold one row of places per line."""
+        apart = np.empty((x.shape[1], y.shape[1]), np.float32)
+        near, counts = np.empty(apart.shape, bool), np.zeros(apart.shape, np.int8)
+        for own, other in zip(x, y):
+            np.subtract(own[:, None], other, out=apart)
+            np.abs(apart, out=apart)
+            np.less_equal(apart, self.window, out=near)
+            counts += near.view(np.int8)  # a sum of equal types needs no conversion
+        return counts
+
     def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which vectors of ``a`` are near duplicates of which of ``b``."""
+        """Which vectors of ``a`` are near duplicates of which of ``b``.
+
+        If both are one array, every pair is compared and marked once, in the row of its first vector.
+        """
         lines = random_lines(a.shape[1], LINES + self.count, self.seed)[:, :LINES]
-        counts = np.zeros((len(a), len(b)), np.int8)
-        for x, y in zip((a @ lines).T.astype(np.float32), (b @ lines).T.astype(np.float32)):
-            counts += np.abs(x[:, None] - y) <= self.window
-        rows, columns = np.nonzero(counts >= self.least)
-        out = np.zeros(counts.shape, bool)
-        for at in range(0, len(rows), 100_000):
-            i, j = rows[at:at + 100_000], columns[at:at + 100_000]
+        x, y = ((side @ lines).T.astype(np.float32, order="C") for side in (a, b))  # the places on one line stand together
+        out = np.zeros((len(a), len(b)), bool)
+        for top in range(0, len(a), ROWS):
+            left = top if a is b else 0
+            i, j = np.nonzero(self.collisions(x[:, top:top + ROWS], y[:, left:]) >= self.least)
+            i, j = i + top, j + left
             out[i, j] = np.einsum("ij,ij->i", a[i], b[j]) >= self.cosine
-        return out
+        return np.triu(out, 1) if a is b else out
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -90,16 +104,20 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def met_before(a: pa.Array, b: pa.Array, line: int) -> np.ndarray:
-    """Which vectors of ``a`` and ``b`` meet at the end of an earlier line than ``line`` too."""
-    known, sides = {}, []
-    for ends in (a.to_pylist(), b.to_pylist()):
-        sides.append([[known.setdefault(e, len(known)) for e in row if e < line] for row in ends])
-    marks = [np.zeros((len(side), len(known)), np.float32) for side in sides]
-    for mark, side in zip(marks, sides):
-        for row, places in enumerate(side):
-            mark[row, places] = 1
-    return marks[0] @ marks[1].T > 0
+def met_before(a: pa.Array, b: pa.Array, line: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which pairs of row ``x`` of ``a`` and row ``y`` of ``b`` meet at the end of an earlier line than ``line`` too."""
+    sides = []
+    for ends in (a, b):
+        rows, places = np.repeat(np.arange(len(ends)), pc.list_value_length(ends).to_numpy()), ends.flatten().to_numpy()
+        earlier = places < line
+        marks = np.zeros((len(ends), line), bool)
+        marks[rows[earlier], places[earlier]] = True
+        sides.append(np.packbits(marks, axis=1))
+    met = np.zeros(len(x), bool)
+    for at in range(0, len(x), 10_000):
+        part = slice(at, at + 10_000)
+        met[part] = (sides[0][x[part]] & sides[1][y[part]]).any(axis=1)
+    return met
 
 
 def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999) -> DataFrame:
@@ -152,12 +170,10 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float =
         if all(len(s) for s in sides):
             units = [unit_rows(s.column("embedding").combine_chunks()) for s in sides]
             a, b = 0, len(sides) - 1
-            links = lines.links(units[a], units[b])
-            if i == j:
-                links = np.triu(links, 1)
-            if links.any():  # a pair is counted where it meets first
-                links &= ~met_before(sides[a].column("ends"), sides[b].column("ends"), line)
-            x, y = np.nonzero(links)
+            x, y = np.nonzero(lines.links(units[a], units[b]))
+            if len(x):  # a pair is counted where it meets first
+                first = ~met_before(*(sides[k].column("ends").combine_chunks() for k in (a, b)), line, x, y)
+                x, y = x[first], y[first]
             nodes = [s.column("node").to_numpy() for s in sides]
             copies = [s.column("copies").to_numpy() for s in sides]
             for side, own, other, theirs in ((a, x, y, b), (b, y, x, a)):
